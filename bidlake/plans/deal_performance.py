@@ -44,7 +44,7 @@ from bidlake.session import new_work_dir
 from bidlake.sources.schemas import (
     BID_AMOUNT, DEAL_GRAIN, DEAL_REQUIRED, DIMENSIONS, REVENUE, SCHEMAS,
 )
-from bidlake.sources.sinks import PartitionedTable
+from bidlake.sources.sinks import PartitionedTable, remove_own_path
 from bidlake.sources.tables import DealSources
 
 FLAGS = {"has_native_bid_request": "native_bid_request_count",
@@ -135,19 +135,23 @@ def deal_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, "event_day", SCHEMAS["deal_performance"])
 
 
-def replace_batch(target: PartitionedTable, rows: DataFrame, tag: str, days: list) -> int:
-    """Delete the rows tagged ``tag`` and insert ``rows``, as one swap per day.
+def replace_batch(target: PartitionedTable, rows: DataFrame, tag: str) -> int:
+    """Delete the rows tagged ``tag`` and insert ``rows``, one swap per touched day.
 
-    ``days`` are the days ``rows`` covers; days that held rows of the tag are
-    found in the target and rewritten too.
+    The touched days are those of ``rows`` and those holding rows of the tag;
+    each is rewritten as its old rows without the tag plus the new rows.
     """
-    existing = target.read()
-    tagged_days = [r[0] for r in existing.where(F.col("etl_batch_tag") == F.lit(tag))
-                   .select("event_day").distinct().collect()]
-    touched = sorted(set(days) | set(tagged_days))
-    keep = existing.where(F.col("event_day").isin(touched)
-                          & ~F.coalesce(F.col("etl_batch_tag") == F.lit(tag), F.lit(False)))
-    return target.replace_partitions(keep.unionByName(rows), touched)
+    folder, new = target.stage(rows)
+    try:
+        existing = target.read()
+        is_tagged = F.coalesce(F.col("etl_batch_tag") == F.lit(tag), F.lit(False))
+        days = {r[0] for r in new.select("event_day").distinct().collect()}
+        days |= {r[0] for r in existing.where(is_tagged).select("event_day").distinct().collect()}
+        touched = sorted(days)
+        keep = existing.where(F.col("event_day").isin(touched) & ~is_tagged)
+        return target.replace_partitions(keep.unionByName(new), touched)
+    finally:
+        remove_own_path(target.spark, folder)
 
 
 def load_daily(target: PartitionedTable, src: DealSources, day, rate: int) -> DataFrame:
@@ -156,7 +160,7 @@ def load_daily(target: PartitionedTable, src: DealSources, day, rate: int) -> Da
     rows = conform(deal_performance_daily(src, d, rate), SCHEMAS["deal_performance"],
                    DEAL_REQUIRED, "deal_performance")
     with target.writer_lock():
-        replace_batch(target, rows, day_tag(d), [d])
+        replace_batch(target, rows, day_tag(d))
     return target.read().where(F.col("etl_batch_tag") == F.lit(day_tag(d)))
 
 
@@ -184,10 +188,13 @@ def run_deal_performance_hour_range(spark: SparkSession, root: str,
 
 # -- reference SQL of the runs above -----------------------------------------
 
-def request_counts_sql(start, end, lookback_hours: int, rate: int) -> str:
+def request_counts_sql(start, end, lookback_hours: int, rate: int, same_hour: bool = False) -> str:
+    """Request counts over [start, end]; ``same_hour`` pairs each imp only with
+    impressions of its own hour (every hour a separate one-hour range)."""
     start, end = as_datetime(start), as_datetime(end)
+    pair = "i.impression_request_hour = r.bid_request_hour" if same_hour else "TRUE"
     return reference_sql(__file__, "deal_request_counts", start=start, end=end, rate=rate,
-                         lookback_start=start - dt.timedelta(hours=lookback_hours))
+                         lookback_start=start - dt.timedelta(hours=lookback_hours), pair_condition=pair)
 
 
 def deal_performance_sql(start, end, lookback_hours: int, rate: int, tag: str, fact_filter: str) -> str:

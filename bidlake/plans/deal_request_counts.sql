@@ -6,16 +6,16 @@ WITH req AS (
     FROM bid_request_imps
     WHERE bid_request_hour BETWEEN TIMESTAMP '$start' AND TIMESTAMP '$end'
 ), imp AS (
-    SELECT adserver_request_id, placement_domain_key AS pdk, country_code AS cc,
+    SELECT adserver_request_id, impression_request_hour, placement_domain_key AS pdk, country_code AS cc,
            user_agent_device_category AS dev, user_agent_browser AS br
     FROM impression_requests
     WHERE impression_request_hour BETWEEN TIMESTAMP '$lookback_start' AND TIMESTAMP '$end'
 ), flat AS (
     SELECT r.*, i.pdk, i.cc, i.dev, i.br, e.deal_id
     FROM req r
-    LEFT JOIN imp i ON r.adserver_request_id = i.adserver_request_id
+    LEFT JOIN imp i ON r.adserver_request_id = i.adserver_request_id AND $pair_condition
     LEFT JOIN LATERAL (
-        SELECT json_extract_string(x.value, '$$.id') AS deal_id FROM json_each(r.pmp, '$$.deals') x
+        SELECT json_extract_string(x.value, '$$.id') AS deal_id FROM json_each(CASE WHEN json_type(r.pmp, '$$.deals') = 'ARRAY' THEN r.pmp END, '$$.deals') x
     ) e ON TRUE
 ), per_request AS (
     SELECT bid_request_hour AS event_hour, bid_request_day AS event_day, adserver_request_id,

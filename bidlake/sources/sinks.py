@@ -137,22 +137,28 @@ class PartitionedTable:
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
-    def replace_partitions(self, rows: DataFrame, values: list) -> int:
-        """Make partitions ``values`` hold exactly ``rows``; returns rows written.
+    def stage(self, rows: DataFrame) -> tuple[str, DataFrame]:
+        """Materialise ``rows`` in a fresh staging folder; returns (folder, staged rows)."""
+        cols = [f.name for f in self.schema.fields]
+        folder = new_work_dir(self.spark, "staging")
+        rows.select(*cols).write.mode("errorifexists").parquet(folder)
+        return folder, self.spark.read.schema(self.schema).parquet(folder)
+
+    def replace_partitions(self, rows: DataFrame, values: list, before_commit=None) -> int:
+        """Make the partitions in ``values`` and those ``rows`` holds equal ``rows``.
 
         ``rows`` is staged first, so it may be derived from this table and may
-        be empty; staged partitions are swapped in with a dynamic overwrite
-        and emptied ones are cleared.  Rows outside ``values`` are rejected.
+        be empty.  Staged partitions are swapped in with one dynamic
+        overwrite; partitions of ``values`` with no staged rows are cleared.
+        ``before_commit`` runs after staging, before anything visible
+        changes; if it raises, the table is left as it was.  Returns the
+        number of rows written.
         """
-        cols = [f.name for f in self.schema.fields]
-        stage = new_work_dir(self.spark, "staging")
-        rows.select(*cols).write.mode("errorifexists").parquet(stage)
+        folder, staged = self.stage(rows)
         try:
-            staged = self.spark.read.schema(self.schema).parquet(stage)
             counts = {r[0]: r[1] for r in staged.groupBy(self.partition_col).count().collect()}
-            unexpected = set(counts) - set(values)
-            if unexpected:
-                raise ValueError(f"rows outside the replaced partitions: {sorted(map(str, unexpected))[:5]}")
+            if before_commit is not None:
+                before_commit()
             if counts:
                 self.overwrite_partitions(staged)
             for value in values:
@@ -160,7 +166,7 @@ class PartitionedTable:
                     self.clear_partition(value)
             return int(sum(counts.values()))
         finally:
-            remove_own_path(self.spark, stage)
+            remove_own_path(self.spark, folder)
 
     # -- single writer ---------------------------------------------------
     @contextlib.contextmanager
