@@ -24,6 +24,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bidlake.session import new_work_dir
@@ -73,6 +74,19 @@ def _sql_literal(value, dtype: T.DataType) -> str:
     return str(value)
 
 
+def rewrite_table(spark: SparkSession, path: str, schema: T.StructType, rows: DataFrame) -> None:
+    """Replace an unpartitioned table's content by ``rows`` (which may read it).
+
+    ``rows`` is staged first; the staged copy is removed only after the
+    table has been rewritten from it, so a stop in between loses nothing.
+    """
+    cols = [f.name for f in schema.fields]
+    stage = new_work_dir(spark, "staging")
+    rows.select(*cols).write.mode("errorifexists").parquet(stage)
+    spark.read.schema(schema).parquet(stage).write.mode("overwrite").parquet(path)
+    remove_own_path(spark, stage)
+
+
 class PartitionedTable:
     """A Parquet table folder partitioned by one column."""
 
@@ -95,7 +109,12 @@ class PartitionedTable:
         return self.spark.read.schema(self.schema).parquet(self.path).select(*cols)
 
     def partition_exists(self, value) -> bool:
-        text = value.isoformat() if isinstance(value, dt.date) else str(value)
+        if isinstance(value, dt.datetime):
+            text = value.isoformat(sep=" ")
+        elif isinstance(value, dt.date):
+            text = value.isoformat()
+        else:
+            text = str(value)
         return path_exists(self.spark, f"{self.path}/{self.partition_col}={_escape_path(text)}")
 
     # -- writing ---------------------------------------------------------
@@ -168,6 +187,21 @@ class PartitionedTable:
         finally:
             remove_own_path(self.spark, folder)
 
+    def purge(self, doomed, before_commit=None) -> list:
+        """Delete the rows matching ``doomed`` by rewriting only the partitions holding them.
+
+        Partitions are found from the doomed rows (one value per partition
+        reaches the driver); each is rewritten with its surviving rows, and a
+        partition left without rows is cleared.  Returns the rewritten values.
+        """
+        current = self.read()
+        affected = [r[0] for r in current.where(doomed).select(self.partition_col).distinct().collect()]
+        if not affected:
+            return []
+        survivors = current.where(F.col(self.partition_col).isin(affected) & ~doomed)
+        self.replace_partitions(survivors, affected, before_commit)
+        return affected
+
     # -- single writer ---------------------------------------------------
     @contextlib.contextmanager
     def writer_lock(self):
