@@ -73,3 +73,23 @@ def hours_between(first, last) -> list[dt.datetime]:
 def run_deal_load_window(spark: SparkSession, root: str, settings: JobSettings = DEFAULTS) -> DataFrame:
     """Load window of ``settings.batch_hour`` against the stored aggregate."""
     return load_window(read_table(spark, root, "deal_performance"), settings.batch_hour)
+
+
+def load_window_sql(batch_hour) -> str:
+    """Reference SQL of ``load_window`` over the stored aggregate."""
+    b = as_datetime(batch_hour)
+    day0 = dt.datetime(b.year, b.month, b.day)
+    return f"""
+    WITH m AS (SELECT coalesce(max(try_cast(etl_batch_tag AS TIMESTAMP)), TIMESTAMP '{b}') AS m
+               FROM deal_performance),
+    w AS (SELECT m AS high_water_mark,
+                 CASE WHEN TIMESTAMP '{b}' > m THEN 'forward' ELSE 'rebuild' END AS mode,
+                 CASE WHEN TIMESTAMP '{b}' > m THEN TIMESTAMP '{b}' ELSE TIMESTAMP '{day0}' END AS start_hour,
+                 CASE WHEN TIMESTAMP '{b}' > m THEN TIMESTAMP '{b}'
+                      WHEN CAST(m AS DATE) = DATE '{day0.date()}' THEN m
+                      ELSE TIMESTAMP '{day0 + dt.timedelta(hours=23)}' END AS end_hour
+          FROM m)
+    SELECT *, strftime(end_hour, '%Y-%m-%dT%H:00:00') AS output_tag FROM w"""
+
+
+LOAD_WINDOW_SQL = load_window_sql(DEFAULTS.batch_hour)

@@ -1,0 +1,330 @@
+"""Derived facts whose exact shape is this package's own definition.
+
+Each function states what it computes.  They follow the same rules as the
+other jobs: pre-aggregate per key before joining, count distinct requests in
+two steps, no cross joins, no driver-side loops.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bidlake.config import DEFAULTS, JobSettings
+from bidlake.functions.expressions import count_where, hour_start
+from bidlake.operators.joins import align
+from bidlake.plans.facts import imp_deals
+from bidlake.sources.schemas import DIMENSIONS
+from bidlake.sources.tables import read_table
+
+# Request-filter reason that marks traffic withheld from bidders by throttling.
+THROTTLE_REASON = "rate_limited"
+
+
+def throttled_bid_request_fact(impressions: DataFrame) -> DataFrame:
+    """Per hour and publisher: requests, throttled requests and their share.
+
+    A request is throttled when any of its rows carries the throttling
+    filter reason; requests are counted once per hour and publisher.
+    """
+    keys = ["impression_request_hour", "impression_request_day", "publisher_id"]
+    per_request = impressions.where(F.col("adserver_request_id").isNotNull()).groupBy(
+        *keys, "adserver_request_id").agg(
+        F.max(F.coalesce(F.col("filter_reason") == F.lit(THROTTLE_REASON), F.lit(False))).alias("throttled"))
+    out = per_request.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("request_count"),
+        count_where(F.col("throttled")).alias("throttled_request_count"))
+    return out.withColumn("throttled_share",
+                          (F.col("throttled_request_count") / F.col("request_count")).cast("decimal(9,6)"))
+
+
+def bid_error_fact(impressions: DataFrame) -> DataFrame:
+    """Per hour and error kind (request-filter reason): rows and distinct requests."""
+    errors = impressions.where(F.col("filter_reason").isNotNull())
+    keys = ["impression_request_hour", "impression_request_day", F.col("filter_reason").alias("error_kind")]
+    per_request = errors.groupBy(*keys, "adserver_request_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_request.groupBy("impression_request_hour", "impression_request_day", "error_kind").agg(
+        F.sum("n").alias("error_rows"), F.count("adserver_request_id").alias("request_count"))
+
+
+def bid_fact_build(imps: DataFrame, impressions: DataFrame) -> DataFrame:
+    """Request side of the hourly bid fact: imps and requests offered per deal and grain.
+
+    Imps are flattened to their deals and take the dimensions of their
+    request's impression rows (any hour; unknown when there is none).  Per
+    hour, source, deal and dimensions: distinct (request, imp) pairs and
+    distinct requests.
+    """
+    dims = impressions.select("adserver_request_id", *DIMENSIONS).distinct()
+    rows = imp_deals(imps).select(
+        F.col("bid_request_hour").alias("event_hour"), F.col("bid_request_day").alias("event_day"),
+        F.col("endpoint_source_id").alias("source_id"), "deal_id", "adserver_request_id", "imp_id")
+    joined = rows.join(dims, "adserver_request_id", "left")
+    keys = ["event_hour", "event_day", "source_id", "deal_id", *DIMENSIONS]
+    per_request = joined.groupBy(*keys, "adserver_request_id").agg(F.count_distinct("imp_id").alias("imps"))
+    return per_request.groupBy(*keys).agg(
+        F.sum("imps").alias("imp_count"), F.count(F.lit(1)).alias("bid_request_count"))
+
+
+def _beacons(beacons: DataFrame) -> DataFrame:
+    """One row per beacon id with a time, with its hour and day."""
+    return (beacons.where(F.col("event_timestamp").isNotNull()).dropDuplicates(["beacon_id"])
+            .withColumn("event_hour", hour_start(F.col("event_timestamp")))
+            .withColumn("event_day", F.to_date("event_timestamp")))
+
+
+BEACON_TYPES = ["rendered", "viewable", "click", "video_start", "video_complete", "qr_scan"]
+
+
+def beacon_metric_fact_build(beacons: DataFrame) -> DataFrame:
+    """Hourly delivery fact from raw beacons: beacons per type, requests and payload value.
+
+    Repeated deliveries of a beacon count once; beacons without a time are
+    left out.  ``payload_value`` sums the payload's ``v`` field.
+    """
+    b = _beacons(beacons).withColumn("_v", F.get_json_object("payload", "$.v").try_cast("decimal(18,4)"))
+    return b.groupBy("event_hour", "event_day").agg(
+        *[count_where(F.col("beacon_type") == F.lit(t)).alias(f"{t}_count") for t in BEACON_TYPES],
+        F.count_distinct("adserver_request_id").alias("request_count"),
+        F.sum("_v").alias("payload_value"))
+
+
+def beacon_adserver_joined(beacons: DataFrame, impressions: DataFrame, imps: DataFrame,
+                           segments: DataFrame) -> DataFrame:
+    """One wide row per beacon with its request's impression, bid-request and audience data.
+
+    Each side is first reduced to one row per request id (the earliest
+    impression row's dimensions, the bid request's source, imp and deal
+    counts, the number of distinct segments) and then joined on the request
+    id, so a request with many rows never multiplies beacons.
+    """
+    first_imp = impressions.groupBy("adserver_request_id").agg(
+        F.min_by(F.struct("publisher_id", *DIMENSIONS), F.col("impression_request_timestamp")).alias("_i"))
+    per_request_imps = imp_deals(imps).groupBy("adserver_request_id").agg(
+        F.min("endpoint_source_id").alias("endpoint_source_id"),
+        F.count_distinct("imp_id").alias("imp_count"),
+        F.count_distinct(F.when(F.col("deal_id") != F.lit("[no_deal_id]"), F.col("deal_id"))).alias("deal_count"))
+    seg = segments.groupBy("adserver_request_id").agg(F.count_distinct("segment_id").alias("segment_count"))
+    b = _beacons(beacons).select("beacon_id", "event_timestamp", "event_hour", "event_day",
+                                 "adserver_request_id", "beacon_type", "source_bucket")
+    joined = b.join(first_imp, "adserver_request_id", "left") \
+        .join(per_request_imps, "adserver_request_id", "left") \
+        .join(seg, "adserver_request_id", "left")
+    return joined.select(
+        "beacon_id", "event_timestamp", "event_hour", "event_day", "adserver_request_id", "beacon_type",
+        "source_bucket", F.col("_i.publisher_id").alias("publisher_id"),
+        *[F.col(f"_i.{d}").alias(d) for d in DIMENSIONS], "endpoint_source_id",
+        F.coalesce("imp_count", F.lit(0)).alias("imp_count"),
+        F.coalesce("deal_count", F.lit(0)).alias("deal_count"),
+        F.coalesce("segment_count", F.lit(0)).alias("segment_count"))
+
+
+def ortb_health_beacon_metrics(beacons: DataFrame, segments: DataFrame) -> DataFrame:
+    """Hourly beacon health: beacons, copies, replays, payload mismatches, audience coverage.
+
+    ``payload_mismatch_count`` counts beacons whose payload type differs from
+    the logged type or is missing; ``with_segments_count`` counts beacons
+    whose request has audience segments.
+    """
+    raw = beacons.where(F.col("event_timestamp").isNotNull())
+    copies = raw.groupBy("beacon_id").agg(F.count(F.lit(1)).alias("_copies"))
+    b = _beacons(beacons).join(copies, "beacon_id")
+    known = segments.select("adserver_request_id").distinct().withColumn("_seg", F.lit(True))
+    b = b.join(known, "adserver_request_id", "left")
+    t = F.get_json_object("payload", "$.t")
+    return b.groupBy("event_hour", "event_day").agg(
+        F.count(F.lit(1)).alias("beacon_count"),
+        F.sum(F.col("_copies") - 1).alias("repeated_delivery_count"),
+        count_where(F.col("source_bucket").isNotNull()).alias("replayed_count"),
+        count_where(~F.coalesce(t == F.col("beacon_type"), F.lit(False))).alias("payload_mismatch_count"),
+        count_where(F.col("_seg").isNotNull()).alias("with_segments_count"))
+
+
+def daily_qrcode_metrics(beacons: DataFrame, beacon_facts: DataFrame) -> DataFrame:
+    """Daily QR scans aligned with served impressions: scans per thousand impressions."""
+    scans = (_beacons(beacons).where(F.col("beacon_type") == F.lit("qr_scan"))
+             .groupBy("event_day").agg(F.count(F.lit(1)).alias("qr_scan_count"),
+                                       F.count_distinct("adserver_request_id").alias("scanned_request_count")))
+    served = beacon_facts.select("event_day", "server_impression_count")
+    out = align([scans, served], ["event_day"], {"qr_scan_count": "bigint", "scanned_request_count": "bigint",
+                                                 "server_impression_count": "bigint"})
+    return out.withColumn("scans_per_mille", F.when(
+        F.col("server_impression_count") > 0,
+        (F.col("qr_scan_count") * 1000 / F.col("server_impression_count")).cast("decimal(18,6)")))
+
+
+def dsp_discrepancy_adjustment(dsp_dim: DataFrame, beacon_facts: DataFrame) -> DataFrame:
+    """Daily factor per DSP: rendered impressions over server-counted impressions.
+
+    Multiply exchange-counted impressions by the factor to match what the
+    DSP's renders report.  DSPs missing from the dimension are kept with a
+    NULL name.
+    """
+    per = beacon_facts.groupBy("event_day", "dsp_id").agg(
+        F.sum("impression_rendered_count").alias("impression_rendered_count"),
+        F.sum("server_impression_count").alias("server_impression_count"))
+    out = per.join(dsp_dim.select("dsp_id", "dsp_name", "is_active"), "dsp_id", "left")
+    return out.select(
+        "event_day", "dsp_id", "dsp_name", "is_active", "impression_rendered_count", "server_impression_count",
+        F.when(F.col("server_impression_count") > 0,
+               (F.col("impression_rendered_count") / F.col("server_impression_count")).cast("decimal(12,6)"))
+        .alias("adjustment_factor"))
+
+
+def uid_sample(df: DataFrame, id_col: str, percent: int) -> DataFrame:
+    """Deterministic hash sample: rows whose id hashes into the first ``percent`` of 100 buckets."""
+    return df.where(F.pmod(F.xxhash64(F.col(id_col)), F.lit(100)) < F.lit(int(percent)))
+
+
+def uid_sampled_metrics(beacons: DataFrame, percent: int) -> DataFrame:
+    """Daily beacons per type over a hash sample of request ids, scaled to the whole.
+
+    The sample unit is the request id (the beacon log carries no user id),
+    so all beacons of a sampled request are kept together.
+    """
+    b = uid_sample(_beacons(beacons), "adserver_request_id", percent)
+    scale = F.lit(100.0 / percent)
+    return b.groupBy("event_day", "beacon_type").agg(
+        F.count(F.lit(1)).alias("sampled_beacons"),
+        F.count_distinct("adserver_request_id").alias("sampled_requests"),
+        (F.count(F.lit(1)) * scale).cast("bigint").alias("estimated_beacons"))
+
+
+def dsp_targeting_performance(beacons: DataFrame, percent: int) -> DataFrame:
+    """Daily engagement rates from the sampled beacons.
+
+    Click-through (clicks per render), viewability (viewables per render)
+    and video completion (completes per start).  The beacon log names no
+    DSP, so the rates cover all demand partners together.
+    """
+    m = uid_sampled_metrics(beacons, percent).groupBy("event_day").pivot("beacon_type", BEACON_TYPES) \
+        .agg(F.first("sampled_beacons"))
+    m = m.fillna(0, subset=BEACON_TYPES)
+
+    def ratio(a: str, b: str):
+        return F.when(F.col(b) > 0, (F.col(a) / F.col(b)).cast("decimal(9,6)"))
+    return m.select("event_day", *[F.col(t).cast("bigint").alias(f"sampled_{t}") for t in BEACON_TYPES],
+                    ratio("click", "rendered").alias("click_through_rate"),
+                    ratio("viewable", "rendered").alias("viewability_rate"),
+                    ratio("video_complete", "video_start").alias("video_completion_rate"))
+
+
+def multi_level_impression_request_supply(impressions: DataFrame, imps: DataFrame,
+                                          beacon_facts: DataFrame) -> DataFrame:
+    """Daily supply per placement domain: requests, bid requests, imps and delivery aligned.
+
+    Bid requests take the placement domain of their request's impression
+    rows; all sides meet in one union and grouping.
+    """
+    key = F.coalesce(F.col("placement_domain_key"), F.lit("[unknown_placement_domain]"))
+    req = (impressions.select(F.col("impression_request_day").alias("event_day"),
+                              key.alias("placement_domain_key"), "adserver_request_id",
+                              F.coalesce(F.col("is_fraud"), F.lit(False)).alias("f"))
+           .groupBy("event_day", "placement_domain_key", "adserver_request_id").agg(F.max("f").alias("f"))
+           .groupBy("event_day", "placement_domain_key").agg(
+               F.count("adserver_request_id").alias("impression_request_count"),
+               count_where(F.col("f")).alias("fraud_request_count")))
+    domains = impressions.select("adserver_request_id", key.alias("placement_domain_key")).distinct()
+    bid = (imps.select(F.col("bid_request_day").alias("event_day"), "adserver_request_id", "imp_id")
+           .join(domains, "adserver_request_id", "left")
+           .withColumn("placement_domain_key", F.coalesce("placement_domain_key", F.lit("[unknown_placement_domain]")))
+           .groupBy("event_day", "placement_domain_key", "adserver_request_id")
+           .agg(F.count_distinct("imp_id").alias("imps"))
+           .groupBy("event_day", "placement_domain_key")
+           .agg(F.count(F.lit(1)).alias("bid_request_count"), F.sum("imps").alias("imp_count")))
+    delivery = beacon_facts.select("event_day", key.alias("placement_domain_key"), "impression_rendered_count",
+                                   "server_impression_count", "exchange_gross_revenue_usd")
+    return align([req, bid, delivery], ["event_day", "placement_domain_key"], {
+        "impression_request_count": "bigint", "fraud_request_count": "bigint", "bid_request_count": "bigint",
+        "imp_count": "bigint", "impression_rendered_count": "bigint", "server_impression_count": "bigint",
+        "exchange_gross_revenue_usd": "decimal(26,5)"})
+
+
+def trader_seat_retention_status(beacon_facts: DataFrame) -> DataFrame:
+    """Retention status of each seat per day.
+
+    A seat earns on a day when its revenue (all DSPs) is above 0.  Status:
+    ``new`` on its first earning day, ``retained`` when it earned on the
+    day and the day before, ``reactivated`` when it earned after a gap, and
+    ``churned`` on the day after its last earning day of a streak.  Rows are
+    derived from earning days and their next days only, so no seat-by-day
+    grid is built.
+    """
+    earning = (beacon_facts.groupBy("seat_id", "event_day")
+               .agg(F.sum("exchange_gross_revenue_usd").alias("revenue")).where(F.col("revenue") > 0))
+    first = earning.groupBy("seat_id").agg(F.min("event_day").alias("first_earning_day"))
+    marks = earning.select("seat_id", F.explode(F.array(
+        F.struct(F.col("event_day").alias("d"), F.lit(True).alias("today"), F.lit(False).alias("yesterday")),
+        F.struct(F.date_add("event_day", 1).alias("d"), F.lit(False).alias("today"),
+                 F.lit(True).alias("yesterday")))).alias("m"))
+    per_day = marks.groupBy("seat_id", F.col("m.d").alias("event_day")).agg(
+        F.max("m.today").alias("earned"), F.max("m.yesterday").alias("earned_previous_day"))
+    out = per_day.join(first, "seat_id")
+    status = (F.when(F.col("earned") & (F.col("event_day") == F.col("first_earning_day")), F.lit("new"))
+              .when(F.col("earned") & F.col("earned_previous_day"), F.lit("retained"))
+              .when(F.col("earned"), F.lit("reactivated"))
+              .otherwise(F.lit("churned")))
+    return out.select("seat_id", "event_day", "earned", "earned_previous_day", "first_earning_day",
+                      status.alias("retention_status"))
+
+
+# -- packaged runs -----------------------------------------------------------
+
+def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, root, n) for n in names]
+
+
+def run_throttled_bid_request_fact(spark, root, settings: JobSettings = DEFAULTS):
+    return throttled_bid_request_fact(*_t(spark, root, "impression_requests"))
+
+
+def run_bid_error_fact(spark, root, settings: JobSettings = DEFAULTS):
+    return bid_error_fact(*_t(spark, root, "impression_requests"))
+
+
+def run_bid_fact_build(spark, root, settings: JobSettings = DEFAULTS):
+    return bid_fact_build(*_t(spark, root, "bid_request_imps", "impression_requests"))
+
+
+def run_beacon_metric_fact_build(spark, root, settings: JobSettings = DEFAULTS):
+    return beacon_metric_fact_build(*_t(spark, root, "beacon_ingest"))
+
+
+def run_beacon_adserver_joined(spark, root, settings: JobSettings = DEFAULTS):
+    return beacon_adserver_joined(*_t(spark, root, "beacon_ingest", "impression_requests", "bid_request_imps",
+                                      "audience_segments"))
+
+
+def run_ortb_health_beacon_metrics(spark, root, settings: JobSettings = DEFAULTS):
+    return ortb_health_beacon_metrics(*_t(spark, root, "beacon_ingest", "audience_segments"))
+
+
+def run_daily_qrcode_metrics(spark, root, settings: JobSettings = DEFAULTS):
+    return daily_qrcode_metrics(*_t(spark, root, "beacon_ingest", "beacon_facts"))
+
+
+def run_dsp_discrepancy_adjustment(spark, root, settings: JobSettings = DEFAULTS):
+    return dsp_discrepancy_adjustment(*_t(spark, root, "dsp_dim", "beacon_facts"))
+
+
+def run_uid_sampled_metrics(spark, root, settings: JobSettings = DEFAULTS):
+    return uid_sampled_metrics(*_t(spark, root, "beacon_ingest"), settings.uid_sample_percent)
+
+
+def run_dsp_targeting_performance(spark, root, settings: JobSettings = DEFAULTS):
+    return dsp_targeting_performance(*_t(spark, root, "beacon_ingest"), settings.uid_sample_percent)
+
+
+def run_multi_level_impression_request_supply(spark, root, settings: JobSettings = DEFAULTS):
+    return multi_level_impression_request_supply(*_t(spark, root, "impression_requests", "bid_request_imps",
+                                                     "beacon_facts"))
+
+
+def run_trader_seat_retention_status(spark, root, settings: JobSettings = DEFAULTS):
+    return trader_seat_retention_status(*_t(spark, root, "beacon_facts"))
+
+
+UNFIXED_QUERIES = ["throttled_bid_request_fact", "bid_error_fact", "bid_fact_build", "beacon_metric_fact_build",
+                   "beacon_adserver_joined", "ortb_health_beacon_metrics", "daily_qrcode_metrics",
+                   "dsp_discrepancy_adjustment", "uid_sampled_metrics", "dsp_targeting_performance",
+                   "multi_level_impression_request_supply", "trader_seat_retention_status"]
