@@ -62,7 +62,7 @@ OUTPUT_COLUMNS = ["etl_batch_tag", *DEAL_GRAIN, *MEASURE_TYPES]
 
 
 def deal_request_counts(imps: DataFrame, impressions: DataFrame, start, end,
-                        lookback_hours: int = 0, rate: int = 1) -> DataFrame:
+                        lookback_hours: int = 0, rate: int = 1, each_hour: bool = False) -> DataFrame:
     """Sampled bid-request counts per hour, source, deal and dimensions.
 
     Imps of hours [start, end] pair with every impression row of their
@@ -71,14 +71,23 @@ def deal_request_counts(imps: DataFrame, impressions: DataFrame, start, end,
     (``[no_deal_id]`` when there is none).  Rows equal in hour, request,
     source, deal and dimensions count once, a flag being set when any of them
     has it.  Counts are multiplied by ``rate``.
+
+    With ``each_hour`` every hour of the range is counted as a one-hour
+    range of its own: imps pair only with impressions of their own hour (the
+    join key is the request id and the hour), in one pass over the range.
     """
     start, end = as_datetime(start), as_datetime(end)
     requests = imps.where(hour_range("bid_request_hour", start, end)).select(
         "bid_request_hour", "bid_request_day", "adserver_request_id", "endpoint_source_id",
         "imp_pmp_json", *FLAGS)
     lookup = impressions.where(hour_range(
-        "impression_request_hour", start - dt.timedelta(hours=lookback_hours), end)).select("adserver_request_id", *DIMENSIONS)
-    pairs = requests.join(lookup, "adserver_request_id", "left")
+        "impression_request_hour", start - dt.timedelta(hours=lookback_hours), end))
+    if each_hour:
+        lookup = lookup.select("adserver_request_id", F.col("impression_request_hour").alias("bid_request_hour"),
+                               *DIMENSIONS)
+        pairs = requests.join(lookup, ["adserver_request_id", "bid_request_hour"], "left")
+    else:
+        pairs = requests.join(lookup.select("adserver_request_id", *DIMENSIONS), "adserver_request_id", "left")
     rows = pairs.select(
         F.col("bid_request_hour").alias("event_hour"),
         F.col("bid_request_day").alias("event_day"),
@@ -114,6 +123,23 @@ def deal_performance_window(src: DealSources, start, end, rate: int, tag: str,
     return _finish(align([requests.drop("event_hour"), bids, beacons], DEAL_GRAIN, MEASURE_TYPES), tag)
 
 
+def hourly_deltas(src: DealSources, first, last, rate: int) -> DataFrame:
+    """Every hour of [first, last] as its own one-hour deal performance, in one pass.
+
+    One row per hour, day and grain, with ``event_hour``; the slice of hour
+    ``h`` equals ``deal_performance_window(src, h, h, rate, tag)`` without the
+    tag.  A catch-up of many forward hours computes its inputs once this way
+    instead of once per hour.
+    """
+    requests = deal_request_counts(src.imps, src.impressions, first, last, 0, rate, each_hour=True)
+    bids = src.bids.where(hour_range("event_hour", first, last)).select(
+        "event_hour", *DEAL_GRAIN, "bid_count", "bid_amount_usd")
+    beacons = src.beacons.where(hour_range("event_hour", first, last)).select(
+        "event_hour", *DEAL_GRAIN, "impression_rendered_count", "server_impression_count",
+        "exchange_gross_revenue_usd")
+    return align([requests, bids, beacons], ["event_hour", *DEAL_GRAIN], MEASURE_TYPES)
+
+
 def deal_performance_daily(src: DealSources, day, rate: int) -> DataFrame:
     """Daily deal performance of ``day``, tagged with the day (``yyyy-MM-dd``).
 

@@ -25,26 +25,33 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bidlake.config import DEFAULTS, JobSettings
-from bidlake.functions.expressions import as_datetime, date_lit
+from bidlake.functions.expressions import as_datetime, date_lit, ts_lit
 from bidlake.operators.maintenance import conform, load_window, merge_additive
-from bidlake.plans.deal_performance import deal_performance_window
+from bidlake.plans.deal_performance import deal_performance_window, hourly_deltas
+from bidlake.session import new_work_dir
 from bidlake.sources.schemas import DEAL_GRAIN, DEAL_MEASURES, DEAL_REQUIRED, SCHEMAS
 from bidlake.sources.sinks import PartitionedTable
 from bidlake.sources.tables import DealSources, read_table
 
 
 def hourly_load(target: PartitionedTable, src: DealSources, batch_hour, rate: int,
-                before_commit: Callable[[], None] | None = None) -> Row:
+                before_commit: Callable[[], None] | None = None, deltas: DataFrame | None = None) -> Row:
     """Apply batch hour ``batch_hour`` to the aggregate; returns the load window row.
 
     Rows of the new range that fall on another day than the batch hour's are
-    not written: a load changes only its own day.
+    not written: a load changes only its own day.  ``deltas`` may hold the
+    precomputed one-hour results (``hourly_deltas``) that a forward load
+    then reads instead of recomputing its hour.
     """
     b = as_datetime(batch_hour)
     day = b.date()
     with target.writer_lock():
         window = load_window(target.read(), b).first()
-        delta = deal_performance_window(src, window.start_hour, window.end_hour, rate, window.output_tag)
+        if window.mode == "forward" and deltas is not None:
+            delta = deltas.where(F.col("event_hour") == ts_lit(b)).select(
+                F.lit(window.output_tag).alias("etl_batch_tag"), *DEAL_GRAIN, *DEAL_MEASURES)
+        else:
+            delta = deal_performance_window(src, window.start_hour, window.end_hour, rate, window.output_tag)
         delta = conform(delta.where(F.col("event_day") == date_lit(day)), SCHEMAS["deal_performance"],
                         DEAL_REQUIRED, "deal_performance")
         if window.mode == "forward":
@@ -58,9 +65,21 @@ def hourly_load(target: PartitionedTable, src: DealSources, batch_hour, rate: in
     return window
 
 
-def run_hours(target: PartitionedTable, src: DealSources, hours: Iterable, rate: int) -> list[Row]:
+def run_hours(target: PartitionedTable, src: DealSources, hours: Iterable, rate: int,
+              deltas: DataFrame | None = None) -> list[Row]:
     """Load batch hours one after the other, each committed before the next."""
-    return [hourly_load(target, src, h, rate) for h in hours]
+    return [hourly_load(target, src, h, rate, deltas=deltas) for h in hours]
+
+
+def stage_hourly_deltas(spark: SparkSession, src: DealSources, first, last, rate: int) -> DataFrame:
+    """Compute the one-hour deltas of [first, last] once and store them by hour.
+
+    The stored table lives in the shared work folder and cuts the lineage:
+    each later load reads one hour partition of it.
+    """
+    path = new_work_dir(spark, "hourly_deltas")
+    hourly_deltas(src, first, last, rate).write.partitionBy("event_hour").parquet(path)
+    return spark.read.parquet(path)
 
 
 def hours_between(first, last) -> list[dt.datetime]:
