@@ -1,0 +1,97 @@
+"""Jobs defined by this package, checked against brute-force pandas versions."""
+
+import datetime as dt
+
+import pandas as pd
+import pytest
+
+from bidlake.plans import unfixed
+from bidlake.sources.tables import read_table
+
+
+def pdf(spark, root, name):
+    return read_table(spark, root, name).toPandas()
+
+
+def as_sorted(df, keys):
+    return df.sort_values(keys).reset_index(drop=True)
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_throttled_requests(spark, scale, request):
+    root = request.getfixturevalue(scale)
+    got = unfixed.run_throttled_bid_request_fact(spark, root).toPandas()
+    imp = pdf(spark, root, "impression_requests")
+    imp = imp[imp.adserver_request_id.notna()]
+    imp["thr"] = imp.filter_reason.eq("rate_limited")
+    keys = ["impression_request_hour", "publisher_id"]
+    per = imp.groupby(keys + ["adserver_request_id"], dropna=False).thr.max().reset_index()
+    exp = per.groupby(keys, dropna=False).agg(request_count=("thr", "size"), throttled=("thr", "sum")).reset_index()
+    got = as_sorted(got, keys)
+    exp = as_sorted(exp, keys)
+    assert len(got) == len(exp)
+    assert got.request_count.tolist() == exp.request_count.tolist()
+    assert got.throttled_request_count.tolist() == exp.throttled.astype(int).tolist()
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_beacon_fact_build_counts_each_beacon_once(spark, scale, request):
+    root = request.getfixturevalue(scale)
+    got = unfixed.run_beacon_metric_fact_build(spark, root).toPandas()
+    b = pdf(spark, root, "beacon_ingest")
+    b = b[b.event_timestamp.notna()].drop_duplicates("beacon_id")
+    for t in unfixed.BEACON_TYPES:
+        assert int(got[f"{t}_count"].sum()) == int((b.beacon_type == t).sum())
+    b["hour"] = b.event_timestamp.dt.floor("h")
+    per_hour = b.groupby("hour").adserver_request_id.nunique()
+    assert sorted(got.request_count.tolist()) == sorted(per_hour.tolist())
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_joined_beacons_one_row_per_beacon(spark, scale, request):
+    root = request.getfixturevalue(scale)
+    got = unfixed.run_beacon_adserver_joined(spark, root).toPandas()
+    b = pdf(spark, root, "beacon_ingest")
+    b = b[b.event_timestamp.notna()].drop_duplicates("beacon_id")
+    assert len(got) == len(b) and got.beacon_id.is_unique
+    seg = pdf(spark, root, "audience_segments").groupby("adserver_request_id").segment_id.nunique()
+    merged = got.set_index("adserver_request_id").segment_count
+    for rid, n in merged.items():
+        assert n == seg.get(rid, 0)
+
+
+def test_retention_status_classes(spark):
+    # Made-up revenue rows for the test: seat s1 earns on days 1, 2 and 4.
+    day = dt.date(2026, 3, 1)
+    rows = [("s1", day + dt.timedelta(days=d), 1) for d in (0, 1, 3)] + [("s2", day, 0)]
+    df = spark.createDataFrame(rows, "seat_id string, event_day date, r int").selectExpr(
+        "seat_id", "event_day", "CAST(r AS decimal(16,5)) AS exchange_gross_revenue_usd")
+    got = {(r.seat_id, r.event_day.day): r.retention_status
+           for r in unfixed.trader_seat_retention_status(df).collect()}
+    assert got == {("s1", 1): "new", ("s1", 2): "retained", ("s1", 3): "churned",
+                   ("s1", 4): "reactivated", ("s1", 5): "churned"}
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_uid_sample_is_deterministic_and_whole_per_request(spark, scale, request):
+    root = request.getfixturevalue(scale)
+    b = read_table(spark, root, "beacon_ingest")
+    a = unfixed.uid_sample(b, "adserver_request_id", 10).toPandas()
+    c = unfixed.uid_sample(b, "adserver_request_id", 10).toPandas()
+    assert a.equals(c)
+    kept = set(a.adserver_request_id)
+    full = b.toPandas()
+    assert len(full[full.adserver_request_id.isin(kept)]) == len(a)
+    assert 0 < len(kept) < full.adserver_request_id.nunique()
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_domain_supply_totals(spark, scale, request):
+    root = request.getfixturevalue(scale)
+    got = unfixed.run_multi_level_impression_request_supply(spark, root).toPandas()
+    bf = pdf(spark, root, "beacon_facts")
+    assert int(got.server_impression_count.sum()) == int(bf.server_impression_count.sum())
+    imps = pdf(spark, root, "bid_request_imps")
+    per_day = imps.groupby("bid_request_day").adserver_request_id.nunique().sum()
+    assert int(got.bid_request_count.sum()) >= int(per_day)
+    assert pd.api.types.is_integer_dtype(got.imp_count)
