@@ -182,7 +182,7 @@ def backfill_assignments(log: PartitionedTable, raw: DataFrame, first_hour, last
     span = [hour_tag(first + dt.timedelta(hours=i))
             for i in range(int((last - first).total_seconds() // 3600) + 1)]
     with log.writer_lock():
-        log.replace_partitions(kept, [t for t in span if log.partition_exists(t)])
+        log.replace_partitions(kept, span)
 
 
 def backfill_group_labels(labels: PartitionedTable, log: PartitionedTable, hours: list) -> None:
@@ -194,7 +194,7 @@ def backfill_group_labels(labels: PartitionedTable, log: PartitionedTable, hours
             sorted_set(F.concat(F.col("experiment_group"), F.lit(":"), F.col("experiment_label")))
             .alias("experiment_group_labels"))
     with labels.writer_lock():
-        labels.replace_partitions(out, [h for h in hs if labels.partition_exists(h)])
+        labels.replace_partitions(out, hs)
 
 
 def ingest_hours(raw: DataFrame) -> list[dt.datetime]:

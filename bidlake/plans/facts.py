@@ -159,7 +159,7 @@ def audience_deal_bid_performance(imps: DataFrame, segments: DataFrame, rate: in
 EXACT_BELOW = 2000
 
 
-def approx_distinct_requests_per_deal_day(imps: DataFrame, rsd: float = 0.01,
+def approx_distinct_requests_per_deal_day(imps: DataFrame, rsd: float = 0.015,
                                           exact_below: int = EXACT_BELOW) -> DataFrame:
     """Estimated distinct requests per day and deal.
 

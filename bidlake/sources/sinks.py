@@ -118,15 +118,23 @@ class PartitionedTable:
         return path_exists(self.spark, f"{self.path}/{self.partition_col}={_escape_path(text)}")
 
     # -- writing ---------------------------------------------------------
+    def _for_write(self, rows: DataFrame) -> DataFrame:
+        """Rows grouped by partition for writing.
+
+        The rebalance hint lets adaptive execution give each table partition
+        few tasks (so few files) while splitting a large partition over
+        several tasks and merging small ones.
+        """
+        cols = [f.name for f in self.schema.fields]
+        return rows.select(*cols).hint("rebalance", self.partition_col)
+
     def create(self, rows: DataFrame) -> "PartitionedTable":
         """First write of the table (fails if it exists)."""
-        cols = [f.name for f in self.schema.fields]
-        rows.select(*cols).write.mode("errorifexists").partitionBy(self.partition_col).parquet(self.path)
+        self._for_write(rows).write.mode("errorifexists").partitionBy(self.partition_col).parquet(self.path)
         return self
 
     def append(self, rows: DataFrame) -> None:
-        cols = [f.name for f in self.schema.fields]
-        rows.select(*cols).write.mode("append").partitionBy(self.partition_col).parquet(self.path)
+        self._for_write(rows).write.mode("append").partitionBy(self.partition_col).parquet(self.path)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace every partition ``rows`` holds; other partitions stay as they are.
@@ -135,13 +143,18 @@ class PartitionedTable:
         rows in ``rows`` are not touched, so use this only where the new
         content is known to be non-empty (a merge keeps the old rows).
         """
-        cols = [f.name for f in self.schema.fields]
-        (rows.select(*cols).write.mode("overwrite")
+        (self._for_write(rows).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition_col).parquet(self.path))
 
-    def clear_partition(self, value) -> None:
-        """Empty one partition (a static overwrite with no rows)."""
+    def clear_partitions(self, values: list) -> None:
+        """Empty partitions (static overwrites with no rows).
+
+        The table is registered once; the overwrites run one after the
+        other, since overwrites of one table share its commit folder.
+        """
+        if not values:
+            return
         name = f"bidlake_clear_{uuid.uuid4().hex}"
         data_cols = [f for f in self.schema.fields if f.name != self.partition_col]
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
@@ -149,13 +162,21 @@ class PartitionedTable:
         nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
         self.spark.sql(f"CREATE TABLE {name} ({ddl}, {pdef}) USING parquet "
                        f"PARTITIONED BY (`{self.partition_col}`) LOCATION '{self.path}'")
-        try:
+
+        def clear(value) -> None:
             self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION "
                            f"(`{self.partition_col}` = {_sql_literal(value, self._pdtype)}) "
                            f"SELECT {nulls} WHERE false")
+        try:
+            for value in values:
+                clear(value)
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
+    def clear_partition(self, value) -> None:
+        """Empty one partition."""
+        self.clear_partitions([value])
+
     def stage(self, rows: DataFrame) -> tuple[str, DataFrame]:
         """Materialise ``rows`` in a fresh staging folder; returns (folder, staged rows)."""
         cols = [f.name for f in self.schema.fields]
@@ -171,8 +192,18 @@ class PartitionedTable:
         overwrite; partitions of ``values`` with no staged rows are cleared.
         ``before_commit`` runs after staging, before anything visible
         changes; if it raises, the table is left as it was.  Returns the
-        number of rows written.
+        number of rows written (None when no partition had to be cleared and
+        the rows were written directly).
         """
+        present = [v for v in values if self.partition_exists(v)]
+        if not present and before_commit is None:
+            # Nothing to clear: one write, through the cheaper append
+            # protocol when the table does not exist yet.
+            if self.exists():
+                self.overwrite_partitions(rows)
+            else:
+                self.append(rows)
+            return None
         folder, staged = self.stage(rows)
         try:
             counts = {r[0]: r[1] for r in staged.groupBy(self.partition_col).count().collect()}
@@ -180,9 +211,7 @@ class PartitionedTable:
                 before_commit()
             if counts:
                 self.overwrite_partitions(staged)
-            for value in values:
-                if value not in counts and self.partition_exists(value):
-                    self.clear_partition(value)
+            self.clear_partitions([v for v in present if v not in counts])
             return int(sum(counts.values()))
         finally:
             remove_own_path(self.spark, folder)
