@@ -107,3 +107,18 @@ def sum_or_zero(col: Column | str) -> Column:
     """Sum with NULLs ignored, 0 when there is no non-NULL value."""
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(F.sum(c), F.lit(0))
+
+
+def tag_add_hours(tag: Column, hours: int) -> Column:
+    """Shift an hourly batch tag by ``hours``, giving a tag."""
+    return batch_tag(tag_time(tag) + F.make_dt_interval(hours=F.lit(int(hours))))
+
+
+def tag_add_days(day: Column, days: int) -> Column:
+    """Midnight tag of ``day`` shifted by ``days``."""
+    return F.date_format(F.date_add(day.cast("date"), int(days)), "yyyy-MM-dd'T'00:00:00")
+
+
+def date_add_days(day: Column, days: int) -> Column:
+    """``day`` shifted by ``days``, as a date."""
+    return F.date_add(day.cast("date"), int(days))

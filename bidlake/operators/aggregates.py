@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidlake.functions.expressions import count_where, tag_time
+from bidlake.functions.expressions import count_where, tag_time, ts_lit
 
 
 def collapse_flags(df: DataFrame, keys: list[str], flags: list[str]) -> DataFrame:
@@ -62,3 +62,10 @@ def hour_bounds(df: DataFrame, day_col: str, hour_col: str) -> DataFrame:
     return df.groupBy(day_col).agg(
         F.min(hour_col).alias("first_hour"), F.max(hour_col).alias("last_hour"),
         F.count_distinct(hour_col).alias("hours_present"))
+
+
+def rate_in_force(rates: DataFrame, hour, from_col: str = "effective_from",
+                  rate_col: str = "inverse_sample_rate") -> DataFrame:
+    """One row: the inverse sample rate whose effective start is the latest at or before ``hour``."""
+    return rates.where(F.col(from_col) <= ts_lit(hour)).agg(
+        F.max_by(F.col(rate_col), F.col(from_col)).alias(rate_col))

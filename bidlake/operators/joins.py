@@ -54,3 +54,8 @@ def drop_seen(rows: DataFrame, previous: DataFrame, keys: list[str]) -> DataFram
 def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     """Join condition on ``keys`` where NULL equals NULL."""
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+
+
+def restrict_to_days(df: DataFrame, stage: DataFrame, day_col: str = "event_day") -> DataFrame:
+    """Rows of ``df`` on the days present in ``stage`` (a semi join on distinct days)."""
+    return df.join(stage.select(day_col).distinct(), day_col, "left_semi")

@@ -40,7 +40,8 @@ from bidlake.refsql import reference_sql
 from bidlake.session import new_work_dir
 from bidlake.sources.schemas import ASSIGNMENT_LOG, GROUP_LABELS
 from bidlake.sources.sinks import PartitionedTable
-from bidlake.sources.tables import read_table
+from bidlake.operators.joins import drop_seen
+from bidlake.sources.tables import read_events, read_table
 
 EXPERIMENT_EVENT = "experimental-group"
 LOG_COLUMNS = [f.name for f in ASSIGNMENT_LOG.fields]
@@ -84,9 +85,7 @@ def _candidate_rows(events: DataFrame, tag: Column) -> DataFrame:
 
 def assignment_candidates(raw: DataFrame, hour) -> DataFrame:
     """De-duplicated assignment rows of ingest hour ``hour``, tagged ``T(hour)``."""
-    events = raw.where((F.col("event_type") == F.lit(EXPERIMENT_EVENT))
-                       & (F.col("event_hour") == ts_lit(hour)))
-    return _candidate_rows(events, F.lit(hour_tag(hour)))
+    return _candidate_rows(read_events(raw, EXPERIMENT_EVENT, hour), F.lit(hour_tag(hour)))
 
 
 # -- hourly job --------------------------------------------------------------
@@ -105,7 +104,7 @@ def append_assignment_hour(log: PartitionedTable, raw: DataFrame, hour) -> None:
     tag, previous = hour_tag(h), hour_tag(h - dt.timedelta(hours=1))
     seen = log.read().where(F.col("etl_batch_tag") == F.lit(previous)).select(
         "adserver_request_id", "experiment_label")
-    kept = assignment_candidates(raw, h).join(seen, ["adserver_request_id", "experiment_label"], "left_anti")
+    kept = drop_seen(assignment_candidates(raw, h), seen, ["adserver_request_id", "experiment_label"])
     with log.writer_lock():
         if log.partition_exists(tag):
             log.replace_partitions(kept, [tag])

@@ -9,7 +9,9 @@ those row groups and columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bidlake.functions.expressions import ts_lit
 from bidlake.sources.schemas import SCHEMAS
 
 
@@ -42,3 +44,11 @@ class DealSources:
     def read(cls, spark: SparkSession, root: str) -> "DealSources":
         t = read_tables(spark, root, "bid_request_imps", "impression_requests", "bid_facts", "beacon_facts")
         return cls(t["bid_request_imps"], t["impression_requests"], t["bid_facts"], t["beacon_facts"])
+
+
+def read_events(landing: DataFrame, event_type: str, hour) -> DataFrame:
+    """Rows of one event type and ingest hour of the shared landing table.
+
+    The type compares exactly (case matters); both predicates reach the scan.
+    """
+    return landing.where((F.col("event_type") == F.lit(event_type)) & (F.col("event_hour") == ts_lit(hour)))
