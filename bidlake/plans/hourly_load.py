@@ -46,7 +46,8 @@ def hourly_load(target: PartitionedTable, src: DealSources, batch_hour, rate: in
     b = as_datetime(batch_hour)
     day = b.date()
     with target.writer_lock():
-        window = load_window(target.read(), b).first()
+        current = target.read()
+        window = load_window(current, b).first()
         if window.mode == "forward" and deltas is not None:
             delta = deltas.where(F.col("event_hour") == ts_lit(b)).select(
                 F.lit(window.output_tag).alias("etl_batch_tag"), *DEAL_GRAIN, *DEAL_MEASURES)
@@ -55,7 +56,7 @@ def hourly_load(target: PartitionedTable, src: DealSources, batch_hour, rate: in
         delta = conform(delta.where(F.col("event_day") == date_lit(day)), SCHEMAS["deal_performance"],
                         DEAL_REQUIRED, "deal_performance")
         if window.mode == "forward":
-            old = target.read().where(F.col("event_day") == date_lit(day))
+            old = current.where(F.col("event_day") == date_lit(day))
             if before_commit is not None:
                 before_commit()
             target.overwrite_partitions(

@@ -26,19 +26,41 @@ SESSION_DEFAULTS = {
 }
 
 
+# Additional settings for a large cluster (hundreds of executors, tens of
+# terabytes per job): many initial shuffle partitions that adaptive
+# execution coalesces to ~256 MB each, large scan splits, skew splitting for
+# partitions over 1 GB, broadcast only of sides measured under 64 MB,
+# speculative copies of stragglers and retries that outlast a lost executor,
+# and a RocksDB state store so stream state is not bound by executor heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.speculation": "true",
+    "spark.task.maxFailures": "8",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "bidlake",
                   shuffle_partitions: int | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
+                  conf: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
     """Return a session with the defaults above applied.
 
-    ``master`` is left to the cluster manager when omitted.  Size
-    ``shuffle_partitions`` to the data: a few hundred megabytes per
-    partition after compression at full scale, the core count locally.
+    ``master`` is left to the cluster manager when omitted; ``cluster``
+    adds ``CLUSTER_SETTINGS``.  Size ``shuffle_partitions`` to the data: a
+    few hundred megabytes per partition after compression at full scale,
+    the core count locally.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = dict(SESSION_DEFAULTS)
+    if cluster:
+        settings.update(CLUSTER_SETTINGS)
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
