@@ -184,7 +184,7 @@ class PartitionedTable:
         rows.select(*cols).write.mode("errorifexists").parquet(folder)
         return folder, self.spark.read.schema(self.schema).parquet(folder)
 
-    def replace_partitions(self, rows: DataFrame, values: list, before_commit=None) -> int:
+    def replace_partitions(self, rows: DataFrame, values: list, before_commit=None) -> int | None:
         """Make the partitions in ``values`` and those ``rows`` holds equal ``rows``.
 
         ``rows`` is staged first, so it may be derived from this table and may
