@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +42,10 @@ def load_window(target: DataFrame, batch_hour, tag_col: str = "etl_batch_tag") -
         F.date_format(end, TAG_PATTERN).alias("output_tag"))
 
 
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
 def merge_additive(old: DataFrame, delta: DataFrame, keys: list[str], measures: list[str],
                    tag: str, tag_col: str = "etl_batch_tag") -> DataFrame:
     """Upsert ``delta`` into ``old`` by adding measures.
@@ -51,30 +55,32 @@ def merge_additive(old: DataFrame, delta: DataFrame, keys: list[str], measures:
     measure NULL in any old row of the key stays NULL.  Old rows of keys the
     delta does not touch are kept as they are, repeats and tags included.
     One shuffle on the keys serves both the touched test and the regroup.
+    Expressions are given as SQL text, parsed once on the JVM side.
     """
-    types = {f.name: f.dataType for f in old.schema.fields}
-    cols = old.columns
-    both = (old.withColumn("_from_delta", F.lit(False))
-            .unionByName(delta.select(*cols).withColumn("_from_delta", F.lit(True))))
-    both = both.withColumn("_touched", F.max("_from_delta").over(Window.partitionBy(*keys)))
-    kept = both.where(~F.col("_touched")).select(*cols)
-    merged = both.where(F.col("_touched")).groupBy(*keys).agg(
-        *[F.when(F.max(F.col(m).isNull().cast("int")) == 1, F.lit(None))
-          .otherwise(F.sum(m)).cast(types[m]).alias(m) for m in measures])
-    merged = merged.withColumn(tag_col, F.lit(tag)).select(*cols)
+    types = {f.name: f.dataType.simpleString() for f in old.schema.fields}
+    cols = [_q(c) for c in old.columns]
+    both = (old.selectExpr(*cols, "false AS _from_delta")
+            .unionByName(delta.selectExpr(*cols, "true AS _from_delta")))
+    both = both.selectExpr("*", f"max(_from_delta) OVER (PARTITION BY {', '.join(map(_q, keys))}) AS _touched")
+    kept = both.where("NOT _touched").selectExpr(*cols)
+    merged = both.where("_touched").groupBy(*keys).agg(*[F.expr(
+        f"CAST(CASE WHEN max(CAST({_q(m)} IS NULL AS INT)) = 1 THEN NULL ELSE sum({_q(m)}) END "
+        f"AS {types[m]}) AS {_q(m)}") for m in measures])
+    tag_text = tag.replace("\\", "\\\\").replace("'", "\\'")
+    merged = merged.selectExpr(*[f"'{tag_text}' AS {_q(c)}" if c == tag_col else _q(c) for c in old.columns])
     return kept.unionByName(merged)
 
 
 def conform(df: DataFrame, schema: T.StructType, required: list[str], table: str) -> DataFrame:
     """Cast to the declared schema and fail the load on NULL in a required column."""
-    out = []
+    exprs = []
     for f in schema.fields:
-        c = F.col(f.name).cast(f.dataType)
+        value = f"CAST({_q(f.name)} AS {f.dataType.simpleString()})"
         if f.name in required:
-            c = F.when(c.isNull(), F.raise_error(F.lit(f"NULL in required column {table}.{f.name}"))
-                       ).otherwise(c)
-        out.append(c.alias(f.name))
-    return df.select(*out)
+            value = (f"CASE WHEN {_q(f.name)} IS NULL THEN "
+                     f"raise_error('NULL in required column {table}.{f.name}') ELSE {value} END")
+        exprs.append(f"{value} AS {_q(f.name)}")
+    return df.selectExpr(*exprs)
 
 
 def retention_cutoff(run_day, days: int = 3) -> dt.date:
