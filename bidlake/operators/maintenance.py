@@ -28,18 +28,18 @@ def load_window(target: DataFrame, batch_hour, tag_col: str = "etl_batch_tag") -
     """
     b = as_datetime(batch_hour)
     midnight = dt.datetime(b.year, b.month, b.day)
-    b_lit, day0 = ts_lit(b), ts_lit(midnight)
-    m = F.coalesce(F.col("high_water_mark"), b_lit)
-    forward = b_lit > m
-    end = (F.when(forward, b_lit)
-           .when(F.to_date(m) == F.lit(midnight.date()), m)
-           .otherwise(ts_lit(midnight + dt.timedelta(hours=23))))
-    return high_water_mark(target, tag_col).select(
-        m.alias("high_water_mark"),
-        F.when(forward, F.lit("forward")).otherwise(F.lit("rebuild")).alias("mode"),
-        F.when(forward, b_lit).otherwise(day0).alias("start_hour"),
-        end.alias("end_hour"),
-        F.date_format(end, TAG_PATTERN).alias("output_tag"))
+    b_lit = f"TIMESTAMP_NTZ'{b.isoformat(sep=' ')}'"
+    day0 = f"TIMESTAMP_NTZ'{midnight.isoformat(sep=' ')}'"
+    last = f"TIMESTAMP_NTZ'{(midnight + dt.timedelta(hours=23)).isoformat(sep=' ')}'"
+    m = f"coalesce(high_water_mark, {b_lit})"
+    end = (f"CASE WHEN {b_lit} > {m} THEN {b_lit} "
+           f"WHEN to_date({m}) = DATE'{midnight.date().isoformat()}' THEN {m} ELSE {last} END")
+    return high_water_mark(target, tag_col).selectExpr(
+        f"{m} AS high_water_mark",
+        f"CASE WHEN {b_lit} > {m} THEN 'forward' ELSE 'rebuild' END AS mode",
+        f"CASE WHEN {b_lit} > {m} THEN {b_lit} ELSE {day0} END AS start_hour",
+        f"{end} AS end_hour",
+        f"date_format({end}, \"{TAG_PATTERN}\") AS output_tag")
 
 
 def _q(name: str) -> str:
