@@ -60,7 +60,7 @@ def hourly_load(target: PartitionedTable, src: DealSources, batch_hour, rate: in
             if before_commit is not None:
                 before_commit()
             target.overwrite_partitions(
-                merge_additive(old, delta, DEAL_GRAIN, DEAL_MEASURES, window.output_tag))
+                merge_additive(old, delta, DEAL_GRAIN, DEAL_MEASURES, window.output_tag), rebalance=False)
         else:
             target.replace_partitions(delta, [day], before_commit)
     return window

@@ -118,15 +118,16 @@ class PartitionedTable:
         return path_exists(self.spark, f"{self.path}/{self.partition_col}={_escape_path(text)}")
 
     # -- writing ---------------------------------------------------------
-    def _for_write(self, rows: DataFrame) -> DataFrame:
+    def _for_write(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Rows grouped by partition for writing.
 
         The rebalance hint lets adaptive execution give each table partition
         few tasks (so few files) while splitting a large partition over
-        several tasks and merging small ones.
+        several tasks and merging small ones.  It costs a shuffle, which a
+        write of one partition from already-shuffled rows does not need.
         """
-        cols = [f.name for f in self.schema.fields]
-        return rows.select(*cols).hint("rebalance", self.partition_col)
+        rows = rows.select(*[f.name for f in self.schema.fields])
+        return rows.hint("rebalance", self.partition_col) if rebalance else rows
 
     def create(self, rows: DataFrame) -> "PartitionedTable":
         """First write of the table (fails if it exists)."""
@@ -136,14 +137,14 @@ class PartitionedTable:
     def append(self, rows: DataFrame) -> None:
         self._for_write(rows).write.mode("append").partitionBy(self.partition_col).parquet(self.path)
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
+    def overwrite_partitions(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace every partition ``rows`` holds; other partitions stay as they are.
 
         ``rows`` may read the very partitions it replaces.  Partitions with no
         rows in ``rows`` are not touched, so use this only where the new
         content is known to be non-empty (a merge keeps the old rows).
         """
-        (self._for_write(rows).write.mode("overwrite")
+        (self._for_write(rows, rebalance).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition_col).parquet(self.path))
 
