@@ -324,7 +324,7 @@ def run_trader_seat_retention_status(spark, root, settings: JobSettings = DEFAUL
     return trader_seat_retention_status(*_t(spark, root, "beacon_facts"))
 
 
-UNFIXED_QUERIES = ["throttled_bid_request_fact", "bid_error_fact", "bid_fact_build", "beacon_metric_fact_build",
+DERIVED_QUERIES = ["throttled_bid_request_fact", "bid_error_fact", "bid_fact_build", "beacon_metric_fact_build",
                    "beacon_adserver_joined", "ortb_health_beacon_metrics", "daily_qrcode_metrics",
                    "dsp_discrepancy_adjustment", "uid_sampled_metrics", "dsp_targeting_performance",
                    "multi_level_impression_request_supply", "trader_seat_retention_status"]

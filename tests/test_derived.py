@@ -5,7 +5,7 @@ import datetime as dt
 import pandas as pd
 import pytest
 
-from bidlake.plans import unfixed
+from bidlake.plans import derived
 from bidlake.sources.tables import read_table
 
 
@@ -20,7 +20,7 @@ def as_sorted(df, keys):
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 def test_throttled_requests(spark, scale, request):
     root = request.getfixturevalue(scale)
-    got = unfixed.run_throttled_bid_request_fact(spark, root).toPandas()
+    got = derived.run_throttled_bid_request_fact(spark, root).toPandas()
     imp = pdf(spark, root, "impression_requests")
     imp = imp[imp.adserver_request_id.notna()]
     imp["thr"] = imp.filter_reason.eq("rate_limited")
@@ -37,10 +37,10 @@ def test_throttled_requests(spark, scale, request):
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 def test_beacon_fact_build_counts_each_beacon_once(spark, scale, request):
     root = request.getfixturevalue(scale)
-    got = unfixed.run_beacon_metric_fact_build(spark, root).toPandas()
+    got = derived.run_beacon_metric_fact_build(spark, root).toPandas()
     b = pdf(spark, root, "beacon_ingest")
     b = b[b.event_timestamp.notna()].drop_duplicates("beacon_id")
-    for t in unfixed.BEACON_TYPES:
+    for t in derived.BEACON_TYPES:
         assert int(got[f"{t}_count"].sum()) == int((b.beacon_type == t).sum())
     b["hour"] = b.event_timestamp.dt.floor("h")
     per_hour = b.groupby("hour").adserver_request_id.nunique()
@@ -50,7 +50,7 @@ def test_beacon_fact_build_counts_each_beacon_once(spark, scale, request):
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 def test_joined_beacons_one_row_per_beacon(spark, scale, request):
     root = request.getfixturevalue(scale)
-    got = unfixed.run_beacon_adserver_joined(spark, root).toPandas()
+    got = derived.run_beacon_adserver_joined(spark, root).toPandas()
     b = pdf(spark, root, "beacon_ingest")
     b = b[b.event_timestamp.notna()].drop_duplicates("beacon_id")
     assert len(got) == len(b) and got.beacon_id.is_unique
@@ -67,7 +67,7 @@ def test_retention_status_classes(spark):
     df = spark.createDataFrame(rows, "seat_id string, event_day date, r int").selectExpr(
         "seat_id", "event_day", "CAST(r AS decimal(16,5)) AS exchange_gross_revenue_usd")
     got = {(r.seat_id, r.event_day.day): r.retention_status
-           for r in unfixed.trader_seat_retention_status(df).collect()}
+           for r in derived.trader_seat_retention_status(df).collect()}
     assert got == {("s1", 1): "new", ("s1", 2): "retained", ("s1", 3): "churned",
                    ("s1", 4): "reactivated", ("s1", 5): "churned"}
 
@@ -76,8 +76,8 @@ def test_retention_status_classes(spark):
 def test_uid_sample_is_deterministic_and_whole_per_request(spark, scale, request):
     root = request.getfixturevalue(scale)
     b = read_table(spark, root, "beacon_ingest")
-    a = unfixed.uid_sample(b, "adserver_request_id", 10).toPandas()
-    c = unfixed.uid_sample(b, "adserver_request_id", 10).toPandas()
+    a = derived.uid_sample(b, "adserver_request_id", 10).toPandas()
+    c = derived.uid_sample(b, "adserver_request_id", 10).toPandas()
     assert a.equals(c)
     kept = set(a.adserver_request_id)
     full = b.toPandas()
@@ -88,7 +88,7 @@ def test_uid_sample_is_deterministic_and_whole_per_request(spark, scale, request
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 def test_domain_supply_totals(spark, scale, request):
     root = request.getfixturevalue(scale)
-    got = unfixed.run_multi_level_impression_request_supply(spark, root).toPandas()
+    got = derived.run_multi_level_impression_request_supply(spark, root).toPandas()
     bf = pdf(spark, root, "beacon_facts")
     assert int(got.server_impression_count.sum()) == int(bf.server_impression_count.sum())
     imps = pdf(spark, root, "bid_request_imps")

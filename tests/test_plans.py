@@ -4,7 +4,7 @@ Parquet scans."""
 
 import pytest
 
-from bidlake.plans import checks, deal_performance, facts, readiness, unfixed
+from bidlake.plans import checks, deal_performance, derived, facts, readiness
 
 JOBS = {
     "deal_request_counts": deal_performance.run_deal_request_counts,
@@ -14,8 +14,8 @@ JOBS = {
     "audience_deal_bid_performance": facts.run_audience_deal_bid_performance,
     "approx_distinct_requests_per_deal_day": facts.run_approx_distinct_requests_per_deal_day,
     "beacon_metric_experiment": facts.run_beacon_metric_experiment,
-    "beacon_adserver_joined": unfixed.run_beacon_adserver_joined,
-    "trader_seat_retention_status": unfixed.run_trader_seat_retention_status,
+    "beacon_adserver_joined": derived.run_beacon_adserver_joined,
+    "trader_seat_retention_status": derived.run_trader_seat_retention_status,
 }
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas"]
