@@ -161,12 +161,16 @@ def deal_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, "event_day", SCHEMAS["deal_performance"])
 
 
-def replace_batch(target: PartitionedTable, rows: DataFrame, tag: str) -> int:
+def replace_batch(target: PartitionedTable, rows: DataFrame, tag: str) -> int | None:
     """Delete the rows tagged ``tag`` and insert ``rows``, one swap per touched day.
 
     The touched days are those of ``rows`` and those holding rows of the tag;
-    each is rewritten as its old rows without the tag plus the new rows.
+    each is rewritten as its old rows without the tag plus the new rows.  A
+    target that does not exist yet is simply written.
     """
+    if not target.exists():
+        target.append(rows)
+        return None
     folder, new = target.stage(rows)
     try:
         existing = target.read()

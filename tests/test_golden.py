@@ -117,3 +117,15 @@ def test_replayed_hour_changes_nothing_and_stop_leaves_table(spark):
     assert sorted(tuple(r) for r in target.read().collect()) == first
     hourly_load(target, src, H1, 10)
     assert sorted(tuple(r)[1:] for r in target.read().collect()) == sorted(r[1:] for r in first)
+
+
+def test_daily_replace_deletes_only_its_tag(spark):
+    from bidlake.plans.deal_performance import load_daily
+    src = sources(spark)
+    target = deal_table(spark, new_work_dir(spark, "t_daily"))
+    hourly_load(target, src, H1, 10)
+    hourly_rows = target.read().count()
+    first = sorted(tuple(r) for r in load_daily(target, src, D, 10).collect())
+    again = sorted(tuple(r) for r in load_daily(target, src, D, 10).collect())
+    assert first == again and len(first) == 5
+    assert target.read().count() == hourly_rows + 5
