@@ -61,14 +61,18 @@ def merge_additive(old: DataFrame, delta: DataFrame, keys: list[str], measures:
     cols = [_q(c) for c in old.columns]
     both = (old.selectExpr(*cols, "false AS _from_delta")
             .unionByName(delta.selectExpr(*cols, "true AS _from_delta")))
-    both = both.selectExpr("*", f"max(_from_delta) OVER (PARTITION BY {', '.join(map(_q, keys))}) AS _touched")
-    kept = both.where("NOT _touched").selectExpr(*cols)
-    merged = both.where("_touched").groupBy(*keys).agg(*[F.expr(
-        f"CAST(CASE WHEN max(CAST({_q(m)} IS NULL AS INT)) = 1 THEN NULL ELSE sum({_q(m)}) END "
-        f"AS {types[m]}) AS {_q(m)}") for m in measures])
+    # Untouched rows get a group of their own, so one aggregation (on the
+    # window's partitioning, without another shuffle) passes them through
+    # unchanged and merges the touched ones.
+    both = both.selectExpr(
+        "*", f"max(_from_delta) OVER (PARTITION BY {', '.join(map(_q, keys))}) AS _touched").selectExpr(
+        "*", "CASE WHEN _touched THEN NULL ELSE monotonically_increasing_id() END AS _own_group")
     tag_text = tag.replace("\\", "\\\\").replace("'", "\\'")
-    merged = merged.selectExpr(*[f"'{tag_text}' AS {_q(c)}" if c == tag_col else _q(c) for c in old.columns])
-    return kept.unionByName(merged)
+    aggs = {m: f"CAST(CASE WHEN max(CAST({_q(m)} IS NULL AS INT)) = 1 THEN NULL ELSE sum({_q(m)}) END "
+               f"AS {types[m]})" for m in measures}
+    aggs[tag_col] = f"CASE WHEN max(_touched) THEN '{tag_text}' ELSE max({_q(tag_col)}) END"
+    merged = both.groupBy(*keys, "_own_group").agg(*[F.expr(f"{e} AS {_q(c)}") for c, e in aggs.items()])
+    return merged.selectExpr(*cols)
 
 
 def conform(df: DataFrame, schema: T.StructType, required: list[str], table: str) -> DataFrame:
