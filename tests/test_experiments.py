@@ -41,6 +41,13 @@ def test_backfill_equals_hourly_runs(spark, odd):
     # A rerun of one hour replaces its batch and changes nothing.
     ex.append_assignment_hour(bulk, raw, hours[3])
     assert_same_rows(bulk.read().collect(), one_by_one.read().collect(), "rerun")
+    # Label sets written hour by hour equal the one-pass label backfill.
+    hourly_labels = ex.label_table(spark, new_work_dir(spark, "t_labels_hourly"))
+    for h in hours:
+        ex.write_group_labels(hourly_labels, one_by_one, h)
+    bulk_labels = ex.label_table(spark, new_work_dir(spark, "t_labels_bulk"))
+    ex.backfill_group_labels(bulk_labels, bulk, hours)
+    assert_same_rows(bulk_labels.read().collect(), hourly_labels.read().collect(), "labels")
 
 
 def test_consecutive_hours_keep_odd_positions(spark):
