@@ -39,7 +39,7 @@ from bidlake.operators.aggregates import sorted_set
 from bidlake.refsql import reference_sql
 from bidlake.session import new_work_dir
 from bidlake.sources.schemas import ASSIGNMENT_LOG, GROUP_LABELS
-from bidlake.sources.sinks import PartitionedTable
+from bidlake.sources.sinks import PartitionedTable, remove_own_path
 from bidlake.operators.joins import drop_seen
 from bidlake.sources.tables import read_events, read_table
 
@@ -174,14 +174,22 @@ def backfill_assignments(log: PartitionedTable, raw: DataFrame, first_hour, last
     first, last = as_datetime(first_hour), as_datetime(last_hour)
     events = raw.where((F.col("event_type") == F.lit(EXPERIMENT_EVENT))
                        & F.col("event_hour").between(ts_lit(first), ts_lit(last)))
-    candidates = _candidate_rows(events, batch_tag(F.col("event_hour")))
-    before = hour_tag(first - dt.timedelta(hours=1))
-    previous = log.read().where(F.col("etl_batch_tag") == F.lit(before))
-    kept = kept_assignments(candidates, previous)
-    span = [hour_tag(first + dt.timedelta(hours=i))
-            for i in range(int((last - first).total_seconds() // 3600) + 1)]
-    with log.writer_lock():
-        log.replace_partitions(kept, span)
+    # The kept rows read the candidates three times (their keys, the rows
+    # matched back, the rows with NULL keys); parse the payloads once into a
+    # folder of this run and read that copy instead.
+    folder = new_work_dir(log.spark, "assignment_candidates")
+    _candidate_rows(events, batch_tag(F.col("event_hour"))).write.mode("errorifexists").parquet(folder)
+    try:
+        candidates = log.spark.read.parquet(folder)
+        before = hour_tag(first - dt.timedelta(hours=1))
+        previous = log.read().where(F.col("etl_batch_tag") == F.lit(before))
+        kept = kept_assignments(candidates, previous)
+        span = [hour_tag(first + dt.timedelta(hours=i))
+                for i in range(int((last - first).total_seconds() // 3600) + 1)]
+        with log.writer_lock():
+            log.replace_partitions(kept, span)
+    finally:
+        remove_own_path(log.spark, folder)
 
 
 def backfill_group_labels(labels: PartitionedTable, log: PartitionedTable, hours: list) -> None:
