@@ -143,6 +143,11 @@ def line_spans(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     return starts, ends - ((ends > starts) & (chunk.data[np.maximum(ends - 1, 0)] == 10))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of byte spans of already mapped data."""
+    return mix(_span_hashes(data.astype(np.uint64), starts, ends, _BYTES))
+
+
 def raw_hashes(chunk: Chunk, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of byte spans as they are."""
     return mix(_span_hashes(chunk.data.astype(np.uint64) + np.uint64(1), starts, ends, _BYTES))
