@@ -7,7 +7,7 @@ words have equal hashes in every process, so hashes can be joined across tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,6 +36,9 @@ SPACED_FOLDED = byte_table(SPACES, fold=True)
 LETTERS_FOLDED = byte_table(
     bytes(b for b in range(128) if not (48 <= b <= 57 or 65 <= b <= 90 or 97 <= b <= 122)), fold=True)
 
+#: Words are runs of A-Z, a-z and any character beyond ASCII.
+ALPHABETIC = byte_table(bytes(b for b in range(128) if not (65 <= b <= 90 or 97 <= b <= 122)), fold=False)
+
 
 class _Powers:
     """Powers of an odd base and of its inverse, grown on demand."""
@@ -169,3 +172,41 @@ def keyed(hashes: np.ndarray, texts: np.ndarray) -> np.ndarray:
 def signed(hashes: np.ndarray) -> np.ndarray:
     """The same bits as Spark's long."""
     return hashes.view(np.int64)
+
+
+class Memo:
+    """Remembers a value for each distinct hash, so that work on a word is done once per process.
+
+    `learn` gets the positions of unknown hashes and returns an array with a row for each.
+    The table starts anew when it has grown beyond `most` rows.
+    """
+
+    def __init__(self, most: int = 1_000_000):
+        self.most = most
+        self._clear()
+
+    def _clear(self) -> None:
+        self.hashes, self.place, self.values = np.zeros(0, np.uint64), np.zeros(0, np.int32), None
+
+    def of(self, distinct: np.ndarray, learn: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """Values of sorted distinct hashes."""
+        if len(self.hashes) > self.most:
+            self._clear()
+        at = np.searchsorted(self.hashes, distinct)
+        new = np.ones(len(distinct), bool)
+        old = at < len(self.hashes)
+        new[old] = self.hashes[at[old]] != distinct[old]
+        if new.any() or self.values is None:
+            values = learn(np.flatnonzero(new))
+            place = np.arange(len(self.hashes), len(self.hashes) + len(values), dtype=np.int32)
+            self.hashes = np.insert(self.hashes, at[new], distinct[new])
+            self.place = np.insert(self.place, at[new], place)
+            self.values = values if self.values is None else np.concatenate([self.values, values])
+            at = np.searchsorted(self.hashes, distinct)
+        return self.values[self.place[at]]
+
+
+def spelled(chunk: Chunk, starts: np.ndarray, ends: np.ndarray) -> list[str]:
+    """The text of byte spans."""
+    data = chunk.data.tobytes()
+    return [data[a:b].decode("utf-8", "replace") for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
