@@ -164,6 +164,11 @@ def windows(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return firsts, mix(_span_hashes(found.hashes, firsts, firsts + size, _WORDS))
 
 
+def run_hashes(found: Words, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of runs of words, from the first to before the end."""
+    return mix(_span_hashes(found.hashes, firsts, ends, _WORDS))
+
+
 def keyed(hashes: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """Hashes that differ between texts, to find repeats inside each text in one pass."""
     return hashes + mix(texts.astype(np.uint64) + np.uint64(1))
