@@ -133,29 +133,32 @@ def _around_hub(size: int, similarity: float) -> Callable[[Iterator[pa.RecordBat
     """For (hub, id, text_hub, text_id): are they similar, and in which shingles do they differ.
 
     Let D(x) be the difference of x and the hub, and x similar to y though y is not similar
-    to the hub. The sizes then force D(x) and D(y) to share more than
-    (|D(x)| + c * (|hub| - |x|)) / 2 shingles, with c = (1 - similarity) / (1 + similarity).
-    So any subset of D(x) that leaves out fewer than these meets D(y). The first n_indexed
-    shingles are such a subset, with those that the hub lacks first, as they are rarer.
+    to the hub. With c = (1 - similarity) / (1 + similarity), the sizes then force D(x) and
+    D(y) to share more than (|D(x)| + c * (|hub| - |x|)) / 2 shingles, and for either text t at
+    least |D(t)| - |t| * (1 - similarity) / similarity. All texts order their differences alike, first
+    those that the hub lacks, as they are rarer. So a shared shingle must stand among the first
+    |D| - least + 1 of each: n_indexed of x, n_probing of y, which is 0 if y is similar to the hub.
     """
     tenths = round(10_000 * similarity)
     below, above = 10_000 - tenths, 10_000 + tenths
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked, lists, indexed = [], [], []
+            linked, lists, indexed, probing = [], [], [], []
             for hub, own in _two_sets(batch, size):
                 added, missing = np.setdiff1d(own, hub, True), np.setdiff1d(hub, own, True)
                 differ = len(added) + len(missing)
                 linked.append(_similar(len(hub), len(own), len(own) - len(added), similarity))
                 least = (differ * above + below * (len(hub) - len(own))) // (2 * above) + 1
-                indexed.append(min(differ, differ - least + 1) if differ else 0)
-                lists.append(np.concatenate([added, ~missing]))
+                reach = min(differ, below * len(own) // tenths + 1)
+                indexed.append(max(0, min(reach, differ - least + 1)))
+                probing.append(0 if linked[-1] else reach)
+                lists.append(np.concatenate([added, ~missing])[:max(indexed[-1], probing[-1])])
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
             values = pa.array(w.signed(np.concatenate([*lists, np.zeros(0, np.uint64)])))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()), pa.array(indexed, pa.int32()),
-                 pa.ListArray.from_arrays(pa.array(offsets), values)], ["hub", "id", "linked", "n_indexed", "differ"])
+                [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()), pa.array(indexed, pa.int32()), pa.array(probing, pa.int32()),
+                 pa.ListArray.from_arrays(pa.array(offsets), values)], ["hub", "id", "linked", "n_indexed", "n_probing", "differ"])
     return run
 
 
@@ -233,11 +236,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
         pairs.append(_pairs(short))
         around = written(with_texts(long.distinct(), "hub", "id").mapInArrow(
             _around_hub(shingle_words, similarity),
-            f"hub {id_type}, id {id_type}, linked boolean, n_indexed int, differ array<long>"), "hubs")
+            f"hub {id_type}, id {id_type}, linked boolean, n_indexed int, n_probing int, differ array<long>"), "hubs")
         if around.isEmpty():
             break
         links.append(around.where("linked").select(F.col("hub").alias("a"), F.col("id").alias("b")))
-        role = (F.col("at") < F.col("n_indexed")).cast("int") * INDEXED + (~F.col("linked")).cast("int") * PROBING
+        role = (F.col("at") < F.col("n_indexed")).cast("int") * INDEXED + (F.col("at") < F.col("n_probing")).cast("int") * PROBING
         usual = lists.select("id", "usual").distinct()
         lists = written(
             around.join(usual, "id").select("*", F.posexplode("differ").alias("at", "shingle"))
