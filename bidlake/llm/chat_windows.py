@@ -17,7 +17,6 @@ from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bidlake.llm.chat_template import format_turn, parse_turns, unescape
