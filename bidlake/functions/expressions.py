@@ -22,7 +22,7 @@ DAY_TAG_FORMAT = "%Y-%m-%d"
 
 # A payload timestamp is accepted when it reads yyyy-MM-ddTHH:mm:ss, with an
 # optional fraction of a second, or with a blank in place of the T.
-WALL_TIMESTAMP_REGEX = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?$"
+WALL_TIMESTAMP_REGEX = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?\z"
 
 
 def as_datetime(value) -> dt.datetime:
@@ -103,12 +103,6 @@ def count_where(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def sum_or_zero(col: Column | str) -> Column:
-    """Sum with NULLs ignored, 0 when there is no non-NULL value."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(F.sum(c), F.lit(0))
-
-
 def tag_add_hours(tag: Column, hours: int) -> Column:
     """Shift an hourly batch tag by ``hours``, giving a tag."""
     return batch_tag(tag_time(tag) + F.make_dt_interval(hours=F.lit(int(hours))))

@@ -1,8 +1,6 @@
 """JSON payload fields as column expressions.
 
-The marketplace object of a bid-request imp is read with ``from_json`` and a
-schema holding only the deal ids, so the parser skips every other field.
-Ad-server payloads are parsed once into a ``VARIANT`` and their fields are
+The marketplace object of a bid-request imp and ad-server payloads are parsed once into a ``VARIANT`` and their fields are
 extracted from it.  Invalid text gives NULL fields; ``is_invalid_json``
 tells invalid text apart from NULL text for quarantining.
 """
@@ -17,23 +15,28 @@ from bidlake.functions.expressions import parse_wall_timestamp
 # Deal id used for imps without any deal (open auction).
 NO_DEAL_ID = "[no_deal_id]"
 
-_DEALS_SCHEMA = "struct<deals:array<struct<id:string>>>"
 EXPERIMENTS_TYPE = "array<struct<label:string,group:string>>"
 
 
+def parsed_json(text: Column) -> Column:
+    """The text as a VARIANT; NULL unless it is one JSON value and nothing else."""
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(alone, "$[1]", "variant").isNull(), F.try_variant_get(alone, "$[0]", "variant"))
+
+
 def deal_ids(pmp_json: Column) -> Column:
     """Ids of the ``deals`` array in order, as text (numbers as their digits).
 
     NULL when the text is NULL, invalid or has no ``deals`` key; empty when
     ``deals`` is empty; a NULL element where a deal has no id.
     """
-    deals = F.from_json(pmp_json, _DEALS_SCHEMA)["deals"]
-    return F.transform(deals, lambda d: d["id"])
+    deals = F.try_variant_get(parsed_json(pmp_json), "$.deals", "array<variant>")
+    return F.transform(deals, lambda d: F.try_variant_get(d, "$.id", "string"))
 
 
 def is_invalid_json(text: Column) -> Column:
     """True for non-NULL text that does not parse as JSON."""
-    return text.isNotNull() & F.try_parse_json(text).isNull()
+    return text.isNotNull() & parsed_json(text).isNull()
 
 
 def payload_variant(src: Column) -> Column:

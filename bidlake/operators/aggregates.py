@@ -30,11 +30,6 @@ def scaled_counts(df: DataFrame, keys: list[str], flags: dict[str, str], rate: i
         *[(count_where(F.col(f) == 1) * r).alias(name) for f, name in flags.items()])
 
 
-def sum_measures(df: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
-    """Sums per key, NULLs ignored (NULL when all are NULL)."""
-    return df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
-
-
 def sorted_set(values: Column) -> Column:
     """Aggregate: ascending array of the distinct non-NULL values (empty if none)."""
     return F.array_sort(F.collect_set(values))
@@ -52,18 +47,6 @@ def high_water_mark(target: DataFrame, tag_col: str = "etl_batch_tag") -> DataFr
     return target.agg(F.max(tag_time(F.col(tag_col))).alias("high_water_mark"))
 
 
-def daily_totals(df: DataFrame, day_col: str, measure: str, out: str) -> DataFrame:
-    """Exact total of a measure and the row count per day."""
-    return df.groupBy(day_col).agg(F.sum(measure).alias(out), F.count(F.lit(1)).alias("row_count"))
-
-
-def hour_bounds(df: DataFrame, day_col: str, hour_col: str) -> DataFrame:
-    """First and last hour and the number of distinct hours per day."""
-    return df.groupBy(day_col).agg(
-        F.min(hour_col).alias("first_hour"), F.max(hour_col).alias("last_hour"),
-        F.count_distinct(hour_col).alias("hours_present"))
-
-
 def rate_in_force(rates: DataFrame, hour, from_col: str = "effective_from",
                   rate_col: str = "inverse_sample_rate") -> DataFrame:
     """One row: the inverse sample rate whose effective start is the latest at or before ``hour``."""

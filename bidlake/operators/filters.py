@@ -8,7 +8,6 @@ that bound by itself.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +23,6 @@ UNKNOWN_DIMENSIONS = {
 }
 
 
-def for_batch(df: DataFrame, col: str, value) -> DataFrame:
-    """Rows of one batch: equality on a day, hour, tag or type column."""
-    lit = ts_lit(value) if isinstance(value, dt.datetime) else (
-        date_lit(value) if isinstance(value, dt.date) else F.lit(value))
-    return df.where(F.col(col) == lit)
-
-
 def hour_range(col: str, start, end, day_col: str | None = None) -> Column:
     """Predicate: ``col`` in [start, end], both ends inclusive, plus the day bound."""
     start, end = as_datetime(start), as_datetime(end)
@@ -44,19 +36,6 @@ def for_hours(df: DataFrame, col: str, start, end, day_col: str | None = None) -
     return df.where(hour_range(col, start, end, day_col))
 
 
-def for_day_padded(df: DataFrame, col: str, day, lookback_hours: int = 1,
-                   day_col: str | None = None) -> DataFrame:
-    """Hours of ``day`` plus ``lookback_hours`` before its midnight."""
-    midnight = as_datetime(day)
-    return for_hours(df, col, midnight - dt.timedelta(hours=lookback_hours),
-                     midnight + dt.timedelta(hours=23), day_col)
-
-
 def fill_unknown(df: DataFrame, defaults: dict[str, str] = UNKNOWN_DIMENSIONS) -> DataFrame:
     """Replace NULL dimensions by their sentinel text."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
-
-
-def stamp_batch(df: DataFrame, tag: str, col: str = "etl_batch_tag") -> DataFrame:
-    """Add the constant batch tag as the first column."""
-    return df.select(F.lit(tag).alias(col), *[c for c in df.columns if c != col])

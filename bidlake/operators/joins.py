@@ -14,12 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlake.functions.json import NO_DEAL_ID, deal_ids
-from bidlake.operators.filters import fill_unknown
-
-
-def enrich(facts: DataFrame, lookup: DataFrame, on: str, defaults: dict[str, str]) -> DataFrame:
-    """Left join of facts to a dimension lookup, with sentinels for misses."""
-    return fill_unknown(facts.join(lookup, on, "left"), defaults)
 
 
 def flatten_deal_ids(pmp_json: Column) -> Column:
@@ -51,11 +45,6 @@ def drop_seen(rows: DataFrame, previous: DataFrame, keys: list[str]) -> DataFram
     return rows.join(previous.select(*keys), keys, "left_anti")
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    """Join condition on ``keys`` where NULL equals NULL."""
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def restrict_to_days(df: DataFrame, stage: DataFrame, day_col: str = "event_day") -> DataFrame:
     """Rows of ``df`` on the days present in ``stage`` (a semi join on distinct days)."""
     return df.join(stage.select(day_col).distinct(), day_col, "left_semi")

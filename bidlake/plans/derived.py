@@ -85,6 +85,7 @@ def beacon_metric_fact_build(beacons: DataFrame) -> DataFrame:
     b = _beacons(beacons).withColumn("_v", F.get_json_object("payload", "$.v").try_cast("decimal(18,4)"))
     return b.groupBy("event_hour", "event_day").agg(
         *[count_where(F.col("beacon_type") == F.lit(t)).alias(f"{t}_count") for t in BEACON_TYPES],
+        count_where(~F.coalesce(F.col("beacon_type").isin(BEACON_TYPES), F.lit(False))).alias("other_count"),
         F.count_distinct("adserver_request_id").alias("request_count"),
         F.sum("_v").alias("payload_value"))
 
@@ -94,12 +95,12 @@ def beacon_adserver_joined(beacons: DataFrame, impressions: DataFrame, imps: Dat
     """One wide row per beacon with its request's impression, bid-request and audience data.
 
     Each side is first reduced to one row per request id (the earliest
-    impression row's dimensions, the bid request's source, imp and deal
+    impression row's dimensions, the least of them among equally early rows, the bid request's source, imp and deal
     counts, the number of distinct segments) and then joined on the request
     id, so a request with many rows never multiplies beacons.
     """
     first_imp = impressions.groupBy("adserver_request_id").agg(
-        F.min_by(F.struct("publisher_id", *DIMENSIONS), F.col("impression_request_timestamp")).alias("_i"))
+        F.min(F.struct("impression_request_timestamp", "publisher_id", *DIMENSIONS)).alias("_i"))
     per_request_imps = imp_deals(imps).groupBy("adserver_request_id").agg(
         F.min("endpoint_source_id").alias("endpoint_source_id"),
         F.count_distinct("imp_id").alias("imp_count"),
@@ -197,13 +198,14 @@ def dsp_targeting_performance(beacons: DataFrame, percent: int) -> DataFrame:
     and video completion (completes per start).  The beacon log names no
     DSP, so the rates cover all demand partners together.
     """
-    m = uid_sampled_metrics(beacons, percent).groupBy("event_day").pivot("beacon_type", BEACON_TYPES) \
-        .agg(F.first("sampled_beacons"))
-    m = m.fillna(0, subset=BEACON_TYPES)
+    known = F.when(F.col("beacon_type").isin(BEACON_TYPES), F.col("beacon_type")).otherwise(F.lit("other"))
+    types = [*BEACON_TYPES, "other"]
+    m = uid_sampled_metrics(beacons, percent).withColumn("beacon_type", known).groupBy("event_day") \
+        .pivot("beacon_type", types).agg(F.sum("sampled_beacons")).fillna(0, subset=types)
 
     def ratio(a: str, b: str):
         return F.when(F.col(b) > 0, (F.col(a) / F.col(b)).cast("decimal(9,6)"))
-    return m.select("event_day", *[F.col(t).cast("bigint").alias(f"sampled_{t}") for t in BEACON_TYPES],
+    return m.select("event_day", *[F.col(t).cast("bigint").alias(f"sampled_{t}") for t in types],
                     ratio("click", "rendered").alias("click_through_rate"),
                     ratio("viewable", "rendered").alias("viewability_rate"),
                     ratio("video_complete", "video_start").alias("video_completion_rate"))
@@ -246,12 +248,14 @@ def trader_seat_retention_status(beacon_facts: DataFrame) -> DataFrame:
     A seat earns on a day when its revenue (all DSPs) is above 0.  Status:
     ``new`` on its first earning day, ``retained`` when it earned on the
     day and the day before, ``reactivated`` when it earned after a gap, and
-    ``churned`` on the day after its last earning day of a streak.  Rows are
+    ``churned`` on the day after its last earning day of a streak, unless
+    that day is later than any loaded one and so not known yet.  Rows are
     derived from earning days and their next days only, so no seat-by-day
     grid is built.
     """
     earning = (beacon_facts.groupBy("seat_id", "event_day")
                .agg(F.sum("exchange_gross_revenue_usd").alias("revenue")).where(F.col("revenue") > 0))
+    last_loaded = beacon_facts.agg(F.max("event_day")).first()[0]
     first = earning.groupBy("seat_id").agg(F.min("event_day").alias("first_earning_day"))
     marks = earning.select("seat_id", F.explode(F.array(
         F.struct(F.col("event_day").alias("d"), F.lit(True).alias("today"), F.lit(False).alias("yesterday")),
@@ -259,7 +263,7 @@ def trader_seat_retention_status(beacon_facts: DataFrame) -> DataFrame:
                  F.lit(True).alias("yesterday")))).alias("m"))
     per_day = marks.groupBy("seat_id", F.col("m.d").alias("event_day")).agg(
         F.max("m.today").alias("earned"), F.max("m.yesterday").alias("earned_previous_day"))
-    out = per_day.join(first, "seat_id")
+    out = per_day.where(F.col("event_day") <= F.lit(last_loaded)).join(first, "seat_id")
     status = (F.when(F.col("earned") & (F.col("event_day") == F.col("first_earning_day")), F.lit("new"))
               .when(F.col("earned") & F.col("earned_previous_day"), F.lit("retained"))
               .when(F.col("earned"), F.lit("reactivated"))

@@ -153,30 +153,19 @@ def audience_deal_bid_performance(imps: DataFrame, segments: DataFrame, rate: in
         (F.count(F.lit(1)) * _rate(rate)).alias("bid_request_count"))
 
 
-# Below this estimate a group's distinct count is computed exactly: a sketch's
-# relative error is largest on small groups (one register collision among
-# seven requests is already 14%).
-EXACT_BELOW = 2000
+# Log2 of the sketch size. A group with fewer distinct requests than the sketch has
+# places is counted exactly; the standard error of a larger one is below 1%.
+SKETCH_SIZE = 14
 
 
-def approx_distinct_requests_per_deal_day(imps: DataFrame, rsd: float = 0.015,
-                                          exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct requests per day and deal.
+def approx_distinct_requests_per_deal_day(imps: DataFrame) -> DataFrame:
+    """Estimated distinct requests per day and deal, from one theta sketch per group.
 
-    Every group gets a HyperLogLog++ estimate; sketches are merged map-side,
-    so a hot deal costs one sketch per task and its requests are never
-    shuffled.  Groups estimated below ``exact_below`` are then counted
-    exactly from their own (day, deal, request) rows, so small groups carry
-    no sketch error and large ones stay within a few ``rsd``.
+    Sketches are merged map-side, so a hot deal costs one sketch per task and
+    its requests are never shuffled.
     """
-    keys = ["bid_request_day", "deal_id"]
-    rows = imp_deals(imps).select(*keys, "adserver_request_id")
-    est = rows.groupBy(*keys).agg(F.approx_count_distinct("adserver_request_id", rsd).alias("_est"))
-    small = est.where(F.col("_est") < F.lit(exact_below)).select(*keys)
-    exact = (rows.join(small, keys, "left_semi").where(F.col("adserver_request_id").isNotNull())
-             .distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact")))
-    return est.join(exact, keys, "left").select(
-        *keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias("approx_requests"))
+    sketch = F.expr(f"theta_sketch_estimate(theta_sketch_agg(adserver_request_id, {SKETCH_SIZE}))")
+    return imp_deals(imps).groupBy("bid_request_day", "deal_id").agg(sketch.cast("bigint").alias("approx_requests"))
 
 
 def experiment_memberships(raw: DataFrame) -> DataFrame:

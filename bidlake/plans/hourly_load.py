@@ -57,10 +57,8 @@ def hourly_load(target: PartitionedTable, src: DealSources, batch_hour, rate: in
                         DEAL_REQUIRED, "deal_performance")
         if window.mode == "forward":
             old = current.where(F.col("event_day") == date_lit(day))
-            if before_commit is not None:
-                before_commit()
-            target.overwrite_partitions(
-                merge_additive(old, delta, DEAL_GRAIN, DEAL_MEASURES, window.output_tag), rebalance=False)
+            target.replace_partitions(
+                merge_additive(old, delta, DEAL_GRAIN, DEAL_MEASURES, window.output_tag), [day], before_commit)
         else:
             target.replace_partitions(delta, [day], before_commit)
     return window

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlake.config import DEFAULTS, JobSettings
+from bidlake.functions.json import parsed_json
 from bidlake.session import new_work_dir
 from bidlake.sources.schemas import SCHEMAS
 from bidlake.sources.tables import read_table
@@ -21,7 +22,7 @@ IMP_COLUMNS = [f.name for f in SCHEMAS["bid_request_imps"].fields]
 
 def parse_bid_request_imps(imps: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Returns ``(parsed, quarantine)``; together they hold every input row once."""
-    v = F.try_parse_json(F.col("imp_pmp_json"))
+    v = parsed_json(F.col("imp_pmp_json"))
     flagged = imps.withColumn("_v", v)
     valid = F.col("imp_pmp_json").isNull() | F.col("_v").isNotNull()
     deals = F.try_variant_get(F.col("_v"), "$.deals", "array<variant>")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlake.config import DEFAULTS, JobSettings
-from bidlake.functions.expressions import as_datetime, date_lit, day_is_closed, hour_start, ts_lit
+from bidlake.functions.expressions import as_date, as_datetime, date_lit, day_is_closed, hour_start, ts_lit
 from bidlake.operators.aggregates import hours_with_enough_rows
 from bidlake.plans.facts import bid_request_fact
 from bidlake.refsql import reference_sql
@@ -40,10 +40,13 @@ def day_complete(df: DataFrame, hour_col: str, day_col: str, day, min_rows: int,
                  now=None, require_closed: bool = True) -> DataFrame:
     """One row ``'24'`` when every hour of ``day`` holds ``min_rows`` rows, else none.
 
+    Hours outside the day do not count, even on rows that carry the day.
     With ``require_closed`` the gate stays shut until 00:00 UTC of the next
     day; ``now`` defaults to the current time.
     """
-    rows = df.where(F.col(day_col) == date_lit(day))
+    midnight = as_datetime(as_date(day))
+    in_day = F.col(hour_col).between(ts_lit(midnight), ts_lit(midnight + dt.timedelta(hours=23)))
+    rows = df.where((F.col(day_col) == date_lit(day)) & in_day & (F.col(hour_col) == hour_start(F.col(hour_col))))
     if require_closed:
         rows = rows.where(day_is_closed(day, now))
     n = hours_with_enough_rows(rows, hour_col, min_rows)

@@ -29,13 +29,12 @@ def beacon_ingest_doomed(run_day, today, days: int = 3) -> Column:
     return doomed_by_time("event_timestamp", run_day, today, days, only_if=F.col("source_bucket").isNull())
 
 
-def batch_src_types_doomed(run_day, today, days: int = 3) -> Column:
-    return doomed_by_tag("etl_batch_tag", run_day, today, days)
+def bid_request_imps_doomed(run_day, today, days: int = 3) -> Column:
+    return doomed_by_time("bid_request_timestamp", run_day, today, days)
 
 
-def trim(df: DataFrame, doomed: Column) -> DataFrame:
-    """The rows a purge keeps (for reading without rewriting)."""
-    return retain(df, doomed)
+def batch_src_types_doomed(run_day, today, days: int = 3) -> Column:
+    return doomed_by_tag("etl_batch_tag", run_day, today, days)
 
 
 def trim_partitioned(table: PartitionedTable, doomed: Column) -> DataFrame:
@@ -59,4 +58,4 @@ def reference_sql_for(run_day, today, days: int = 3) -> dict[str, str]:
     cutoff = retention_cutoff(run_day, days)
     active = "TRUE" if cutoff < as_date(today) else "FALSE"
     return {name: reference_sql(__file__, name, cutoff=cutoff, active=active)
-            for name in ["trim_adserver_ingest", "trim_beacon_ingest", "trim_batch_src_types"]}
+            for name in ["trim_adserver_ingest", "trim_beacon_ingest", "trim_batch_src_types", "trim_bid_request_imps"]}

@@ -58,6 +58,15 @@ SCHEMAS: dict[str, T.StructType] = {
         ("etl_batch_tag", S), ("event_day", D), ("source_id", S), ("deal_id", S), *[(c, S) for c in DIMENSIONS],
         *[(c, L) for c in REQUEST_MEASURES], ("bid_count", L), ("bid_amount_usd", BID_AMOUNT),
         ("impression_rendered_count", L), ("server_impression_count", L), ("exchange_gross_revenue_usd", REVENUE)),
+    "seat_bids": _struct(
+        ("seat_bid_id", L), ("adserver_request_id", S), ("imp_id", S), ("dsp_id", L), ("seat_id", S), ("deal_id", S),
+        ("bid_hour", TS), ("bid_day", D), ("bid_amount_usd", BID_AMOUNT)),
+    "bid_errors": _struct(
+        ("bid_error_id", L), ("adserver_request_id", S), ("dsp_id", L), ("seat_id", S), ("error_kind", S),
+        ("error_hour", TS), ("error_day", D)),
+    "auction_wins": _struct(
+        ("adserver_request_id", S), ("imp_id", S), ("dsp_id", L), ("seat_id", S), ("user_id", L),
+        ("win_hour", TS), ("win_day", D)),
     "batch_src_types": _struct(
         ("etl_batch_tag", S), ("src_type", S), ("record_count", L), ("loaded_at", TS)),
     "dsp_dim": _struct(

@@ -1,26 +1,26 @@
 """Partitioned Parquet tables with partition-level replace, append and a writer lock.
 
 Parquet has no ``MERGE`` or ``DELETE``; a mutation is computed as the new
-content of the partitions it touches and then swapped in:
-
-* Non-empty partitions are written with dynamic partition overwrite.  Spark
-  writes the files to a staging folder and, on job commit, replaces each
-  touched partition folder by its staged one, so readers see the old or the
-  new partition, never a half-written one, and untouched partitions are left
-  alone.  Dynamic overwrite may read the partitions it replaces, which lets a
-  merge read the old day and write the new day in one job.
-* A partition whose new content is empty is cleared with a static
-  ``INSERT OVERWRITE ... PARTITION`` of no rows; dynamic overwrite alone
-  would leave the old files in place.
-
-One writer per table is enforced with a lock file created atomically in the
-table folder; readers never take the lock.
+content of the partitions it touches, staged in the shared work folder, and
+then swapped in:
+
+* A small record beside the table names the staged copy and the partitions.
+  While it is open, readers take these partitions from the staged copy.
+* Non-empty partitions are written with dynamic partition overwrite, which
+  removes the old folder before it moves the new one in.  A partition whose
+  new content is empty is cleared with a static ``INSERT OVERWRITE`` of no rows.
+* The record is closed.  If a load stops before that, the next writer repeats
+  the swap from the staged copy, so no row is lost and none counts twice.
+
+One writer per table is enforced with a lock file created atomically beside the
+table; readers never take the lock.
 """
 
 from __future__ import annotations
 
 import contextlib
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,7 +106,51 @@ class PartitionedTable:
         cols = [f.name for f in self.schema.fields]
         if not self.exists():
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*cols)
+        stored = self.spark.read.schema(self.schema).parquet(self.path).select(*cols)
+        pending = self._pending()
+        if not pending:
+            return stored
+        staged = self.spark.read.schema(self.schema).parquet(pending["staged"])
+        swapped = F.coalesce(F.col(self.partition_col).isin(pending["partitions"]), F.lit(False))
+        return stored.where(~swapped).unionByName(staged)
+
+    # -- open swaps --------------------------------------------------------
+    def _record(self, **content) -> None:
+        fs, path = _fs(self.spark, f"{self.path}_swap.json")
+        out = fs.create(path, True)
+        try:
+            out.writeBytes(json.dumps(content))
+        finally:
+            out.close()
+
+    def _pending(self) -> dict | None:
+        """The staged copy and the partitions of a swap that has not been completed."""
+        fs, path = _fs(self.spark, f"{self.path}_swap.json")
+        if not fs.exists(path):
+            return None
+        text = "\n".join(r[0] for r in self.spark.read.text(str(path)).collect())
+        found = json.loads(text or "{}")
+        if not found.get("staged"):
+            return None
+        values = self.spark.createDataFrame([(v,) for v in found["partitions"]], "v string") \
+            .select(F.col("v").cast(self._pdtype)).collect()
+        return {"staged": found["staged"], "partitions": [r[0] for r in values]}
+
+    def _swap(self, staged: DataFrame, partitions: list, filled: list) -> None:
+        if filled:
+            self.overwrite_partitions(staged)
+        self.clear_partitions([v for v in partitions if v not in filled and self.partition_exists(v)])
+        self._record()
+
+    def recover(self) -> bool:
+        """Complete the swap of a load that stopped; returns whether there was one."""
+        pending = self._pending()
+        if not pending:
+            return False
+        staged = self.spark.read.schema(self.schema).parquet(pending["staged"])
+        filled = [r[0] for r in staged.select(self.partition_col).distinct().collect()]
+        self._swap(staged, pending["partitions"], filled)
+        return True
 
     def partition_exists(self, value) -> bool:
         if isinstance(value, dt.datetime):
@@ -206,16 +250,14 @@ class PartitionedTable:
                 self.append(rows)
             return None
         folder, staged = self.stage(rows)
-        try:
-            counts = {r[0]: r[1] for r in staged.groupBy(self.partition_col).count().collect()}
-            if before_commit is not None:
-                before_commit()
-            if counts:
-                self.overwrite_partitions(staged)
-            self.clear_partitions([v for v in present if v not in counts])
-            return int(sum(counts.values()))
-        finally:
-            remove_own_path(self.spark, folder)
+        counts = {r[0]: r[1] for r in staged.groupBy(self.partition_col).count().collect()}
+        if before_commit is not None:
+            before_commit()
+        touched = list(dict.fromkeys([*present, *counts]))
+        self._record(staged=folder, partitions=[str(v) for v in touched])
+        self._swap(staged, touched, list(counts))
+        remove_own_path(self.spark, folder)
+        return int(sum(counts.values()))
 
     def purge(self, doomed, before_commit=None) -> list:
         """Delete the rows matching ``doomed`` by rewriting only the partitions holding them.
@@ -234,15 +276,22 @@ class PartitionedTable:
 
     # -- single writer ---------------------------------------------------
     @contextlib.contextmanager
-    def writer_lock(self):
-        """Hold the table's writer lock for the duration of a load."""
+    def writer_lock(self, take_over: bool = False):
+        """Hold the table's writer lock for the duration of a load.
+
+        First completes the swap of a load that stopped.  ``take_over`` claims the
+        lock that a dead writer left behind; use it only when no writer runs.
+        """
         lock = f"{self.path}_writer.lock"
         fs, jpath = _fs(self.spark, lock)
-        if not fs.createNewFile(jpath):
+        if take_over:
+            fs.create(jpath, True).close()
+        elif not fs.createNewFile(jpath):
             raise ConcurrentWriterError(
                 f"{lock} exists: another load is writing this table, or a stopped "
-                "load left it behind (remove it once no writer runs)")
+                "load left it behind (take it over once no writer runs)")
         try:
+            self.recover()
             yield self
         finally:
             fs.delete(jpath, False)

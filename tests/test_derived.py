@@ -69,7 +69,7 @@ def test_retention_status_classes(spark):
     got = {(r.seat_id, r.event_day.day): r.retention_status
            for r in derived.trader_seat_retention_status(df).collect()}
     assert got == {("s1", 1): "new", ("s1", 2): "retained", ("s1", 3): "churned",
-                   ("s1", 4): "reactivated", ("s1", 5): "churned"}
+                   ("s1", 4): "reactivated"}
 
 
 @pytest.mark.parametrize("scale", ["sf001", "odd"])

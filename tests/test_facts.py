@@ -17,13 +17,12 @@ def test_matches_reference_sql(spark, name, scale, request):
     assert got
 
 
-@pytest.mark.parametrize("exact_below", [facts.EXACT_BELOW, 20])
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
-def test_approx_distinct_within_error(spark, scale, exact_below, request):
+def test_approx_distinct_within_error(spark, scale, request):
     root = request.getfixturevalue(scale)
     imps = facts.read_table(spark, root, "bid_request_imps")
     est = {(r[0], r[1]): r[2] for r in
-           facts.approx_distinct_requests_per_deal_day(imps, exact_below=exact_below).collect()}
+           facts.approx_distinct_requests_per_deal_day(imps).collect()}
     exact = {(r[0], r[1]): r[2] for r in duck(root, facts.reference_sql(
         facts.__file__, "approx_distinct_requests_per_deal_day"))}
     assert set(est) == set(exact)

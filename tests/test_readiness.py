@@ -36,3 +36,14 @@ def test_gate_opens_only_for_a_full_closed_day(spark):
     before = dt.datetime(2024, 4, 1, 23, 59)
     assert rd.day_complete(full, "event_hour", "event_day", "2024-04-01", 2, before).count() == 0
     assert rd.day_complete(full, "event_hour", "event_day", "2024-04-01", 2, before, False).count() == 1
+
+
+def test_hours_of_another_day_do_not_count(spark):
+    # Made up for the test: 23 good hours, and one of the day before on rows that carry the day.
+    day = dt.date(2024, 4, 1)
+    hours = [dt.datetime(2024, 4, 1, h) for h in range(1, 24)] + [dt.datetime(2024, 3, 31, 23)]
+    df = spark.createDataFrame([(h, day) for h in hours for _ in range(2)], "event_hour timestamp_ntz, event_day date")
+    gate = lambda rows: rd.day_complete(rows, "event_hour", "event_day", day, 2, dt.datetime(2024, 4, 2)).count()
+    assert gate(df) == 0
+    midnight = spark.createDataFrame([(dt.datetime(2024, 4, 1), day)] * 2, df.schema)
+    assert gate(df.union(midnight)) == 1
