@@ -10,6 +10,8 @@ totals are taken inside hash ranges first, so no source passes through one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +23,6 @@ LENGTH = 1.5
 #: A text is taken at most so many times.
 MOST_REPEATS = 2
 BLOCK_WORDS = 4096
-ROWS_PER_RANGE = 20_000
 CELLS = 1024
 GOLDEN = 0.6180339887498949
 
@@ -77,7 +78,7 @@ def schedule(sources: DataFrame, words: int, block_words: int) -> DataFrame:
     # A source too small for any point still gets a slot, at the end.
     missed = sources.where("total > 0").join(hit.select("source_no").distinct(), "source_no", "left_anti") \
         .select((F.col("source_no") + slots).cast("long").alias("slot"), "source_no")
-    return _running(hit.union(missed).withColumn("one", F.lit(1)), F.floor(F.col("slot") / ROWS_PER_RANGE), ["slot"],
+    return _running(hit.union(missed).withColumn("one", F.lit(1)), F.floor(F.col("slot") / (math.isqrt(slots) + 1)), ["slot"],
                     "one", "turn").drop("one")
 
 
@@ -97,7 +98,7 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 1) -> tuple
     slots = written(schedule(sources, round(words * LENGTH), block_words), "slots")
     turns = slots.groupBy("source_no").agg(F.count("*").alias("turns"))
     facts = sources.join(turns, "source_no", "left").drop("low", "high")
-    ranges = n_rows // ROWS_PER_RANGE + 1
+    ranges = math.isqrt(n_rows) + 1  # as many ranges as rows in each
     shuffled = F.xxhash64(F.lit(seed), "doc_id")
     stream = sizes.join(facts, sizes.source.eqNullSafe(facts.source)).drop("source").withColumn("order", shuffled)
     # Equal ranges of the hash, in order.
