@@ -47,12 +47,13 @@ def _q(name: str) -> str:
 
 
 def merge_additive(old: DataFrame, delta: DataFrame, keys: list[str], measures: list[str],
-                   tag: str, tag_col: str = "etl_batch_tag") -> DataFrame:
+                   tag: str | None = None, tag_col: str = "etl_batch_tag") -> DataFrame:
     """Upsert ``delta`` into ``old`` by adding measures.
 
     Keys compare NULL-safely.  Every delta row and all old rows of its key
-    become one row tagged ``tag`` whose measures are the sums, except that a
-    measure NULL in any old row of the key stays NULL.  Old rows of keys the
+    become one row tagged ``tag`` (without one: the greatest tag of its delta
+    rows) whose measures are the sums, except that a measure NULL in any old
+    row of the key stays NULL.  Old rows of keys the
     delta does not touch are kept as they are, repeats and tags included.
     One shuffle on the keys serves both the touched test and the regroup.
     Expressions are given as SQL text, parsed once on the JVM side.
@@ -67,10 +68,13 @@ def merge_additive(old: DataFrame, delta: DataFrame, keys: list[str], measures:
     both = both.selectExpr(
         "*", f"max(_from_delta) OVER (PARTITION BY {', '.join(map(_q, keys))}) AS _touched").selectExpr(
         "*", "CASE WHEN _touched THEN NULL ELSE monotonically_increasing_id() END AS _own_group")
-    tag_text = tag.replace("\\", "\\\\").replace("'", "\\'")
+    if tag is None:
+        new_tag = f"max(CASE WHEN _from_delta THEN {_q(tag_col)} END)"
+    else:
+        new_tag = "'" + tag.replace("\\", "\\\\").replace("'", "\\'") + "'"
     aggs = {m: f"CAST(CASE WHEN max(CAST({_q(m)} IS NULL AS INT)) = 1 THEN NULL ELSE sum({_q(m)}) END "
                f"AS {types[m]})" for m in measures}
-    aggs[tag_col] = f"CASE WHEN max(_touched) THEN '{tag_text}' ELSE max({_q(tag_col)}) END"
+    aggs[tag_col] = f"CASE WHEN max(_touched) THEN {new_tag} ELSE max({_q(tag_col)}) END"
     merged = both.groupBy(*keys, "_own_group").agg(*[F.expr(f"{e} AS {_q(c)}") for c, e in aggs.items()])
     return merged.selectExpr(*cols)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from bidlake.config import DEFAULTS, JobSettings
 from bidlake.operators.joins import align
 from bidlake.operators.quality import duplicate_keys, orphan_keys, quality_report, reconcile
+from bidlake.plans.facts import audience_segment_sets, bid_request_fact, impression_request_fact
 from bidlake.refsql import reference_sql
 from bidlake.sources.schemas import DEAL_GRAIN, DIMENSIONS
 from bidlake.sources.tables import read_table
@@ -68,6 +69,35 @@ def reconcile_beacon_totals(beacons: DataFrame, deals: DataFrame) -> DataFrame:
                      {"server_impression_count": "bigint", "exchange_gross_revenue_usd": "decimal(26,5)"})
 
 
+def reconcile_request_facts(impressions: DataFrame, imps: DataFrame, segments: DataFrame, rate: int) -> DataFrame:
+    """Hourly totals of three facts against the logs that they are built from.
+
+    One row per check and hour of its log, agreeing hours included.  A request that a
+    fact counts in two groups of one hour shows as a positive difference.
+    """
+    r = F.lit(int(rate)).cast("bigint")
+
+    def side(name: str, rows: DataFrame, hour: str, column: str, total) -> DataFrame:
+        return rows.groupBy(F.col(hour).alias("event_hour")).agg(total.alias(column)).withColumn("check_name", F.lit(name))
+
+    requests = F.count_distinct("adserver_request_id")
+    sides = [
+        side("impression_request_fact", impressions, "impression_request_hour", "log_count", requests),
+        side("impression_request_fact", impression_request_fact(impressions), "impression_request_hour", "fact_count",
+             F.sum("impression_request_count")),
+        side("bid_request_fact", imps, "bid_request_hour", "log_count", requests * r),
+        side("bid_request_fact", bid_request_fact(imps, impressions, rate), "bid_request_hour", "fact_count",
+             F.sum("bid_request_count")),
+        side("audience_segment_sets", segments, "segment_hour", "log_count",
+             F.count_distinct("adserver_request_id", "segment_id")),
+        side("audience_segment_sets", audience_segment_sets(segments), "segment_hour", "fact_count",
+             F.sum("segment_count")),
+    ]
+    both = align(sides, ["check_name", "event_hour"], {"log_count": "bigint", "fact_count": "bigint"})
+    difference = F.col("fact_count") - F.col("log_count")
+    return both.select("*", difference.alias("difference"), (difference == 0).alias("passed"))
+
+
 # Every check: its severity and how it is built from the tables.
 CHECKS = {
     "orphan_dsp_ids": ("fatal", lambda t: orphan_dsp_ids(t["bid_facts"], t["beacon_facts"], t["dsp_dim"])),
@@ -108,6 +138,11 @@ run_reconcile_bid_totals = run_check("reconcile_bid_totals")
 run_reconcile_beacon_totals = run_check("reconcile_beacon_totals")
 
 
+def run_reconcile_request_facts(spark: SparkSession, root: str, settings: JobSettings = DEFAULTS) -> DataFrame:
+    return reconcile_request_facts(*[read_table(spark, root, n) for n in (
+        "impression_requests", "bid_request_imps", "audience_segments")], settings.rate)
+
+
 def run_quality_report(spark: SparkSession, root: str, settings: JobSettings = DEFAULTS) -> DataFrame:
     t = _tables(spark, root)
     return quality_report([(name, sev, build(t)) for name, (sev, build) in CHECKS.items()])
@@ -119,4 +154,5 @@ def reference_sql_for(settings: JobSettings = DEFAULTS) -> dict[str, str]:
         f"SELECT '{n}' AS check_name, '{sev}' AS severity, "
         f"(SELECT count(*) FROM ({out[n]}) q) AS violation_count, "
         f"(SELECT count(*) FROM ({out[n]}) q) = 0 AS passed" for n, (sev, _) in CHECKS.items())
+    out["reconcile_request_facts"] = reference_sql(__file__, "reconcile_request_facts", rate=settings.rate)
     return out

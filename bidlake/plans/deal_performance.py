@@ -30,7 +30,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidlake.config import DEFAULTS, JobSettings
@@ -45,7 +45,7 @@ from bidlake.sources.schemas import (
     BID_AMOUNT, DEAL_GRAIN, DEAL_REQUIRED, DIMENSIONS, REVENUE, SCHEMAS,
 )
 from bidlake.sources.sinks import PartitionedTable, remove_own_path
-from bidlake.sources.tables import DealSources
+from bidlake.sources.tables import DealSources, read_table
 
 FLAGS = {"has_native_bid_request": "native_bid_request_count",
          "has_video_bid_request": "video_bid_request_count",
@@ -88,6 +88,11 @@ def deal_request_counts(imps: DataFrame, impressions: DataFrame, start, end,
         pairs = requests.join(lookup, ["adserver_request_id", "bid_request_hour"], "left")
     else:
         pairs = requests.join(lookup.select("adserver_request_id", *DIMENSIONS), "adserver_request_id", "left")
+    return _count_pairs(pairs, rate)
+
+
+def _count_pairs(pairs: DataFrame, rate: int) -> DataFrame:
+    """Request counts of imps that have been paired with their impression dimensions."""
     rows = pairs.select(
         F.col("bid_request_hour").alias("event_hour"),
         F.col("bid_request_day").alias("event_day"),
@@ -156,6 +161,44 @@ def deal_performance_daily(src: DealSources, day, rate: int) -> DataFrame:
     return _finish(align([requests.drop("event_hour"), bids, beacons], DEAL_GRAIN, MEASURE_TYPES), day_tag(d))
 
 
+def rates_by_hour(hours: DataFrame, rates: DataFrame) -> DataFrame:
+    """The inverse sample rate in force at each hour (event_hour, rate).
+
+    ``rates`` holds one row per change (effective_from, inverse_sample_rate).  Hours
+    before the first change take the first rate.  The window runs over one row per
+    hour and change, so it stays small however large the logs are.
+    """
+    changes = rates.select(F.col("effective_from").alias("event_hour"), F.col("inverse_sample_rate").alias("rate"))
+    marks = hours.select("event_hour").distinct().unionByName(changes, allowMissingColumns=True) \
+        .groupBy("event_hour").agg(F.max("rate").alias("rate"))
+    past = Window.orderBy("event_hour")
+    always = past.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return marks.select("event_hour", F.coalesce(
+        F.last("rate", ignorenulls=True).over(past), F.first("rate", ignorenulls=True).over(always)).alias("rate"))
+
+
+def deal_performance_all_days(src: DealSources, rates: DataFrame) -> DataFrame:
+    """``deal_performance_daily`` of every day in one pass, each hour scaled by its own rate.
+
+    An impression row serves the requests of its day, and one of the last hour
+    before midnight also those of the next day.
+    """
+    hour = F.col("impression_request_hour")
+    lookup = src.impressions.select("adserver_request_id", *DIMENSIONS, F.explode(F.array_distinct(F.array(
+        F.to_date(hour), F.to_date(hour + F.expr("INTERVAL 1 HOUR"))))).alias("_day"))
+    imps = src.imps.where(F.col("bid_request_hour").isNotNull()).withColumn("_day", F.to_date("bid_request_hour"))
+    counts = _count_pairs(imps.join(lookup, ["adserver_request_id", "_day"], "left"), 1)
+    hours = src.imps.select(F.col("bid_request_hour").alias("event_hour")).where("event_hour is not null")
+    scaled = counts.join(rates_by_hour(hours, rates), "event_hour").select(
+        F.to_date("event_hour").alias("event_day"), *DEAL_GRAIN[1:],
+        *[(F.col(c) * F.col("rate")).alias(c) for c in ["bid_request_count", *FLAGS.values()]])
+    bids = src.bids.where("event_day is not null").select(*DEAL_GRAIN, "bid_count", "bid_amount_usd")
+    beacons = src.beacons.where("event_day is not null").select(
+        *DEAL_GRAIN, "impression_rendered_count", "server_impression_count", "exchange_gross_revenue_usd")
+    return align([scaled, bids, beacons], DEAL_GRAIN, MEASURE_TYPES).select(
+        F.col("event_day").cast("string").alias("etl_batch_tag"), *DEAL_GRAIN, *MEASURE_TYPES)
+
+
 def deal_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The deal aggregate stored at ``path``, partitioned by day."""
     return PartitionedTable(spark, path, "event_day", SCHEMAS["deal_performance"])
@@ -194,6 +237,16 @@ def load_daily(target: PartitionedTable, src: DealSources, day, rate: int) -> Da
     return target.read().where(F.col("etl_batch_tag") == F.lit(day_tag(d)))
 
 
+def restate_days(target: PartitionedTable, src: DealSources, rates: DataFrame) -> None:
+    """Replace every day that the sources hold by its restated rows."""
+    rows = conform(deal_performance_all_days(src, rates), SCHEMAS["deal_performance"], DEAL_REQUIRED, "deal_performance")
+    found = src.imps.select(F.to_date("bid_request_hour").alias("event_day")).distinct() \
+        .union(src.bids.select("event_day").distinct()).union(src.beacons.select("event_day").distinct())
+    days = sorted(r[0] for r in found.distinct().collect() if r[0] is not None)
+    with target.writer_lock():
+        target.replace_partitions(rows, days)
+
+
 # -- packaged runs over a folder of tables ----------------------------------
 
 def run_deal_request_counts(spark: SparkSession, root: str, settings: JobSettings = DEFAULTS) -> DataFrame:
@@ -216,6 +269,13 @@ def run_deal_performance_hour_range(spark: SparkSession, root: str,
                                    settings.range_end, settings.rate, tag)
 
 
+def run_deal_performance_rate_history(spark: SparkSession, root: str, settings: JobSettings = DEFAULTS) -> DataFrame:
+    """All days, restated with the sample rates of their hours, in a new aggregate table."""
+    target = deal_table(spark, new_work_dir(spark, "deal_performance_rate_history"))
+    restate_days(target, DealSources.read(spark, root), read_table(spark, root, "bid_request_sample_rates"))
+    return target.read()
+
+
 # -- reference SQL of the runs above -----------------------------------------
 
 def request_counts_sql(start, end, lookback_hours: int, rate: int, same_hour: bool = False) -> str:

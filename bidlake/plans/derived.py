@@ -13,13 +13,10 @@ from pyspark.sql import functions as F
 from bidlake.config import DEFAULTS, JobSettings
 from bidlake.functions.expressions import count_where, hour_start
 from bidlake.operators.joins import align
-from bidlake.plans.facts import imp_deals
+from bidlake.plans.facts import THROTTLE_REASON, imp_deals
 from bidlake.sources.schemas import DIMENSIONS
 from bidlake.sources.tables import read_table
 
-# Request-filter reason that marks traffic withheld from bidders by throttling.
-THROTTLE_REASON = "rate_limited"
-
 
 def throttled_bid_request_fact(impressions: DataFrame) -> DataFrame:
     """Per hour and publisher: requests, throttled requests and their share.

@@ -112,6 +112,16 @@ def append_assignment_hour(log: PartitionedTable, raw: DataFrame, hour) -> None:
             log.overwrite_partitions(kept)
 
 
+def rerun_assignment_hour(log: PartitionedTable, raw: DataFrame, hour) -> None:
+    """Load a past ingest hour again, then the next one, whose repeats depend on it.
+
+    Later batches stay as they are.  A second rerun changes nothing.
+    """
+    h = as_datetime(hour)
+    append_assignment_hour(log, raw, h)
+    append_assignment_hour(log, raw, h + dt.timedelta(hours=1))
+
+
 def group_labels(log_rows: DataFrame, hour) -> DataFrame:
     """Label sets of assignment hour ``hour`` from rows tagged up to ``T(hour)``."""
     rows = log_rows.where((F.col("experiment_assignment_hour") == ts_lit(hour))

@@ -19,6 +19,8 @@ from bidlake.refsql import reference_sql
 from bidlake.sources.schemas import DIMENSIONS
 from bidlake.sources.tables import read_table
 
+# Request-filter reason that marks traffic withheld from bidders by throttling.
+THROTTLE_REASON = "rate_limited"
 UNKNOWN_DOMAIN = "[unknown_placement_domain]"
 
 
@@ -85,6 +87,41 @@ def all_domains_metrics(impressions: DataFrame, beacons: DataFrame) -> DataFrame
         "server_impression_count": "bigint", "exchange_gross_revenue_usd": "decimal(26,5)"})
 
 
+def supply_funnel_by_placement(impressions: DataFrame, imps: DataFrame, bids: DataFrame, beacons: DataFrame,
+                               rate: int) -> DataFrame:
+    """Daily supply per placement domain, from impression requests to bids, delivery and revenue.
+
+    A bid request belongs to every domain of its impression rows, of any day, or to the
+    unknown domain if it has none.  Each side is aggregated before they meet.
+    """
+    keys, r = ["event_day", "placement_domain_key"], _rate(rate)
+    domain = F.coalesce(F.col("placement_domain_key"), F.lit(UNKNOWN_DOMAIN)).alias("placement_domain_key")
+    requests = (impressions.where("adserver_request_id is not null")
+                .groupBy(F.col("impression_request_day").alias("event_day"), domain, "adserver_request_id")
+                .agg(F.max(F.coalesce("is_fraud", F.lit(False))).alias("fraud"),
+                     F.max(F.coalesce(F.col("filter_reason") == THROTTLE_REASON, F.lit(False))).alias("throttled"))
+                .groupBy(*keys).agg(F.count(F.lit(1)).alias("impression_request_count"),
+                                    count_where(F.col("fraud")).alias("fraud_request_count"),
+                                    count_where(F.col("throttled")).alias("throttled_request_count")))
+    per_request = imps.where("adserver_request_id is not null").groupBy(
+        F.col("bid_request_day").alias("event_day"), "adserver_request_id").agg(F.count_distinct("imp_id").alias("imps"))
+    offered = (per_request.join(impressions.select("adserver_request_id", domain).distinct(), "adserver_request_id", "left")
+               .groupBy("event_day", domain).agg((F.count(F.lit(1)) * r).alias("bid_request_count"),
+                                                 (F.sum("imps") * r).alias("imp_count")))
+    per_seat = bids.groupBy("event_day", domain, "dsp_id", "seat_id").agg(
+        F.sum("bid_count").alias("bid_count"), F.sum("bid_amount_usd").alias("bid_amount_usd"))
+    demand = per_seat.groupBy(*keys).agg(F.count(F.lit(1)).alias("responding_seat_count"),
+                                         F.sum("bid_count").alias("bid_count"),
+                                         F.sum("bid_amount_usd").alias("bid_amount_usd"))
+    delivery = beacons.select("event_day", domain, "impression_rendered_count", "server_impression_count",
+                              "exchange_gross_revenue_usd")
+    counts = ["impression_request_count", "fraud_request_count", "throttled_request_count", "bid_request_count",
+              "imp_count", "responding_seat_count", "bid_count"]
+    return align([requests, offered, demand, delivery], keys, {
+        **dict.fromkeys(counts, "bigint"), "bid_amount_usd": "decimal(30,10)", "impression_rendered_count": "bigint",
+        "server_impression_count": "bigint", "exchange_gross_revenue_usd": "decimal(26,5)"})
+
+
 def multi_level_bid_demand(bids: DataFrame, beacons: DataFrame) -> DataFrame:
     """Daily bids aligned with delivery per DSP and seat."""
     keys = ["event_day", "dsp_id", "seat_id"]
@@ -190,6 +227,38 @@ def beacon_metric_experiment(beacons: DataFrame, raw: DataFrame) -> DataFrame:
         F.count_distinct("adserver_request_id").alias("request_count"))
 
 
+CONTROL_GROUP = "control"
+
+
+def experiment_group_lift(beacons: DataFrame, raw: DataFrame) -> DataFrame:
+    """Share of requests that led to each beacon type, per experiment group, against its control.
+
+    Requests with several groups under one label are left out of that label.  ``z_score`` is
+    that of two proportions with a joint rate.  Groups without a response get rows too: the
+    cross join pairs groups with beacon types, which is the result's own size.
+    """
+    assigned = (experiment_memberships(raw).groupBy("adserver_request_id", "experiment_label")
+                .agg(F.count(F.lit(1)).alias("groups"), F.min("experiment_group").alias("experiment_group"))
+                .where("groups = 1").drop("groups"))
+    keys = ["experiment_label", "experiment_group"]
+    sizes = assigned.groupBy(*keys).agg(F.count(F.lit(1)).alias("request_count"))
+    types = beacons.select("beacon_type").where("beacon_type is not null").distinct()
+    responses = (beacons.select("adserver_request_id", "beacon_type").distinct().join(assigned, "adserver_request_id")
+                 .groupBy(*keys, "beacon_type").agg(F.count(F.lit(1)).alias("responses")))
+    n, k = F.col("request_count"), F.col("response_count")
+    rows = sizes.crossJoin(types).join(responses, [*keys, "beacon_type"], "left").select(
+        *keys, "beacon_type", "request_count", F.coalesce("responses", F.lit(0).cast("bigint")).alias("response_count"))
+    is_control = F.col("experiment_group") == CONTROL_GROUP
+    same_test = Window.partitionBy("experiment_label", "beacon_type")
+    m, c = (F.max(F.when(is_control, x)).over(same_test) for x in (n, k))
+    joint = (F.col("_k") + k) / (F.col("_n") + n)
+    error = F.sqrt(joint * (1 - joint) * (1 / n + 1 / F.col("_n")))
+    return rows.withColumns({"_n": m, "_k": c}).select(
+        *keys, "beacon_type", "request_count", "response_count", (k / n).alias("response_rate"),
+        (F.col("_k") / F.col("_n")).alias("control_rate"),
+        F.when(~is_control & (joint > 0) & (joint < 1), (k / n - F.col("_k") / F.col("_n")) / error).alias("z_score"))
+
+
 def ortb_health_metrics(impressions: DataFrame) -> DataFrame:
     """Daily health counts of raw impression requests."""
     return impressions.groupBy("impression_request_day").agg(
@@ -274,6 +343,15 @@ def run_beacon_metric_experiment(spark: SparkSession, root: str, settings: JobSe
     return beacon_metric_experiment(_t(spark, root, "beacon_ingest"), _t(spark, root, "adserver_ingest"))
 
 
+def run_experiment_group_lift(spark: SparkSession, root: str, settings: JobSettings = DEFAULTS):
+    return experiment_group_lift(_t(spark, root, "beacon_ingest"), _t(spark, root, "adserver_ingest"))
+
+
+def run_supply_funnel_by_placement(spark: SparkSession, root: str, settings: JobSettings = DEFAULTS):
+    return supply_funnel_by_placement(*[_t(spark, root, n) for n in (
+        "impression_requests", "bid_request_imps", "bid_facts", "beacon_facts")], settings.rate)
+
+
 def run_ortb_health_metrics(spark: SparkSession, root: str, settings: JobSettings = DEFAULTS):
     return ortb_health_metrics(_t(spark, root, "impression_requests"))
 
@@ -290,7 +368,7 @@ FACT_QUERIES = ["impression_request_fact", "bid_request_fact", "bid_response_sea
                 "all_domains_metrics", "multi_level_bid_demand", "seat_daily_publisher_earnings",
                 "primary_publisher_retention", "trader_seat_retention", "audience_segment_sets",
                 "audience_deal_bid_performance", "beacon_metric_experiment", "ortb_health_metrics",
-                "daily_revenue_totals", "day_hour_bounds"]
+                "daily_revenue_totals", "day_hour_bounds", "supply_funnel_by_placement"]
 
 
 def reference_sql_for(settings: JobSettings = DEFAULTS) -> dict[str, str]:

@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bidlake.config import DEFAULTS, JobSettings
-from bidlake.functions.expressions import as_datetime, date_lit, ts_lit
+from bidlake.functions.expressions import as_datetime, batch_tag, date_lit, ts_lit
+from bidlake.operators.aggregates import high_water_mark
 from bidlake.operators.maintenance import conform, load_window, merge_additive
 from bidlake.plans.deal_performance import deal_performance_window, hourly_deltas
 from bidlake.session import new_work_dir
@@ -81,6 +82,31 @@ def stage_hourly_deltas(spark: SparkSession, src: DealSources, first, last, rate
     return spark.read.parquet(path)
 
 
+def catch_up(target: PartitionedTable, src: DealSources, first, last, rate: int) -> list[dt.date]:
+    """Apply the missed forward hours [first, last] in one pass; returns the days written.
+
+    The result equals ``hourly_load`` for each of these hours in order, but every
+    touched day is merged and swapped in once instead of once per hour.  All
+    hours must lie after the aggregate's high-water mark, since an older hour
+    needs a rebuild of its day.
+    """
+    first, last = as_datetime(first), as_datetime(last)
+    with target.writer_lock():
+        current = target.read()
+        mark = high_water_mark(current).first()[0]
+        if mark is None or first <= mark:
+            raise ValueError(f"a catch-up from {first} needs an aggregate loaded up to an earlier hour, not {mark}")
+        own_day = stage_hourly_deltas(target.spark, src, first, last, rate).where(
+            F.col("event_day") == F.to_date("event_hour"))
+        days = sorted(r[0] for r in own_day.select("event_day").distinct().collect())
+        if days:
+            delta = conform(own_day.withColumn("etl_batch_tag", batch_tag(F.col("event_hour"))),
+                            SCHEMAS["deal_performance"], DEAL_REQUIRED, "deal_performance")
+            old = current.where(F.col("event_day").isin(days))
+            target.replace_partitions(merge_additive(old, delta, DEAL_GRAIN, DEAL_MEASURES), days)
+    return days
+
+
 def hours_between(first, last) -> list[dt.datetime]:
     """Every hour from ``first`` to ``last``, both included."""
     first, last = as_datetime(first), as_datetime(last)

@@ -67,6 +67,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "auction_wins": _struct(
         ("adserver_request_id", S), ("imp_id", S), ("dsp_id", L), ("seat_id", S), ("user_id", L),
         ("win_hour", TS), ("win_day", D)),
+    "bid_request_sample_rates": _struct(("effective_from", TS), ("inverse_sample_rate", L)),
     "batch_src_types": _struct(
         ("etl_batch_tag", S), ("src_type", S), ("record_count", L), ("loaded_at", TS)),
     "dsp_dim": _struct(

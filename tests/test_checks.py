@@ -8,7 +8,7 @@ from bidlake.plans import checks
 from tests.util import assert_same_rows, duck
 
 SQL = checks.reference_sql_for()
-NAMES = [*checks.CHECKS, "quality_report"]
+NAMES = [*checks.CHECKS, "quality_report", "reconcile_request_facts"]
 
 
 @pytest.mark.parametrize("name", NAMES)

@@ -12,7 +12,8 @@ import duckdb
 
 TABLES = ["impression_requests", "bid_request_imps", "bid_facts", "beacon_facts", "adserver_ingest",
           "beacon_ingest", "audience_segments", "deal_performance", "batch_src_types", "dsp_dim",
-          "country_dim", "placement_domains", "seat_bids", "bid_errors", "auction_wins"]
+          "country_dim", "placement_domains", "seat_bids", "bid_errors", "auction_wins",
+          "bid_request_sample_rates"]
 
 
 def data_dir(scale: str) -> str:
