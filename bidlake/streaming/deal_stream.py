@@ -1,7 +1,7 @@
 """Keep the daily deal aggregate current from a stream of bid-request imps.
 
 Each micro-batch is first stored under its batch id (overwriting any earlier
-attempt of the same id), then every day its imps touch is rebuilt from all
+attempt of the same id) by day, then every day its imps touch is rebuilt from all
 stored imps of that day and the fact tables, and the day partitions are
 swapped in.  A rebuild is a function of stored data only, so a retried or
 replayed micro-batch, or a restart from the checkpoint, never double counts;
@@ -47,13 +47,13 @@ def repair_batch(spark: SparkSession, target: PartitionedTable, staged_root: str
                  rate: int):
     """The ``foreachBatch`` function: store the batch, then rebuild its days."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{staged_root}/batch_id={batch_id}")
+        batch.write.mode("overwrite").partitionBy("bid_request_day").parquet(f"{staged_root}/batch_id={batch_id}")
         stored = spark.read.schema(SCHEMAS["bid_request_imps"]).parquet(staged_root)
         days = [r[0] for r in spark.read.schema(SCHEMAS["bid_request_imps"])
                 .parquet(f"{staged_root}/batch_id={batch_id}")
                 .select("bid_request_day").distinct().collect() if r[0] is not None]
         if days:
-            src = DealSources(stored, facts.impressions, facts.bids, facts.beacons)
+            src = DealSources(stored.where(F.col("bid_request_day").isin(days)), facts.impressions, facts.bids, facts.beacons)
             rebuild_days(target, src, days, rate)
     return handle
 

@@ -1,28 +1,19 @@
 """Streaming de-duplication of experiment assignments within a delay.
 
-Each distinct (request, label, group, payload time) is emitted once, on the
-micro-batch where it first appears, with the least ingest hour among the
-copies in that batch; its state is kept until the watermark passes the
-delay, so later copies within the delay are dropped.  Spark's built-in
-``dropDuplicatesWithinWatermark`` keeps an arbitrary copy of a batch, which
-would lose the least ingest hour, hence a small stateful function per key
-(state is one flag per key, checkpointed with the query).
+The copies of a (request, label, group, payload time) that follow one another
+within the delay form one session.  Its state is the least ingest hour, so a
+hot key takes no more room than any other.  A key is emitted once, when the
+watermark has passed the end of its session and no further copy can arrive.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from bidlake.functions.json import payload_experiments, payload_request_id, payload_timestamp, payload_variant
 
 KEYS = ["adserver_request_id", "experiment_label", "experiment_group", "experiment_assignment_timestamp"]
-OUTPUT = ("adserver_request_id string, experiment_label string, experiment_group string, "
-          "experiment_assignment_timestamp timestamp, first_event_hour timestamp")
 
 
 def assignment_events(raw: DataFrame) -> DataFrame:
@@ -38,36 +29,12 @@ def assignment_events(raw: DataFrame) -> DataFrame:
                        "experiment_assignment_timestamp")
 
 
-def _first_seen(delay_ms: int):
-    def fn(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        first = None
-        latest = None
-        for pdf in batches:
-            low = pdf["_hour"].min()
-            high = pdf["_t"].max()
-            first = low if first is None or low < first else first
-            latest = high if latest is None or high > latest else latest
-        if state.exists or first is None:
-            return
-        state.update((True,))
-        latest_ms = int(pd.Timestamp(latest).timestamp() * 1000)
-        state.setTimeoutTimestamp(max(latest_ms, state.getCurrentWatermarkMs()) + delay_ms)
-        yield pd.DataFrame([[*key, first]], columns=[*KEYS, "first_event_hour"])
-    return fn
-
-
 def dedup_assignments(events: DataFrame, delay_hours: int = 24) -> DataFrame:
-    """First copy of each assignment key, with the least ingest hour; a streaming DataFrame."""
-    s = (events.withColumn("_t", F.col("event_timestamp").cast("timestamp"))
-         .withColumn("_hour", F.col("event_hour").cast("timestamp"))
-         .withColumn("experiment_assignment_timestamp", F.col("experiment_assignment_timestamp").cast("timestamp"))
-         .withWatermark("_t", f"{int(delay_hours)} hours"))
-    out = s.select(*KEYS, "_t", "_hour").groupBy(*KEYS).applyInPandasWithState(
-        _first_seen(int(dt.timedelta(hours=delay_hours).total_seconds() * 1000)),
-        OUTPUT, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout)
-    return out.select(*KEYS[:3], F.col("experiment_assignment_timestamp").cast("timestamp_ntz")
-                      .alias("experiment_assignment_timestamp"),
-                      F.col("first_event_hour").cast("timestamp_ntz").alias("first_event_hour"))
+    """Each assignment key once, with the least ingest hour of its copies; a streaming DataFrame.
+
+    Events without a time count at their ingest hour.
+    """
+    delay = f"{int(delay_hours)} hours"
+    timed = events.withColumn("_t", F.coalesce("event_timestamp", "event_hour").cast("timestamp")).withWatermark("_t", delay)
+    return (timed.groupBy(F.session_window("_t", delay), *KEYS)
+            .agg(F.min("event_hour").alias("first_event_hour")).select(*KEYS, "first_event_hour"))
