@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from bidlake.config import DEFAULTS, JobSettings
 from bidlake.functions.expressions import count_where, hour_start
-from bidlake.operators.joins import align
-from bidlake.plans.facts import THROTTLE_REASON, imp_deals
+from bidlake.functions.json import NO_DEAL_ID
+from bidlake.operators.joins import align, with_no_deal
+from bidlake.plans.facts import THROTTLE_REASON, imp_deals, run_supply_funnel_by_placement
+from bidlake.refsql import reference_sql
 from bidlake.sources.schemas import DIMENSIONS
 from bidlake.sources.tables import read_table
 
@@ -35,32 +37,41 @@ def throttled_bid_request_fact(impressions: DataFrame) -> DataFrame:
                           (F.col("throttled_request_count") / F.col("request_count")).cast("decimal(9,6)"))
 
 
-def bid_error_fact(impressions: DataFrame) -> DataFrame:
-    """Per hour and error kind (request-filter reason): rows and distinct requests."""
-    errors = impressions.where(F.col("filter_reason").isNotNull())
-    keys = ["impression_request_hour", "impression_request_day", F.col("filter_reason").alias("error_kind")]
-    per_request = errors.groupBy(*keys, "adserver_request_id").agg(F.count(F.lit(1)).alias("n"))
-    return per_request.groupBy("impression_request_hour", "impression_request_day", "error_kind").agg(
-        F.sum("n").alias("error_rows"), F.count("adserver_request_id").alias("request_count"))
+def bid_error_fact(errors: DataFrame) -> DataFrame:
+    """Per hour, DSP and error kind (in lower case): errors, distinct requests, and errors that named no seat."""
+    keys = ["error_hour", "error_day", "dsp_id", "error_kind"]
+    per_request = (errors.dropDuplicates(["bid_error_id"]).withColumn("error_kind", F.lower("error_kind"))
+                   .groupBy(*keys, "adserver_request_id")
+                   .agg(F.count(F.lit(1)).alias("n"), count_where(F.col("seat_id").isNull()).alias("no_seat")))
+    return per_request.groupBy(*keys).agg(
+        F.sum("n").alias("error_count"), F.count("adserver_request_id").alias("request_count"),
+        F.sum("no_seat").alias("without_seat_count"))
+
+
+def _first_impressions(impressions: DataFrame) -> DataFrame:
+    """Publisher and dimensions of each request's earliest impression row, the least of equally early ones."""
+    first = impressions.groupBy("adserver_request_id").agg(
+        F.min(F.struct("impression_request_timestamp", "publisher_id", *DIMENSIONS)).alias("_i"))
+    return first.select("adserver_request_id", *[F.col(f"_i.{c}").alias(c) for c in ["publisher_id", *DIMENSIONS]])
 
 
-def bid_fact_build(imps: DataFrame, impressions: DataFrame) -> DataFrame:
-    """Request side of the hourly bid fact: imps and requests offered per deal and grain.
+def bid_fact_build(bids: DataFrame, imps: DataFrame, impressions: DataFrame) -> DataFrame:
+    """The hourly bid fact from single bids: count and value per source, deal, dimensions, DSP and seat.
 
-    Imps are flattened to their deals and take the dimensions of their
-    request's impression rows (any hour; unknown when there is none).  Per
-    hour, source, deal and dimensions: distinct (request, imp) pairs and
-    distinct requests.
+    A bid takes the source of its bid request and the dimensions of the
+    request's earliest impression row, so it counts once however often its
+    request was logged.  Without such a row the dimensions are NULL.  Repeated
+    deliveries of a bid count once.
     """
-    dims = impressions.select("adserver_request_id", *DIMENSIONS).distinct()
-    rows = imp_deals(imps).select(
-        F.col("bid_request_hour").alias("event_hour"), F.col("bid_request_day").alias("event_day"),
-        F.col("endpoint_source_id").alias("source_id"), "deal_id", "adserver_request_id", "imp_id")
-    joined = rows.join(dims, "adserver_request_id", "left")
-    keys = ["event_hour", "event_day", "source_id", "deal_id", *DIMENSIONS]
-    per_request = joined.groupBy(*keys, "adserver_request_id").agg(F.count_distinct("imp_id").alias("imps"))
-    return per_request.groupBy(*keys).agg(
-        F.sum("imps").alias("imp_count"), F.count(F.lit(1)).alias("bid_request_count"))
+    sources = imps.groupBy("adserver_request_id").agg(F.min("endpoint_source_id").alias("source_id"))
+    keys = ["event_hour", "event_day", "source_id", "deal_id", *DIMENSIONS, "dsp_id", "seat_id"]
+    single = bids.dropDuplicates(["seat_bid_id"]).select(
+        F.col("bid_hour").alias("event_hour"), F.col("bid_day").alias("event_day"), "adserver_request_id",
+        with_no_deal(F.col("deal_id")).alias("deal_id"), "dsp_id", "seat_id", "bid_amount_usd")
+    return (single.join(sources, "adserver_request_id", "left")
+            .join(_first_impressions(impressions), "adserver_request_id", "left")
+            .groupBy(*keys).agg(F.count(F.lit(1)).alias("bid_count"),
+                                F.sum("bid_amount_usd").cast("decimal(30,10)").alias("bid_amount_usd")))
 
 
 def _beacons(beacons: DataFrame) -> DataFrame:
@@ -73,68 +84,82 @@ def _beacons(beacons: DataFrame) -> DataFrame:
 BEACON_TYPES = ["rendered", "viewable", "click", "video_start", "video_complete", "qr_scan"]
 
 
-def beacon_metric_fact_build(beacons: DataFrame) -> DataFrame:
-    """Hourly delivery fact from raw beacons: beacons per type, requests and payload value.
+def winning_bids(wins: DataFrame, bids: DataFrame) -> DataFrame:
+    """One row per won request: DSP, seat and user, with the deal and amount of the seat's highest bid on the imp."""
+    on = ["adserver_request_id", "imp_id", "dsp_id", "seat_id"]
+    best = bids.groupBy(*on).agg(F.max(F.struct("bid_amount_usd", "deal_id")).alias("_b"))
+    return wins.dropDuplicates(["adserver_request_id"]).join(best, on, "left").select(
+        "adserver_request_id", "dsp_id", "seat_id", "user_id", with_no_deal(F.col("_b.deal_id")).alias("deal_id"),
+        F.col("_b.bid_amount_usd").alias("bid_amount_usd"))
+
+
+def beacon_metric_fact_build(joined: DataFrame) -> DataFrame:
+    """Hourly delivery fact from the joined beacons (``beacon_adserver_joined``).
 
-    Repeated deliveries of a beacon count once; beacons without a time are
-    left out.  ``payload_value`` sums the payload's ``v`` field.
+    Per source, deal, dimensions, DSP and seat: beacons of each type, distinct
+    requests, and the winning bids of the rendered impressions as revenue.
+    Types outside ``BEACON_TYPES`` are counted together.
     """
-    b = _beacons(beacons).withColumn("_v", F.get_json_object("payload", "$.v").try_cast("decimal(18,4)"))
-    return b.groupBy("event_hour", "event_day").agg(
-        *[count_where(F.col("beacon_type") == F.lit(t)).alias(f"{t}_count") for t in BEACON_TYPES],
-        count_where(~F.coalesce(F.col("beacon_type").isin(BEACON_TYPES), F.lit(False))).alias("other_count"),
-        F.count_distinct("adserver_request_id").alias("request_count"),
-        F.sum("_v").alias("payload_value"))
+    keys = ["event_hour", "event_day", "source_id", "deal_id", *DIMENSIONS, "dsp_id", "seat_id"]
+    kind = F.col("beacon_type")
+    types = {f"{t}_count": count_where(kind == F.lit(t)) for t in BEACON_TYPES}
+    types["other_count"] = count_where(~F.coalesce(kind.isin(BEACON_TYPES), F.lit(False)))
+    per_request = joined.withColumnRenamed("endpoint_source_id", "source_id").groupBy(*keys, "adserver_request_id").agg(
+        *[n.alias(c) for c, n in types.items()],
+        F.sum(F.when(kind == F.lit("rendered"), F.col("bid_amount_usd"))).alias("revenue"))
+    return per_request.groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in types], F.count(F.lit(1)).alias("request_count"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(30,10)").alias("exchange_gross_revenue_usd"))
 
 
-def beacon_adserver_joined(beacons: DataFrame, impressions: DataFrame, imps: DataFrame,
-                           segments: DataFrame) -> DataFrame:
-    """One wide row per beacon with its request's impression, bid-request and audience data.
+def beacon_adserver_joined(beacons: DataFrame, impressions: DataFrame, imps: DataFrame, segments: DataFrame,
+                           wins: DataFrame, bids: DataFrame) -> DataFrame:
+    """One wide row per beacon with its request's impression, bid request, winning bid and audience data.
 
     Each side is first reduced to one row per request id (the earliest
-    impression row's dimensions, the least of them among equally early rows, the bid request's source, imp and deal
-    counts, the number of distinct segments) and then joined on the request
-    id, so a request with many rows never multiplies beacons.
+    impression row's dimensions, the bid request's source, imp and deal counts,
+    the winning bid, the number of distinct segments) and then joined on the
+    request id, so a request with many rows never multiplies beacons.
     """
-    first_imp = impressions.groupBy("adserver_request_id").agg(
-        F.min(F.struct("impression_request_timestamp", "publisher_id", *DIMENSIONS)).alias("_i"))
     per_request_imps = imp_deals(imps).groupBy("adserver_request_id").agg(
         F.min("endpoint_source_id").alias("endpoint_source_id"),
         F.count_distinct("imp_id").alias("imp_count"),
-        F.count_distinct(F.when(F.col("deal_id") != F.lit("[no_deal_id]"), F.col("deal_id"))).alias("deal_count"))
+        F.count_distinct(F.when(F.col("deal_id") != F.lit(NO_DEAL_ID), F.col("deal_id"))).alias("deal_count"))
     seg = segments.groupBy("adserver_request_id").agg(F.count_distinct("segment_id").alias("segment_count"))
-    b = _beacons(beacons).select("beacon_id", "event_timestamp", "event_hour", "event_day",
-                                 "adserver_request_id", "beacon_type", "source_bucket")
-    joined = b.join(first_imp, "adserver_request_id", "left") \
-        .join(per_request_imps, "adserver_request_id", "left") \
-        .join(seg, "adserver_request_id", "left")
+    joined = _beacons(beacons)
+    for side in (_first_impressions(impressions), per_request_imps, winning_bids(wins, bids), seg):
+        joined = joined.join(side, "adserver_request_id", "left")
+    counts = ["imp_count", "deal_count", "segment_count"]
     return joined.select(
         "beacon_id", "event_timestamp", "event_hour", "event_day", "adserver_request_id", "beacon_type",
-        "source_bucket", F.col("_i.publisher_id").alias("publisher_id"),
-        *[F.col(f"_i.{d}").alias(d) for d in DIMENSIONS], "endpoint_source_id",
-        F.coalesce("imp_count", F.lit(0)).alias("imp_count"),
-        F.coalesce("deal_count", F.lit(0)).alias("deal_count"),
-        F.coalesce("segment_count", F.lit(0)).alias("segment_count"))
+        "source_bucket", "publisher_id", *DIMENSIONS, "endpoint_source_id", "dsp_id", "seat_id", "user_id", "deal_id",
+        "bid_amount_usd", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
 
 
-def ortb_health_beacon_metrics(beacons: DataFrame, segments: DataFrame) -> DataFrame:
-    """Hourly beacon health: beacons, copies, replays, payload mismatches, audience coverage.
+def ortb_health_beacon_metrics(beacons: DataFrame, segments: DataFrame, wins: DataFrame) -> DataFrame:
+    """Hourly beacon health: beacons, copies, replays, payload mismatches, lost auctions, audience coverage.
 
     ``payload_mismatch_count`` counts beacons whose payload type differs from
-    the logged type or is missing; ``with_segments_count`` counts beacons
-    whose request has audience segments.
+    the logged type or is missing; ``without_win_count`` those whose request
+    has no won auction; ``with_segments_count`` those whose request has
+    audience segments.
     """
-    raw = beacons.where(F.col("event_timestamp").isNotNull())
-    copies = raw.groupBy("beacon_id").agg(F.count(F.lit(1)).alias("_copies"))
-    b = _beacons(beacons).join(copies, "beacon_id")
-    known = segments.select("adserver_request_id").distinct().withColumn("_seg", F.lit(True))
-    b = b.join(known, "adserver_request_id", "left")
+    copies = (beacons.where(F.col("event_timestamp").isNotNull()).groupBy("beacon_id").agg(
+        F.count(F.lit(1)).alias("_copies"), F.first(F.struct(*beacons.columns)).alias("_b"))
+        .select("_copies", "_b.*").withColumn("event_hour", hour_start(F.col("event_timestamp")))
+        .withColumn("event_day", F.to_date("event_timestamp")))
+
+    def known(df: DataFrame, flag: str) -> DataFrame:
+        return df.select("adserver_request_id").distinct().withColumn(flag, F.lit(True))
+    b = copies.join(known(segments, "_seg"), "adserver_request_id", "left").join(
+        known(wins, "_won"), "adserver_request_id", "left")
     t = F.get_json_object("payload", "$.t")
     return b.groupBy("event_hour", "event_day").agg(
         F.count(F.lit(1)).alias("beacon_count"),
         F.sum(F.col("_copies") - 1).alias("repeated_delivery_count"),
         count_where(F.col("source_bucket").isNotNull()).alias("replayed_count"),
         count_where(~F.coalesce(t == F.col("beacon_type"), F.lit(False))).alias("payload_mismatch_count"),
+        count_where(F.col("_won").isNull()).alias("without_win_count"),
         count_where(F.col("_seg").isNotNull()).alias("with_segments_count"))
 
 
@@ -174,69 +199,59 @@ def uid_sample(df: DataFrame, id_col: str, percent: int) -> DataFrame:
     return df.where(F.pmod(F.xxhash64(F.col(id_col)), F.lit(100)) < F.lit(int(percent)))
 
 
-def uid_sampled_metrics(beacons: DataFrame, percent: int) -> DataFrame:
-    """Daily beacons per type over a hash sample of request ids, scaled to the whole.
+def uid_sampled_metrics(beacons: DataFrame, wins: DataFrame, percent: int) -> DataFrame:
+    """Daily beacons and users per DSP and beacon type over a hash sample of user ids, scaled to the whole.
 
-    The sample unit is the request id (the beacon log carries no user id),
-    so all beacons of a sampled request are kept together.
+    A beacon's user and DSP are those of its request's won auction.  All
+    beacons of a sampled user are kept; users who gave no consent have no id
+    and are in no sample.
     """
-    b = uid_sample(_beacons(beacons), "adserver_request_id", percent)
-    scale = F.lit(100.0 / percent)
-    return b.groupBy("event_day", "beacon_type").agg(
-        F.count(F.lit(1)).alias("sampled_beacons"),
-        F.count_distinct("adserver_request_id").alias("sampled_requests"),
-        (F.count(F.lit(1)) * scale).cast("bigint").alias("estimated_beacons"))
+    users = uid_sample(wins.where(F.col("user_id").isNotNull()), "user_id", percent) \
+        .dropDuplicates(["adserver_request_id"]).select("adserver_request_id", "dsp_id", "user_id")
+    keys = ["event_day", "dsp_id", "beacon_type"]
+    per_user = _beacons(beacons).join(users, "adserver_request_id").groupBy(*keys, "user_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy(*keys).agg(
+        F.sum("n").alias("sampled_beacons"), F.count(F.lit(1)).alias("sampled_users"),
+        F.round(F.sum("n") * F.lit(100) / F.lit(int(percent))).cast("bigint").alias("estimated_beacons"))
 
 
-def dsp_targeting_performance(beacons: DataFrame, percent: int) -> DataFrame:
-    """Daily engagement rates from the sampled beacons.
+def dsp_targeting_performance(sampled: DataFrame) -> DataFrame:
+    """Daily engagement rates per DSP from the user-sampled metrics (``uid_sampled_metrics``).
 
     Click-through (clicks per render), viewability (viewables per render)
-    and video completion (completes per start).  The beacon log names no
-    DSP, so the rates cover all demand partners together.
+    and video completion (completes per start).
     """
     known = F.when(F.col("beacon_type").isin(BEACON_TYPES), F.col("beacon_type")).otherwise(F.lit("other"))
     types = [*BEACON_TYPES, "other"]
-    m = uid_sampled_metrics(beacons, percent).withColumn("beacon_type", known).groupBy("event_day") \
+    m = sampled.withColumn("beacon_type", known).groupBy("event_day", "dsp_id") \
         .pivot("beacon_type", types).agg(F.sum("sampled_beacons")).fillna(0, subset=types)
 
     def ratio(a: str, b: str):
-        return F.when(F.col(b) > 0, (F.col(a) / F.col(b)).cast("decimal(9,6)"))
-    return m.select("event_day", *[F.col(t).cast("bigint").alias(f"sampled_{t}") for t in types],
+        return F.when(F.col(b) > 0, (F.col(a) / F.col(b)).cast("decimal(12,6)"))
+    return m.select("event_day", "dsp_id", *[F.col(t).cast("bigint").alias(f"sampled_{t}") for t in types],
                     ratio("click", "rendered").alias("click_through_rate"),
                     ratio("viewable", "rendered").alias("viewability_rate"),
                     ratio("video_complete", "video_start").alias("video_completion_rate"))
 
 
-def multi_level_impression_request_supply(impressions: DataFrame, imps: DataFrame,
-                                          beacon_facts: DataFrame) -> DataFrame:
-    """Daily supply per placement domain: requests, bid requests, imps and delivery aligned.
+def multi_level_impression_request_supply(funnel: DataFrame, domains: DataFrame) -> DataFrame:
+    """Daily supply at three levels: placement domain, its publisher, and all together.
 
-    Bid requests take the placement domain of their request's impression
-    rows; all sides meet in one union and grouping.
+    ``funnel`` holds the supply facts aligned per day and placement domain
+    (``supply_funnel_by_placement``).  The upper levels sum the domains below
+    them, so a request logged under two domains counts in both.  Domains
+    missing from the domain table belong to the NULL publisher.
     """
-    key = F.coalesce(F.col("placement_domain_key"), F.lit("[unknown_placement_domain]"))
-    req = (impressions.select(F.col("impression_request_day").alias("event_day"),
-                              key.alias("placement_domain_key"), "adserver_request_id",
-                              F.coalesce(F.col("is_fraud"), F.lit(False)).alias("f"))
-           .groupBy("event_day", "placement_domain_key", "adserver_request_id").agg(F.max("f").alias("f"))
-           .groupBy("event_day", "placement_domain_key").agg(
-               F.count("adserver_request_id").alias("impression_request_count"),
-               count_where(F.col("f")).alias("fraud_request_count")))
-    domains = impressions.select("adserver_request_id", key.alias("placement_domain_key")).distinct()
-    bid = (imps.select(F.col("bid_request_day").alias("event_day"), "adserver_request_id", "imp_id")
-           .join(domains, "adserver_request_id", "left")
-           .withColumn("placement_domain_key", F.coalesce("placement_domain_key", F.lit("[unknown_placement_domain]")))
-           .groupBy("event_day", "placement_domain_key", "adserver_request_id")
-           .agg(F.count_distinct("imp_id").alias("imps"))
-           .groupBy("event_day", "placement_domain_key")
-           .agg(F.count(F.lit(1)).alias("bid_request_count"), F.sum("imps").alias("imp_count")))
-    delivery = beacon_facts.select("event_day", key.alias("placement_domain_key"), "impression_rendered_count",
-                                   "server_impression_count", "exchange_gross_revenue_usd")
-    return align([req, bid, delivery], ["event_day", "placement_domain_key"], {
-        "impression_request_count": "bigint", "fraud_request_count": "bigint", "bid_request_count": "bigint",
-        "imp_count": "bigint", "impression_rendered_count": "bigint", "server_impression_count": "bigint",
-        "exchange_gross_revenue_usd": "decimal(26,5)"})
+    measures = [c for c in funnel.columns if c not in ("event_day", "placement_domain_key", "responding_seat_count")]
+    types = dict(funnel.dtypes)
+    owned = funnel.join(domains.select("placement_domain_key", "publisher_id"), "placement_domain_key", "left")
+    level = (F.when(F.grouping("placement_domain_key") == 0, F.lit("placement_domain"))
+             .when(F.grouping("publisher_id") == 0, F.lit("publisher")).otherwise(F.lit("all")))
+    sets = [["event_day", "publisher_id", "placement_domain_key"], ["event_day", "publisher_id"], ["event_day"]]
+    return owned.groupingSets([[F.col(c) for c in s] for s in sets], *[F.col(c) for c in sets[0]]).agg(
+        level.alias("supply_level"), *[F.sum(m).cast(types[m]).alias(m) for m in measures]).select(
+        "event_day", "supply_level", "publisher_id", "placement_domain_key", *measures)
 
 
 def trader_seat_retention_status(beacon_facts: DataFrame) -> DataFrame:
@@ -280,24 +295,24 @@ def run_throttled_bid_request_fact(spark, root, settings: JobSettings = DEFAULTS
 
 
 def run_bid_error_fact(spark, root, settings: JobSettings = DEFAULTS):
-    return bid_error_fact(*_t(spark, root, "impression_requests"))
+    return bid_error_fact(*_t(spark, root, "bid_errors"))
 
 
 def run_bid_fact_build(spark, root, settings: JobSettings = DEFAULTS):
-    return bid_fact_build(*_t(spark, root, "bid_request_imps", "impression_requests"))
+    return bid_fact_build(*_t(spark, root, "seat_bids", "bid_request_imps", "impression_requests"))
 
 
 def run_beacon_metric_fact_build(spark, root, settings: JobSettings = DEFAULTS):
-    return beacon_metric_fact_build(*_t(spark, root, "beacon_ingest"))
+    return beacon_metric_fact_build(run_beacon_adserver_joined(spark, root, settings))
 
 
 def run_beacon_adserver_joined(spark, root, settings: JobSettings = DEFAULTS):
     return beacon_adserver_joined(*_t(spark, root, "beacon_ingest", "impression_requests", "bid_request_imps",
-                                      "audience_segments"))
+                                      "audience_segments", "auction_wins", "seat_bids"))
 
 
 def run_ortb_health_beacon_metrics(spark, root, settings: JobSettings = DEFAULTS):
-    return ortb_health_beacon_metrics(*_t(spark, root, "beacon_ingest", "audience_segments"))
+    return ortb_health_beacon_metrics(*_t(spark, root, "beacon_ingest", "audience_segments", "auction_wins"))
 
 
 def run_daily_qrcode_metrics(spark, root, settings: JobSettings = DEFAULTS):
@@ -309,16 +324,16 @@ def run_dsp_discrepancy_adjustment(spark, root, settings: JobSettings = DEFAULTS
 
 
 def run_uid_sampled_metrics(spark, root, settings: JobSettings = DEFAULTS):
-    return uid_sampled_metrics(*_t(spark, root, "beacon_ingest"), settings.uid_sample_percent)
+    return uid_sampled_metrics(*_t(spark, root, "beacon_ingest", "auction_wins"), settings.uid_sample_percent)
 
 
 def run_dsp_targeting_performance(spark, root, settings: JobSettings = DEFAULTS):
-    return dsp_targeting_performance(*_t(spark, root, "beacon_ingest"), settings.uid_sample_percent)
+    return dsp_targeting_performance(run_uid_sampled_metrics(spark, root, settings))
 
 
 def run_multi_level_impression_request_supply(spark, root, settings: JobSettings = DEFAULTS):
-    return multi_level_impression_request_supply(*_t(spark, root, "impression_requests", "bid_request_imps",
-                                                     "beacon_facts"))
+    return multi_level_impression_request_supply(run_supply_funnel_by_placement(spark, root, settings),
+                                                 *_t(spark, root, "placement_domains"))
 
 
 def run_trader_seat_retention_status(spark, root, settings: JobSettings = DEFAULTS):
@@ -329,3 +344,10 @@ DERIVED_QUERIES = ["throttled_bid_request_fact", "bid_error_fact", "bid_fact_bui
                    "beacon_adserver_joined", "ortb_health_beacon_metrics", "daily_qrcode_metrics",
                    "dsp_discrepancy_adjustment", "uid_sampled_metrics", "dsp_targeting_performance",
                    "multi_level_impression_request_supply", "trader_seat_retention_status"]
+
+REFERENCE_QUERIES = ["bid_error_fact", "bid_fact_build", "beacon_metric_fact_build", "ortb_health_beacon_metrics",
+                     "daily_qrcode_metrics", "dsp_discrepancy_adjustment"]
+
+
+def reference_sql_for() -> dict[str, str]:
+    return {name: reference_sql(__file__, name) for name in REFERENCE_QUERIES}

@@ -2,11 +2,20 @@
 
 import datetime as dt
 
-import pandas as pd
 import pytest
 
 from bidlake.plans import derived
 from bidlake.sources.tables import read_table
+from tests.util import assert_same_rows, duck
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+@pytest.mark.parametrize("name", derived.REFERENCE_QUERIES)
+def test_equals_reference_sql(spark, scale, name, request):
+    root = request.getfixturevalue(scale)
+    got = getattr(derived, f"run_{name}")(spark, root).collect()
+    assert got
+    assert_same_rows(got, duck(root, derived.reference_sql_for()[name]), name)
 
 
 def pdf(spark, root, name):
@@ -44,7 +53,7 @@ def test_beacon_fact_build_counts_each_beacon_once(spark, scale, request):
         assert int(got[f"{t}_count"].sum()) == int((b.beacon_type == t).sum())
     b["hour"] = b.event_timestamp.dt.floor("h")
     per_hour = b.groupby("hour").adserver_request_id.nunique()
-    assert sorted(got.request_count.tolist()) == sorted(per_hour.tolist())
+    assert got.groupby("event_hour").request_count.sum().to_dict() == per_hour.to_dict()
 
 
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
@@ -86,12 +95,38 @@ def test_uid_sample_is_deterministic_and_whole_per_request(spark, scale, request
 
 
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
-def test_domain_supply_totals(spark, scale, request):
+def test_sampled_users_and_targeting_rates(spark, scale, request):
+    root = request.getfixturevalue(scale)
+    wins = pdf(spark, root, "auction_wins").drop_duplicates("adserver_request_id")
+    sampled = derived.uid_sample(read_table(spark, root, "auction_wins"), "user_id", 10).toPandas().user_id.dropna()
+    b = pdf(spark, root, "beacon_ingest")
+    b = b[b.event_timestamp.notna()].drop_duplicates("beacon_id").merge(
+        wins[wins.user_id.isin(set(sampled))], on="adserver_request_id")
+    b["event_day"] = b.event_timestamp.dt.date
+    exp = b.groupby(["event_day", "dsp_id", "beacon_type"]).agg(n=("beacon_id", "size"), u=("user_id", "nunique"))
+    got = derived.uid_sampled_metrics(read_table(spark, root, "beacon_ingest"), read_table(spark, root, "auction_wins"), 10)
+    rows = {(r.event_day, r.dsp_id, r.beacon_type): (r.sampled_beacons, r.sampled_users, r.estimated_beacons)
+            for r in got.collect()}
+    assert rows and rows == {k: (r.n, r.u, 10 * r.n) for k, r in exp.iterrows()}
+    for r in derived.dsp_targeting_performance(got).collect():
+        n = {t: rows.get((r.event_day, r.dsp_id, t), (0,))[0] for t in derived.BEACON_TYPES}
+        assert {t: r[f"sampled_{t}"] for t in n} == n
+        for rate, a, b in [("click_through_rate", "click", "rendered"), ("viewability_rate", "viewable", "rendered"),
+                           ("video_completion_rate", "video_complete", "video_start")]:
+            assert r[rate] is None if n[b] == 0 else abs(float(r[rate]) - n[a] / n[b]) < 1e-6
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_supply_levels_add_up(spark, scale, request):
     root = request.getfixturevalue(scale)
     got = derived.run_multi_level_impression_request_supply(spark, root).toPandas()
-    bf = pdf(spark, root, "beacon_facts")
-    assert int(got.server_impression_count.sum()) == int(bf.server_impression_count.sum())
-    imps = pdf(spark, root, "bid_request_imps")
-    per_day = imps.groupby("bid_request_day").adserver_request_id.nunique().sum()
-    assert int(got.bid_request_count.sum()) >= int(per_day)
-    assert pd.api.types.is_integer_dtype(got.imp_count)
+    funnel = derived.run_supply_funnel_by_placement(spark, root).toPandas()
+    owner = pdf(spark, root, "placement_domains").set_index("placement_domain_key").publisher_id
+    funnel["publisher_id"] = funnel.placement_domain_key.map(owner)
+    for level, keys in [("placement_domain", ["event_day", "placement_domain_key"]),
+                        ("publisher", ["event_day", "publisher_id"]), ("all", ["event_day"])]:
+        rows = got[got.supply_level == level]
+        for m in ["impression_request_count", "bid_request_count", "bid_count", "server_impression_count"]:
+            exp = funnel.groupby(keys, dropna=False)[m].sum()
+            assert len(rows) == len(exp)
+            assert sorted(rows[m].tolist()) == sorted(exp.tolist())
