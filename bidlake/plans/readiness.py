@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlake.config import DEFAULTS, JobSettings
@@ -54,9 +54,16 @@ def day_complete(df: DataFrame, hour_col: str, day_col: str, day, min_rows: int,
         F.col("hours_with_enough_rows").cast("string").alias("count_of_hours_with_enough_data"))
 
 
-def hourly_counts(df: DataFrame, hour: Column, start, end) -> DataFrame:
+# Raw time of the tables whose hour is computed; a filter on it reaches the scan.
+RAW_TIME_OF = {"beacon_ingest": "event_timestamp"}
+
+
+def hourly_counts(df: DataFrame, table: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Rows per hour in [start, end] (hours with rows only)."""
-    return (df.select(hour.alias("period_start"))
+    if table in RAW_TIME_OF:
+        time = F.col(RAW_TIME_OF[table])
+        df = df.where((time >= ts_lit(start)) & (time < ts_lit(end + dt.timedelta(hours=1))))
+    return (df.select(HOUR_OF[table]().alias("period_start"))
             .where(F.col("period_start").between(ts_lit(start), ts_lit(end)))
             .groupBy("period_start").agg(F.count(F.lit(1)).alias("row_count")))
 
@@ -77,7 +84,7 @@ def hourly_readiness_report(spark: SparkSession, tables: dict[str, DataFrame], s
     calendar = _calendar(spark, start, hours, "HOUR", "period_start")
     parts = []
     for name, df in tables.items():
-        counts = hourly_counts(df, HOUR_OF[name](), start, end)
+        counts = hourly_counts(df, name, start, end)
         parts.append(calendar.join(counts, "period_start", "left").select(
             F.lit(name).alias("table_name"), "period_start",
             F.coalesce(F.col("row_count"), F.lit(0)).alias("row_count"),
@@ -94,7 +101,7 @@ def daily_readiness_report(spark: SparkSession, tables: dict[str, DataFrame], st
     calendar = _calendar(spark, start, days, "DAY", "event_day")
     parts = []
     for name, df in tables.items():
-        per_day = (hourly_counts(df, HOUR_OF[name](), start, end)
+        per_day = (hourly_counts(df, name, start, end)
                    .groupBy(F.to_date("period_start").alias("event_day"))
                    .agg(F.sum("row_count").alias("row_count"),
                         F.count(F.when(F.col("row_count") >= F.lit(int(min_rows[name])), 1))
