@@ -1,8 +1,13 @@
 """Remove passages that an earlier document already holds.
 
-Texts are cut into sentences, and long sentences into parts. Every run of SPAN of them
-gets a hash, the hashes are joined over all documents, and a sentence goes if it lies in
-a run that also stands earlier: in a document with a smaller id, or further up.
+A passage goes if it also stands earlier: in a document with a smaller id, or further up.
+Two kinds are looked for, and hashes of them are joined over all documents:
+
+* Runs of SPAN sentences, or of more until they have LEAST_WORDS words. Long sentences are
+  cut into parts.
+* Any PASSAGE words in a row, wherever they begin. To hash them only where a repeat is
+  possible, every text first gives some runs of ANCHOR words, chosen by their hashes: two
+  texts with PASSAGE words in common have chosen a run in common among these.
 """
 
 from __future__ import annotations
@@ -11,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidlake.llm import words as w
@@ -22,6 +27,10 @@ SPAN = 3
 LONGEST_PART = 16
 #: Shorter runs, such as three short exclamations, are nobody's text in particular.
 LEAST_WORDS = 20
+PASSAGE = 51
+#: A passage holds ANCHORS runs of ANCHOR words, and the least of their hashes is chosen.
+ANCHORS = 32
+ANCHOR = PASSAGE - ANCHORS + 1
 
 
 def sentences(chunk: w.Chunk) -> tuple[w.Words, np.ndarray, np.ndarray]:
@@ -40,43 +49,108 @@ def sentences(chunk: w.Chunk) -> tuple[w.Words, np.ndarray, np.ndarray]:
     return found, firsts, np.searchsorted(firsts, found.bounds)
 
 
+def runs(found: w.Words, firsts: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word after the run that begins at each sentence, and whether the text ends too soon for one."""
+    last = np.repeat(bounds[1:], np.diff(bounds))
+    edges = np.append(firsts, len(found.hashes))
+    stops = np.maximum(np.arange(len(firsts)) + SPAN, np.searchsorted(edges, firsts + LEAST_WORDS))
+    return edges[np.minimum(stops, last)], stops > last
+
+
+def _slid(values: np.ndarray, best: np.ufunc) -> np.ndarray:
+    """The best of every ANCHORS values in a row."""
+    step = 1
+    while step < ANCHORS:
+        values = best(values[:-step], values[step:])
+        step *= 2
+    return values
+
+
+def anchors(found: w.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First words and hashes of the chosen runs, and where each text's begin."""
+    n = len(found.hashes)
+    if n < PASSAGE:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(len(found.bounds), np.int64)
+    at = np.arange(n - ANCHOR + 1)
+    hashes = w.run_hashes(found, at, at + ANCHOR)
+    least = _slid(hashes, np.minimum)
+    last = np.repeat(found.bounds[1:], np.diff(found.bounds))
+    least[at[:len(least)] + PASSAGE > last[:len(least)]] = 0
+    # Chosen is what is the least of any passage around it.
+    chosen = np.flatnonzero(_slid(np.pad(least, ANCHORS - 1), np.maximum) == hashes)
+    return chosen, hashes[chosen], np.searchsorted(chosen, found.bounds)
+
+
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text the hash of the run that begins at each sentence; null where it is too short."""
+    """Per text the even hash of the run at each sentence, null where it is too short, and odd hashes of anchors."""
     for batch in batches:
         for chunk in w.chunks(batch.column(1)):
             found, firsts, bounds = sentences(chunk)
-            last = np.repeat(bounds[1:], np.diff(bounds))
-            at = np.arange(len(firsts))
-            ends = np.append(firsts, len(found.hashes))[np.minimum(at + SPAN, last)]
-            short = (at + SPAN > last) | (ends - firsts < LEAST_WORDS)
-            hashes = w.signed(w.run_hashes(found, firsts, ends))
-            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashes, mask=short))
+            ends, short = runs(found, firsts, bounds)
+            _, chosen, chosen_bounds = anchors(found)
+            hashes = np.concatenate([w.run_hashes(found, firsts, ends) & ~np.uint64(1), chosen | np.uint64(1)])
+            texts = np.concatenate([np.repeat(np.arange(len(b) - 1), np.diff(b)) for b in (bounds, chosen_bounds)])
+            order = np.argsort(texts, kind="stable")
+            short = np.append(short, np.zeros(len(chosen), bool))
+            lists = pa.ListArray.from_arrays(pa.array(bounds + chosen_bounds, pa.int32()),
+                                             pa.array(w.signed(hashes[order]), mask=short[order]))
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(chunk.first, len(lists)), lists], ["doc_id", "spans"])
 
 
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """First word and hash of every passage around the listed anchors of (doc_id, text, shared)."""
+    for batch in batches:
+        for chunk in w.chunks(batch.column(1)):
+            found, _, bounds = sentences(chunk)
+            chosen, _, chosen_bounds = anchors(found)
+            wanted = np.zeros(len(found.hashes) + 1, np.int64)
+            for i in range(len(bounds) - 1):
+                numbers = batch.column(2)[chunk.first + i].values.to_numpy() - (bounds[i + 1] - bounds[i])
+                own = chosen[chosen_bounds[i]:chosen_bounds[i + 1]]
+                own = own[numbers[(numbers >= 0) & (numbers < len(own))]]
+                np.add.at(wanted, np.maximum(own - ANCHORS + 1, found.bounds[i]), 1)
+                np.add.at(wanted, own + 1, -1)
+            texts = found.text_of()
+            at = np.flatnonzero(np.cumsum(wanted[:-1]) > 0)
+            at = at[at + PASSAGE <= found.bounds[texts[at] + 1]]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(texts[at] + chunk.first)), pa.array(at - found.bounds[texts[at]], pa.int32()),
+                 pa.array(w.signed(w.run_hashes(found, at, at + PASSAGE)))], ["doc_id", "at", "span"])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Take the runs that begin at the listed sentences out of (doc_id, text, repeated)."""
+    """Take the runs at the listed sentences and the passages at the listed words out of (doc_id, text, shared, passages)."""
     for batch in batches:
-        repeated = batch.column(2).to_pylist()
+        listed = [[x.values for x in batch.column(c)] for c in (2, 3)]
         texts: list[str | None] = batch.column(1).to_pylist()
         removed = np.zeros(len(batch), np.int64)
         for chunk in w.chunks(batch.column(1)):
-            if not any(repeated[chunk.first:chunk.first + len(chunk.offsets) - 1]):
+            here = slice(chunk.first, chunk.first + len(chunk.offsets) - 1)
+            if all(x is None for own in listed for x in own[here]):
                 continue
             found, firsts, bounds = sentences(chunk)
-            for i in range(len(chunk.offsets) - 1):
-                starts = repeated[chunk.first + i]
-                if not starts:
+            ends, _ = runs(found, firsts, bounds)
+            for i, (at_sentences, at_words) in enumerate(zip(listed[0][here], listed[1][here], strict=True)):
+                begin, n = found.bounds[i], found.bounds[i + 1] - found.bounds[i]
+                marks = np.zeros(n + 1, np.int64)
+                if at_sentences is not None:
+                    own = at_sentences.to_numpy() + bounds[i]
+                    own = own[own < bounds[i + 1]]
+                    np.add.at(marks, firsts[own] - begin, 1)
+                    np.add.at(marks, ends[own] - begin, -1)
+                if at_words is not None:
+                    own = at_words.to_numpy()
+                    own = own[own + PASSAGE <= n]
+                    np.add.at(marks, own, 1)
+                    np.add.at(marks, own + PASSAGE, -1)
+                gone = np.cumsum(marks[:-1]) > 0
+                if not gone.any():
                     continue
-                gone = np.zeros(bounds[i + 1] - bounds[i], bool)
-                for s in starts:
-                    gone[s:s + SPAN] = True
-                own = firsts[bounds[i]:bounds[i + 1]]
-                edges = [*found.starts[own].tolist(), int(chunk.offsets[i + 1])]
-                counts = np.diff([*own, found.bounds[i + 1]])
-                removed[chunk.first + i] = counts[gone].sum()
-                kept = [chunk.data[chunk.offsets[i]:edges[0]].tobytes()]
-                kept += [chunk.data[a:b].tobytes() for a, b, g in zip(edges[:-1], edges[1:], gone, strict=True) if not g]
+                removed[chunk.first + i] = gone.sum()
+                # What is kept lies between the edges, in turns with what goes.
+                turns = np.flatnonzero(np.diff(gone, prepend=False))
+                edges = [int(chunk.offsets[i]), *found.starts[begin + turns].tolist(), int(chunk.offsets[i + 1])]
+                kept = [chunk.data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2], strict=False)]
                 texts[chunk.first + i] = b"".join(kept).decode("utf-8", "replace")
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(removed)],
                                          ["doc_id", "text", "n_removed"])
@@ -95,9 +169,17 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     spans = hashed.select("doc_id", F.posexplode("spans").alias("at", "span")).where("span is not null")
     first = F.min(F.struct("doc_id", "at")).alias("first")
     known = spans.groupBy("span").agg(F.count("*").alias("n"), first).where("n > 1").select("span", "first")
-    repeated = (spans.join(known, "span").where("struct(doc_id, at) <> first")
-                .groupBy("doc_id").agg(F.collect_set("at").alias("repeated")))
-    return docs.join(repeated, "doc_id", "left").select("doc_id", "text", "repeated").mapInArrow(
+    # Anchors count in their first place too, since passages have to be compared with it.
+    shared = written(spans.join(known, "span").withColumn("anchor", F.expr("span & 1 = 1"))
+                     .where("anchor or struct(doc_id, at) <> first").groupBy("doc_id")
+                     .agg(F.collect_list("at").alias("shared"), F.max("anchor").alias("anchored")), "shared")
+    passages = docs.join(shared.where("anchored"), "doc_id").select("doc_id", "text", "shared").mapInArrow(
+        _passages, f"doc_id {id_type}, at int, span long")
+    # Rank, not row number: rows that share an id and a place are all the first.
+    repeated = (passages.withColumn("place", F.rank().over(Window.partitionBy("span").orderBy("doc_id", "at")))
+                .where("place > 1").groupBy("doc_id").agg(F.collect_list("at").alias("passages")))
+    places = shared.join(repeated, "doc_id", "left").select("doc_id", "shared", "passages")
+    return docs.join(places, "doc_id", "left").select("doc_id", "text", "shared", "passages").mapInArrow(
         _cut, f"doc_id {id_type}, text string, n_removed long")
 
 

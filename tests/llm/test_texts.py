@@ -124,6 +124,18 @@ def test_repeated_spans(spark, no_docs):
     assert repeated_spans.remove_repeated_spans(no_docs).count() == 0
 
 
+def test_repeated_passages_wherever_they_begin(spark):
+    # Passages made up for the test: without full stops, of short sentences, and one word too short.
+    plain, short = [f"p{i}" for i in range(70)], [f"s{i}!!" for i in range(51)]
+    brief = [f"b{i}" for i in range(50)]
+    texts = [["x"] * 5 + plain + short + ["y"], ["start"] * 3 + plain[9:60] + ["end"], ["Hm", *short, "z"], ["q", *brief],
+             ["r", "r", *brief, "t"], ["new", *plain, "more", *plain[:55], "last"]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in repeated_spans.remove_repeated_spans(docs).collect()}
+    assert got == {0: (" ".join(texts[0]), 0), 1: ("start start start end", 51), 2: ("Hm z", 51), 3: (" ".join(texts[3]), 0),
+                   4: (" ".join(texts[4]), 0), 5: ("new more last", 125)}
+
+
 def test_token_files_round_trip(spark, odd_docs, no_docs):
     model, start = Tokenizer.from_file(token_files.os.path.join(
         token_files.os.environ["TOKENIZER_DIR"], token_files.VOCABULARY)), 0
