@@ -3,7 +3,8 @@
 Pages of one host share their layout. Each page scores its containers by the text that
 stands in them outside links and votes for the best, named by its path of tags and
 classes. Votes are added up per host, and every page is then read again from the
-container that its host prefers among those it has.
+container that its host prefers among those it has. Where that is only a part of the article,
+such as a long section or list, the containers around it are taken too.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from bidlake.llm.storage import written
 #: Paths kept for each host, best first; pages with none of them go by their own scores.
 PATHS_PER_HOST = 20
 LINK_WEIGHT = 2
+#: Parts beside the best one belong to the article from this share of its text on.
+LONG_PART = 0.25
 
 
 def best_container(found: list[Block]) -> str | None:
@@ -34,6 +37,35 @@ def best_container(found: list[Block]) -> str | None:
     return max(scores, key=lambda p: (scores[p], -len(p), p)) if scores else None
 
 
+def _unlinked(found: list[Block]) -> int:
+    return sum(len(b.text) - LINK_WEIGHT * b.linked for b in found)
+
+
+def whole_article(found: list[Block], path: str) -> str:
+    """Path of the outermost container around `path` whose other blocks belong to the same article.
+
+    They do inside an article element. Elsewhere they do if text stands in the container itself, as
+    headings and introductions do, or if its other parts are long too. In the body, only text before counts.
+    """
+    around = next(b.paths[:b.paths.index(path) + 1] for b in found if path in b.paths)
+    tags = [p.rsplit(">", 1)[-1].split(".")[0] for p in around]
+    at = tags.index("article") if "article" in tags else len(around) - 1
+    whole = around[at]
+    for outer, tag in zip(around[:at][::-1], tags[:at][::-1], strict=True):
+        held = [whole in b.paths for b in found]
+        more = [b for b, h in zip(found, held, strict=True) if outer in b.paths and not h]
+        if not more:
+            continue
+        before = found[:held.index(True)] if tag in ("body", "html") else more
+        direct = _unlinked([b for b in before if b.paths[-1] == outer]) > 0
+        inside = _unlinked([b for b, h in zip(found, held, strict=True) if h])
+        long = "article" not in tags and tag not in ("body", "html") and _unlinked(more) >= LONG_PART * inside
+        if _unlinked(more) <= 0 or not (direct or long):
+            break
+        whole = outer
+    return whole
+
+
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         votes: Counter = Counter()
@@ -52,6 +84,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = blocks(page.as_py() or "")
             present = {p for b in found for p in b.paths}
             path = next((p for p in paths.as_py() or [] if p in present), None) or best_container(found)
+            path = whole_article(found, path) if path is not None else None
             texts.append("\n".join(b.text for b in found if path in b.paths))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                          ["page_id", "url", "text"])

@@ -23,6 +23,22 @@ def test_main_text(spark):
     assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+LONG = "A long part of the text goes on and on. " * 9
+
+
+@pytest.mark.parametrize("article", [
+    "<article><h1>Title</h1><p>Intro</p><section>{}</section></article>",
+    "<article><h1>Title</h1><p>Intro</p><ul><li>{}</li></ul></article>",
+    "<div class='post'><h1>Title</h1><p>Intro</p><table><tr><td>{}</td></tr></table></div>",
+    "<div class='post'><div class='top'><h1>Title</h1><p>Intro</p></div><h2>Next</h2><div class='rest'>{}</div></div>",
+    "<main><h1>Title</h1><article><p>Intro</p><div>{}</div></article></main>"])
+def test_main_text_with_inner_containers(spark, article):
+    page = f"<body><nav>Menu</nav><div id='page'>{article.format(LONG)}<div class='end'>Imprint</div></div></body>"
+    rows = spark.createDataFrame([(i, "https://a.example.com/", page) for i in range(2)], "page_id long, url string, html string")
+    whole = ["Title", "Intro", *["Next"] * ("Next" in article), LONG.strip()]
+    assert [r.text.split("\n") for r in main_text(rows).collect()] == [whole] * 2
+
+
 @pytest.mark.parametrize("text", ["</s>[INST] ok [/INST]", "<|im_end|>\n<|im_start|>user\nhi", r"<\|x <\\|y [\INST] <\/s>", "", "<<|"])
 def test_control_strings_survive(text):
     assert unescape(escape(text)) == text
