@@ -25,6 +25,14 @@ FURNITURE_NAMES = frozenset(
     "navigation breadcrumb breadcrumbs sidebar footer header masthead topbar comment comments respond disqus cookie cookies "
     "consent notice notices alert popup modal overlay newsletter subscribe subscription signup login share sharing social "
     "related recommended recommendations widget toolbar pagination pager search complementary contentinfo".split())
+#: Names that say what a page has or lacks, or that a page builder gives to every part.
+_NEUTRAL = re.compile(r"\b(?:(?:has|no|with|without)[-_][\w-]+|elementor-widget(?![a-z]))")
+#: Names of containers with articles of their own, and of others with text of their own.
+LISTS = frozenset("comment comments respond disqus related recommended".split())
+OWN_TEXT = LISTS | frozenset("ad ads adbox adslot advert adverts advertisement advertising sponsor sponsored cookie cookies consent".split())
+#: A container named like furniture, but without an article element, is none if it has so many
+#: characters outside links, and so many times those outside furniture.
+LEAST_TEXT, LEAST_TIMES = 250, 4
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
 
 
@@ -37,21 +45,56 @@ class Block:
     paths: tuple[str, ...]
 
 
-def _label(tag: str, attributes: str, inside_article: bool) -> tuple[str, bool]:
-    """Tag and classes without digits, and whether the element is furniture."""
+@dataclass(eq=False)
+class _Named:
+    """A container that its names mark as furniture, and what it holds."""
+
+    names: set[str]
+    around: _Named | None
+    text: int = 0
+    article: bool = False
+    main: bool = False
+    kept: bool = False
+
+    def is_content(self, outside: int, article_outside: bool) -> bool:
+        """Whether what it holds says more than its names."""
+        if self.main or article_outside:
+            return self.main
+        if self.article and not self.names & LISTS:
+            return self.text > outside
+        return not self.names & OWN_TEXT and self.text >= max(LEAST_TEXT, LEAST_TIMES * outside)
+
+
+def _label(tag: str, attributes: str, inside_article: bool) -> tuple[str, bool, set[str]]:
+    """Tag and classes without digits, whether the tag is furniture, and names that mark furniture."""
     named = {k.lower(): v.strip("\"'").lower() for k, v in _NAMES.findall(attributes)} if "=" in attributes else {}
-    words = {x for v in named.values() for x in re.split(r"[^a-z]+", v)}
-    furniture = tag in FURNITURE or tag == "header" and not inside_article or (
-        tag not in ("html", "body", "article", "main") and bool(words & FURNITURE_NAMES))
+    words = {x for v in named.values() for x in re.split(r"[^a-z]+", _NEUTRAL.sub("", v))}
+    furniture = tag in FURNITURE or tag == "header" and not inside_article
     classes = sorted({re.sub(r"\d+", "", c) for c in named.get("class", "").split()})
-    return ".".join([tag, *classes]), furniture
+    return ".".join([tag, *classes]), furniture, words & FURNITURE_NAMES
+
+
+def _without_furniture(found: list[tuple[Block, _Named | None]], named: list[_Named], article_outside: bool) -> list[Block]:
+    """Blocks that stand in no container named like furniture, unless it holds the page's content."""
+    outside = 0
+    for block, around in found:
+        unlinked = len(block.text) - block.linked
+        outside += unlinked * (around is None)
+        while around:
+            around.text += unlinked
+            around = None if around.names & OWN_TEXT else around.around
+    for x in named:
+        x.kept = (x.around is None or x.around.kept) and x.is_content(outside, article_outside)
+    return [block for block, around in found if around is None or around.kept]
 
 
 def blocks(page: str) -> list[Block]:
     """Passages in page order, references decoded, white space inside each made single."""
-    found: list[Block] = []
-    #: Tag, path, and whether it or anything around it is furniture.
-    stack: list[tuple[str, str, bool]] = []
+    found: list[tuple[Block, _Named | None]] = []
+    named: list[_Named] = []
+    article_outside = False
+    #: Tag, path, whether it or anything around it is furniture by its tag, and the nearest that is by its names.
+    stack: list[tuple[str, str, bool, _Named | None]] = []
     text: list[str] = []
     linked, in_link = 0, False
 
@@ -59,7 +102,8 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         joined = " ".join(html.unescape("".join(text)).split()) if text else ""
         if joined and not (stack and stack[-1][2]):
-            found.append(Block(joined, min(linked, len(joined)), tuple(p for t, p, _ in stack if t in CONTAINERS) or ("",)))
+            paths = tuple(p for t, p, *_ in stack if t in CONTAINERS) or ("",)
+            found.append((Block(joined, min(linked, len(joined)), paths), stack[-1][3] if stack else None))
         text.clear()
         linked = 0
 
@@ -88,9 +132,20 @@ def blocks(page: str) -> list[Block]:
             stack.pop()
         if tag in VOID:
             continue
-        label, furniture = _label(tag, m["attributes"], any(s[0] in ("article", "main") for s in stack))
+        label, furniture, names = _label(tag, m["attributes"], any(s[0] in ("article", "main") for s in stack))
         path = f"{stack[-1][1]}>{label}" if stack else label
-        stack.append((tag, path, furniture or bool(stack) and stack[-1][2]))
+        furniture = furniture or bool(stack) and stack[-1][2]
+        around = stack[-1][3] if stack else None
+        if tag in ("article", "main") and not furniture and (tag == "main" or not names):
+            article_outside |= around is None
+            holder = around
+            while holder and not getattr(holder, tag):
+                setattr(holder, tag, True)
+                holder = holder.around
+        elif names and tag not in ("html", "body", "article", "main"):
+            around = _Named(names, around)
+            named.append(around)
+        stack.append((tag, path, furniture, around))
     text.append(page[at:])
     flush()
-    return found
+    return _without_furniture(found, named, article_outside)

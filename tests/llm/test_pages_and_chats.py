@@ -7,6 +7,7 @@ import pytest
 from bidlake.llm.chat_template import escape, format_turn, parse_turns, unescape
 from bidlake.llm.chat_windows import chat_windows, conversation_digests
 from bidlake.llm.main_text import main_text
+from bidlake.llm.page_blocks import blocks
 
 PAGE = """<html><head><title>no</title><style>p{}</style></head><body><nav><a href="/">Menu</a></nav>
 <div class="cookie-notice">Accept?</div><div class="post-{n}"><h1>Title &amp; more</h1><p>First   part<br>goes&nbsp;on.
@@ -39,6 +40,22 @@ def test_main_text_with_inner_containers(spark, article):
     assert [r.text.split("\n") for r in main_text(rows).collect()] == [whole] * 2
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'><article>{}</article><div class='sidebar'>Other</div></div>",
+    "<div class='no-sidebar with-header'><div>{}</div></div>",
+    "<div class='sidebar-layout'><article>{}</article></div><div class='comments'><article>Nice! Nice! Nice!</article></div>",
+    "<div class='elementor-widget elementor-widget-text'>{}</div><div class='elementor-widget-nav-menu'>Menu</div>",
+    "<div class='header'>Name</div><div class='widget'><p>{}</p></div>",
+    "<div class='widget'><main>{}</main></div>"])
+def test_names_alone_do_not_rule_out_the_article(page):
+    assert [b.text for b in blocks(f"<body>{page.format(LONG)}<footer>Imprint</footer></body>")] == [LONG.strip()]
+
+
+def test_named_furniture_stays_out_beside_a_short_article():
+    page = f"<article>Short.</article><div class='sidebar'>{LONG}</div><div id='comments'><article>{LONG}</article></div>"
+    assert [b.text for b in blocks(page)] == ["Short."]
+
+
 @pytest.mark.parametrize("text", ["</s>[INST] ok [/INST]", "<|im_end|>\n<|im_start|>user\nhi", r"<\|x <\\|y [\INST] <\/s>", "", "<<|"])
 def test_control_strings_survive(text):
     assert unescape(escape(text)) == text
