@@ -14,9 +14,8 @@ class _Node:
 class FuzzyLexicon:
     """Finds the term nearest to a word, within one edit for terms of at least `fuzzy_from` letters.
 
-    An edit is a letter put in, left out or changed, or two neighbours swapped. The first
-    letter has to be right. A term that ends in `*` is a stem: any word that begins with it
-    matches. The automaton's states are sets of (trie node, edits, letter still due after a
+    An edit is a letter put in, left out or changed, or two neighbours swapped. A term
+    that ends in `*` is a stem: any word that begins with it matches. The automaton's states are sets of (trie node, edits, letter still due after a
     swap); each is made once, on first use, so a word takes one lookup per letter.
     """
 
@@ -46,7 +45,7 @@ class FuzzyLexicon:
                 continue
             if letter in children:
                 reached.add((children[letter], edits, ""))
-            if edits or not node:
+            if edits:
                 continue
             reached.add((node, 1, ""))  # put in
             for other, child in children.items():

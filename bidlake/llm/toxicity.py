@@ -33,7 +33,8 @@ LEAST_PRECISION = 0.7
 LEAST_NEIGHBOURS = 8
 #: Accept a term if chance alone would give such counts less often than this.
 CHANCE = 1e-9
-#: A word with a spelling error says less than the term, and least if only its stem has to fit.
+#: A word with a spelling error says less than the term, and least if it only has to fit a stem that
+#: words of clean texts come close to as well.
 MISSPELT, MISSPELT_STEM = 0.5, 0.2
 WINDOW = 6
 QUOTED, ADDRESSED = 0.3, 1.25
@@ -134,8 +135,9 @@ def _context(words: list[str], at: int) -> float:
 def _score(terms: Broadcast, clean: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = list(terms.value.values())
-        doubt = [MISSPELT_STEM if t.endswith("*") else MISSPELT for t in terms.value]
         lexicon, memo = FuzzyLexicon(list(terms.value)), w.Memo()
+        close = {match[1] for word in clean.value if (match := lexicon.find(word))}
+        doubt = [MISSPELT_STEM if t.endswith("*") and i in close else MISSPELT for i, t in enumerate(terms.value)]
 
         def weigh(texts: list[str]) -> np.ndarray:
             out = np.zeros(len(texts), np.float32)

@@ -181,3 +181,13 @@ def test_toxicity_of_misspelt_and_quoted_terms(spark, no_docs):
     got = [r.score for r in toxicity.score_toxicity(docs, none).orderBy("doc_id").collect()]
     assert got[0] > got[1] > 0.3 > got[2] > 0 and got[3:] == [0, 0, 0]
     assert toxicity.score_toxicity(no_docs, none).count() == 0
+
+
+def test_toxicity_of_misspelt_stems_and_first_letters(spark):
+    # Labelled texts and insults made up for the test.
+    labelled = [(f"n{i} blargen{'abcdefgh'[i % 8]}", 1) for i in range(40)] + [(f"fine words number{i}", 0) for i in range(200)]
+    docs = spark.createDataFrame(enumerate(["a blxrgenz day", "a plargena day", "what a 1diot", "what a jdiot", "a fine day"]),
+                                 "doc_id long, text string")
+    got = [r.score for r in toxicity.score_toxicity(
+        docs, spark.createDataFrame(labelled, "text string, toxic int")).orderBy("doc_id").collect()]
+    assert min(got[:4]) >= 0.3 and got[4] == 0
