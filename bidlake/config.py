@@ -48,6 +48,13 @@ class JobSettings:
     dedup_delay_hours: int = 24
     # Share of users kept by the user-id hash sample, in percent.
     uid_sample_percent: int = 10
+    # Least share of a DSP's bids, in percent, for a domain to be reported.
+    top_domain_percent: int = 5
+    # An hour's volume is unusual beyond so many spreads and this share of its usual volume.
+    alarm_spreads: float = 5.0
+    alarm_share: float = 0.3
+    # Days without activity after which a publisher counts as lapsed.
+    quiet_days: int = 2
 
 
 DEFAULTS = JobSettings()

@@ -1,70 +1,23 @@
--- Deal performance per day and grain, aligned with chained full outer joins
--- on NULL-safe keys.  Parameters: the request-count statement, the filter on
--- the bid and delivery facts, and the batch tag.
-WITH req AS (
-    SELECT event_day, source_id, deal_id, placement_domain_key, country_code,
-           user_agent_device_category, user_agent_browser,
-           sum(bid_request_count) AS bid_request_count,
-           sum(native_bid_request_count) AS native_bid_request_count,
-           sum(video_bid_request_count) AS video_bid_request_count,
-           sum(banner_bid_request_count) AS banner_bid_request_count
-    FROM ($request_counts) rc
-    GROUP BY ALL
-), bids AS (
-    SELECT event_day, source_id, deal_id, placement_domain_key, country_code,
-           user_agent_device_category, user_agent_browser,
-           sum(bid_count) AS bid_count, sum(bid_amount_usd) AS bid_amount_usd
-    FROM bid_facts WHERE $fact_filter
-    GROUP BY ALL
-), beacons AS (
-    SELECT event_day, source_id, deal_id, placement_domain_key, country_code,
-           user_agent_device_category, user_agent_browser,
-           sum(impression_rendered_count) AS impression_rendered_count,
-           sum(server_impression_count) AS server_impression_count,
-           sum(exchange_gross_revenue_usd) AS exchange_gross_revenue_usd
-    FROM beacon_facts WHERE $fact_filter
-    GROUP BY ALL
-), rb AS (
-    SELECT coalesce(r.event_day, b.event_day) AS event_day,
-           coalesce(r.source_id, b.source_id) AS source_id,
-           coalesce(r.deal_id, b.deal_id) AS deal_id,
-           coalesce(r.placement_domain_key, b.placement_domain_key) AS placement_domain_key,
-           coalesce(r.country_code, b.country_code) AS country_code,
-           coalesce(r.user_agent_device_category, b.user_agent_device_category) AS user_agent_device_category,
-           coalesce(r.user_agent_browser, b.user_agent_browser) AS user_agent_browser,
-           r.bid_request_count, r.native_bid_request_count, r.video_bid_request_count,
-           r.banner_bid_request_count, b.bid_count, b.bid_amount_usd
-    FROM req r FULL JOIN bids b
-      ON r.event_day = b.event_day
-     AND r.source_id IS NOT DISTINCT FROM b.source_id
-     AND r.deal_id IS NOT DISTINCT FROM b.deal_id
-     AND r.placement_domain_key IS NOT DISTINCT FROM b.placement_domain_key
-     AND r.country_code IS NOT DISTINCT FROM b.country_code
-     AND r.user_agent_device_category IS NOT DISTINCT FROM b.user_agent_device_category
-     AND r.user_agent_browser IS NOT DISTINCT FROM b.user_agent_browser
+-- Deal performance per day and grain: every input gives rows with its own measures, and a
+-- measure is the sum over all rows of a grain.  Parameters: the request-count statement, the
+-- filter on the bid and delivery facts, and the batch tag.
+WITH measured AS (
+    SELECT * EXCLUDE (event_hour) FROM ($request_counts) requests
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (event_hour, dsp_id, seat_id) FROM bid_facts WHERE $fact_filter
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (event_hour, dsp_id, seat_id) FROM beacon_facts WHERE $fact_filter
 )
-SELECT '$tag' AS etl_batch_tag,
-       coalesce(x.event_day, c.event_day) AS event_day,
-       coalesce(x.source_id, c.source_id) AS source_id,
-       coalesce(x.deal_id, c.deal_id) AS deal_id,
-       coalesce(x.placement_domain_key, c.placement_domain_key) AS placement_domain_key,
-       coalesce(x.country_code, c.country_code) AS country_code,
-       coalesce(x.user_agent_device_category, c.user_agent_device_category) AS user_agent_device_category,
-       coalesce(x.user_agent_browser, c.user_agent_browser) AS user_agent_browser,
-       CAST(coalesce(x.bid_request_count, 0) AS BIGINT) AS bid_request_count,
-       CAST(coalesce(x.native_bid_request_count, 0) AS BIGINT) AS native_bid_request_count,
-       CAST(coalesce(x.video_bid_request_count, 0) AS BIGINT) AS video_bid_request_count,
-       CAST(coalesce(x.banner_bid_request_count, 0) AS BIGINT) AS banner_bid_request_count,
-       CAST(coalesce(x.bid_count, 0) AS BIGINT) AS bid_count,
-       CAST(coalesce(x.bid_amount_usd, 0) AS DECIMAL(20, 10)) AS bid_amount_usd,
-       CAST(coalesce(c.impression_rendered_count, 0) AS BIGINT) AS impression_rendered_count,
-       CAST(coalesce(c.server_impression_count, 0) AS BIGINT) AS server_impression_count,
-       CAST(coalesce(c.exchange_gross_revenue_usd, 0) AS DECIMAL(16, 5)) AS exchange_gross_revenue_usd
-FROM rb x FULL JOIN beacons c
-  ON x.event_day = c.event_day
- AND x.source_id IS NOT DISTINCT FROM c.source_id
- AND x.deal_id IS NOT DISTINCT FROM c.deal_id
- AND x.placement_domain_key IS NOT DISTINCT FROM c.placement_domain_key
- AND x.country_code IS NOT DISTINCT FROM c.country_code
- AND x.user_agent_device_category IS NOT DISTINCT FROM c.user_agent_device_category
- AND x.user_agent_browser IS NOT DISTINCT FROM c.user_agent_browser
+SELECT '$tag' AS etl_batch_tag, event_day, source_id, deal_id, placement_domain_key, country_code,
+       user_agent_device_category, user_agent_browser,
+       CAST(coalesce(sum(bid_request_count), 0) AS BIGINT) AS bid_request_count,
+       CAST(coalesce(sum(native_bid_request_count), 0) AS BIGINT) AS native_bid_request_count,
+       CAST(coalesce(sum(video_bid_request_count), 0) AS BIGINT) AS video_bid_request_count,
+       CAST(coalesce(sum(banner_bid_request_count), 0) AS BIGINT) AS banner_bid_request_count,
+       CAST(coalesce(sum(bid_count), 0) AS BIGINT) AS bid_count,
+       CAST(coalesce(sum(bid_amount_usd), 0) AS DECIMAL(20, 10)) AS bid_amount_usd,
+       CAST(coalesce(sum(impression_rendered_count), 0) AS BIGINT) AS impression_rendered_count,
+       CAST(coalesce(sum(server_impression_count), 0) AS BIGINT) AS server_impression_count,
+       CAST(coalesce(sum(exchange_gross_revenue_usd), 0) AS DECIMAL(16, 5)) AS exchange_gross_revenue_usd
+FROM measured
+GROUP BY ALL

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidlake.config import DEFAULTS, JobSettings
@@ -114,6 +114,21 @@ def daily_readiness_report(spark: SparkSession, tables: dict[str, DataFrame], st
     return report.withColumn("ready", F.col("hours_with_enough_rows") == 24)
 
 
+def hourly_volume_alarm(report: DataFrame, spreads: float, share: float) -> DataFrame:
+    """Hours of a readiness report whose row count is unusual for their time of day.
+
+    The usual volume is the median over the same hour of all days, and the spread is the median distance from it;
+    neither moves much when a few hours are broken.  An hour is unusual when it is off by more than ``spreads``
+    spreads and by more than ``share`` of the usual volume.
+    """
+    same_hour = Window.partitionBy("table_name", F.hour("period_start"))
+    with_usual = report.withColumn("baseline", F.median("row_count").over(same_hour)) \
+        .withColumn("_off", F.abs(F.col("row_count") - F.col("baseline")))
+    return with_usual.withColumn("spread", F.median("_off").over(same_hour)).select(
+        "table_name", "period_start", "row_count", "baseline", "spread",
+        ((F.col("_off") > F.col("spread") * spreads) & (F.col("_off") > F.col("baseline") * share)).alias("unusual"))
+
+
 # -- packaged runs -----------------------------------------------------------
 
 # Gate settings: table, hour column, day column, and whether the day must be over.
@@ -169,6 +184,10 @@ def run_daily_readiness_report(spark: SparkSession, root: str, settings: JobSett
                                   settings.week_days, settings.min_rows)
 
 
+def run_hourly_volume_alarm(spark: SparkSession, root: str, settings: JobSettings = DEFAULTS) -> DataFrame:
+    return hourly_volume_alarm(run_hourly_readiness_report(spark, root, settings), settings.alarm_spreads, settings.alarm_share)
+
+
 # -- reference SQL -----------------------------------------------------------
 
 _HOUR_SQL = {"impression_requests": "impression_request_hour", "bid_request_imps": "bid_request_hour",
@@ -193,4 +212,6 @@ def reference_sql_for(settings: JobSettings = DEFAULTS) -> dict[str, str]:
                   days=settings.week_days - 1)
     out["hourly_readiness_report"] = reference_sql(__file__, "hourly_readiness_report", **params)
     out["daily_readiness_report"] = reference_sql(__file__, "daily_readiness_report", **params)
+    out["hourly_volume_alarm"] = reference_sql(__file__, "hourly_volume_alarm", report=out["hourly_readiness_report"],
+                                               spreads=settings.alarm_spreads, share=settings.alarm_share)
     return out
