@@ -48,6 +48,8 @@ class JobSettings:
     dedup_delay_hours: int = 24
     # Share of users kept by the user-id hash sample, in percent.
     uid_sample_percent: int = 10
+    # Share of rows whose bounds hold the value over all users.
+    confidence: float = 0.95
     # Least share of a DSP's bids, in percent, for a domain to be reported.
     top_domain_percent: int = 5
     # An hour's volume is unusual beyond so many spreads and this share of its usual volume.

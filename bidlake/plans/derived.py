@@ -199,8 +199,8 @@ def uid_sample(df: DataFrame, id_col: str, percent: int) -> DataFrame:
     return df.where(F.pmod(F.xxhash64(F.col(id_col)), F.lit(100)) < F.lit(int(percent)))
 
 
-def uid_sampled_metrics(beacons: DataFrame, wins: DataFrame, percent: int) -> DataFrame:
-    """Daily beacons and users per DSP and beacon type over a hash sample of user ids, scaled to the whole.
+def sampled_user_beacons(beacons: DataFrame, wins: DataFrame, percent: int) -> DataFrame:
+    """Beacons per day, DSP, beacon type and user over a hash sample of user ids.
 
     A beacon's user and DSP are those of its request's won auction.  All
     beacons of a sampled user are kept; users who gave no consent have no id
@@ -208,10 +208,13 @@ def uid_sampled_metrics(beacons: DataFrame, wins: DataFrame, percent: int) -> Da
     """
     users = uid_sample(wins.where(F.col("user_id").isNotNull()), "user_id", percent) \
         .dropDuplicates(["adserver_request_id"]).select("adserver_request_id", "dsp_id", "user_id")
-    keys = ["event_day", "dsp_id", "beacon_type"]
-    per_user = _beacons(beacons).join(users, "adserver_request_id").groupBy(*keys, "user_id").agg(
+    return _beacons(beacons).join(users, "adserver_request_id").groupBy("event_day", "dsp_id", "beacon_type", "user_id").agg(
         F.count(F.lit(1)).alias("n"))
-    return per_user.groupBy(*keys).agg(
+
+
+def uid_sampled_metrics(beacons: DataFrame, wins: DataFrame, percent: int) -> DataFrame:
+    """Daily beacons and users per DSP and beacon type over a hash sample of user ids, scaled to the whole."""
+    return sampled_user_beacons(beacons, wins, percent).groupBy("event_day", "dsp_id", "beacon_type").agg(
         F.sum("n").alias("sampled_beacons"), F.count(F.lit(1)).alias("sampled_users"),
         F.round(F.sum("n") * F.lit(100) / F.lit(int(percent))).cast("bigint").alias("estimated_beacons"))
 
