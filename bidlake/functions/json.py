@@ -1,8 +1,8 @@
 """JSON payload fields as column expressions.
 
-The marketplace object of a bid-request imp and ad-server payloads are parsed once into a ``VARIANT`` and their fields are
-extracted from it.  Invalid text gives NULL fields; ``is_invalid_json``
-tells invalid text apart from NULL text for quarantining.
+Both logs go through one strict reader: a text counts only if it is one JSON value from start to end.
+Anything else gives NULL fields; ``is_invalid_json`` tells such text apart from NULL for quarantining.
+Of a repeated key the last value counts.
 """
 
 from __future__ import annotations
@@ -15,44 +15,56 @@ from bidlake.functions.expressions import parse_wall_timestamp
 # Deal id used for imps without any deal (open auction).
 NO_DEAL_ID = "[no_deal_id]"
 
-EXPERIMENTS_TYPE = "array<struct<label:string,group:string>>"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+PAYLOAD_TYPE = ("struct<timestamp: string, data: struct<adserverRequestId: string, "
+                "experiments: array<struct<label: string, group: string>>>>")
 
 
-def parsed_json(text: Column) -> Column:
-    """The text as a VARIANT; NULL unless it is one JSON value and nothing else."""
-    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.try_variant_get(alone, "$[1]", "variant").isNull(), F.try_variant_get(alone, "$[0]", "variant"))
+def json_text(text: Column) -> Column:
+    """The text if it is one JSON value and nothing else, else NULL.
+
+    Spark's parsers stop after the first value.  So the text is put into an array with its own hash behind it,
+    which comes out as the second element only if the text has neither closed the array nor added to it.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>", STRICT)
+    return F.when(F.try_element_at(sealed, F.lit(2)) == seal, text)
+
+
+def is_invalid_json(text: Column) -> Column:
+    """True for non-NULL text that is not JSON."""
+    return text.isNotNull() & json_text(text).isNull()
+
+
+def _quoted_numbers(text: Column, key: str) -> Column:
+    """Numbers under ``key`` as text, so that parsing does not change how they are written."""
+    return F.regexp_replace(text, rf'(?<!\\)("{key}"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
 
 
 def deal_ids(pmp_json: Column) -> Column:
-    """Ids of the ``deals`` array in order, as text (numbers as their digits).
+    """Ids of the ``deals`` array in order, as text (numbers as they are written).
 
     NULL when the text is NULL, invalid or has no ``deals`` key; empty when
     ``deals`` is empty; a NULL element where a deal has no id.
     """
-    deals = F.try_variant_get(parsed_json(pmp_json), "$.deals", "array<variant>")
-    return F.transform(deals, lambda d: F.try_variant_get(d, "$.id", "string"))
-
-
-def is_invalid_json(text: Column) -> Column:
-    """True for non-NULL text that does not parse as JSON."""
-    return text.isNotNull() & parsed_json(text).isNull()
+    deals = F.from_json(_quoted_numbers(json_text(pmp_json), "id"), "struct<deals: array<string>>", STRICT)["deals"]
+    return F.transform(deals, lambda d: F.from_json(d, "struct<id: string>", STRICT)["id"])
 
 
-def payload_variant(src: Column) -> Column:
-    """The payload parsed once; NULL for invalid JSON."""
-    return F.try_parse_json(src)
+def payload_fields(src: Column) -> Column:
+    """The fields of an ad-server payload as a struct; all NULL for invalid JSON."""
+    return F.from_json(json_text(src), PAYLOAD_TYPE, STRICT)
 
 
-def payload_timestamp(v: Column) -> Column:
+def payload_timestamp(payload: Column) -> Column:
     """``timestamp`` of an ad-server payload, strictly parsed (see parse_wall_timestamp)."""
-    return parse_wall_timestamp(F.try_variant_get(v, "$.timestamp", "string"))
+    return parse_wall_timestamp(payload["timestamp"])
 
 
-def payload_request_id(v: Column) -> Column:
-    return F.try_variant_get(v, "$.data.adserverRequestId", "string")
+def payload_request_id(payload: Column) -> Column:
+    return payload["data"]["adserverRequestId"]
 
 
-def payload_experiments(v: Column) -> Column:
+def payload_experiments(payload: Column) -> Column:
     """``data.experiments`` as (label, group) pairs in payload order."""
-    return F.try_variant_get(v, "$.data.experiments", EXPERIMENTS_TYPE)
+    return payload["data"]["experiments"]

@@ -33,7 +33,7 @@ from bidlake.functions.expressions import (
     as_datetime, batch_tag, day_start, hour_start, hour_tag, ts_lit,
 )
 from bidlake.functions.json import (
-    is_invalid_json, payload_experiments, payload_request_id, payload_timestamp, payload_variant,
+    is_invalid_json, payload_experiments, payload_request_id, payload_timestamp, payload_fields,
 )
 from bidlake.operators.aggregates import sorted_set
 from bidlake.refsql import reference_sql
@@ -57,7 +57,7 @@ def parse_adserver_ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     when the payload is not valid JSON); quarantine holds the rows whose
     payload is not valid JSON, unchanged.  The payload is parsed once.
     """
-    v = payload_variant(F.col("src"))
+    v = payload_fields(F.col("src"))
     parsed = raw.withColumn("_v", v).select(
         "src", "event_type", "event_hour", "event_timestamp",
         payload_timestamp(F.col("_v")).alias("payload_timestamp"),
@@ -68,7 +68,7 @@ def parse_adserver_ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _candidate_rows(events: DataFrame, tag: Column) -> DataFrame:
-    v = events.withColumn("_v", payload_variant(F.col("src")))
+    v = events.withColumn("_v", payload_fields(F.col("src")))
     rows = v.select(
         tag.alias("etl_batch_tag"),
         payload_timestamp(F.col("_v")).alias("experiment_assignment_timestamp"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bidlake.config import DEFAULTS, JobSettings
 from bidlake.functions.expressions import count_where
-from bidlake.functions.json import NO_DEAL_ID, deal_ids, payload_experiments, payload_request_id, payload_variant
+from bidlake.functions.json import NO_DEAL_ID, deal_ids, payload_experiments, payload_request_id, payload_fields
 from bidlake.operators.joins import align
 from bidlake.refsql import reference_sql
 from bidlake.sources.schemas import DIMENSIONS
@@ -208,7 +208,7 @@ def approx_distinct_requests_per_deal_day(imps: DataFrame) -> DataFrame:
 def experiment_memberships(raw: DataFrame) -> DataFrame:
     """Distinct (request, label, group) of experiment events, no NULL member."""
     v = raw.where(F.col("event_type") == F.lit("experimental-group")) \
-        .withColumn("_v", payload_variant(F.col("src")))
+        .withColumn("_v", payload_fields(F.col("src")))
     rows = v.select(payload_request_id(F.col("_v")).alias("adserver_request_id"),
                     F.explode(payload_experiments(F.col("_v"))).alias("_e"))
     return rows.select("adserver_request_id", F.col("_e.label").alias("experiment_label"),

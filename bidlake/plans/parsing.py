@@ -2,8 +2,6 @@
 
 Rows whose marketplace JSON does not parse are quarantined unchanged in a
 separate table; every other row keeps its columns and gains ``deal_ids``.
-The JSON text is parsed once per row (into a VARIANT) for both the validity
-test and the deal ids.
 """
 
 from __future__ import annotations
@@ -12,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlake.config import DEFAULTS, JobSettings
-from bidlake.functions.json import parsed_json
+from bidlake.functions.json import deal_ids, is_invalid_json
 from bidlake.session import new_work_dir
 from bidlake.sources.schemas import SCHEMAS
 from bidlake.sources.tables import read_table
@@ -20,29 +18,23 @@ from bidlake.sources.tables import read_table
 IMP_COLUMNS = [f.name for f in SCHEMAS["bid_request_imps"].fields]
 
 
-def parse_bid_request_imps(imps: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Returns ``(parsed, quarantine)``; together they hold every input row once."""
-    v = parsed_json(F.col("imp_pmp_json"))
-    flagged = imps.withColumn("_v", v)
-    valid = F.col("imp_pmp_json").isNull() | F.col("_v").isNotNull()
-    deals = F.try_variant_get(F.col("_v"), "$.deals", "array<variant>")
-    parsed = flagged.where(valid).select(
-        *IMP_COLUMNS, F.transform(deals, lambda d: F.try_variant_get(d, "$.id", "string")).alias("deal_ids"))
-    quarantine = flagged.where(~valid).select(*IMP_COLUMNS)
-    return parsed, quarantine
+def parse_bid_request_imps(imps: DataFrame) -> DataFrame:
+    """Every row with its ``deal_ids`` and whether it ``is_valid``, which NULL text is."""
+    text = F.col("imp_pmp_json")
+    return imps.select(*IMP_COLUMNS, deal_ids(text).alias("deal_ids"), (~is_invalid_json(text)).alias("is_valid"))
 
 
-def write_parsed_imps(parsed: DataFrame, quarantine: DataFrame, parsed_path: str, quarantine_path: str) -> None:
-    """Parsed rows partitioned by day; quarantined rows as they came."""
-    parsed.write.mode("errorifexists").partitionBy("bid_request_day").parquet(parsed_path)
-    quarantine.write.mode("errorifexists").parquet(quarantine_path)
+def write_parsed_imps(parsed: DataFrame, path: str) -> tuple[str, str]:
+    """Write valid and quarantined rows to tables of their own, by day, in one pass over the log; returns their folders."""
+    parsed.write.mode("errorifexists").partitionBy("is_valid", "bid_request_day").parquet(path)
+    return f"{path}/is_valid=true", f"{path}/is_valid=false"
 
 
 def run_parse_bid_request_imps(spark: SparkSession, root: str, settings: JobSettings = DEFAULTS) -> DataFrame:
-    parsed, quarantine = parse_bid_request_imps(read_table(spark, root, "bid_request_imps"))
-    base = new_work_dir(spark, "bid_request_imps_parsed")
-    write_parsed_imps(parsed, quarantine, f"{base}/parsed", f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/parsed").select(*IMP_COLUMNS, "deal_ids")
+    parsed = parse_bid_request_imps(read_table(spark, root, "bid_request_imps"))
+    path = new_work_dir(spark, "bid_request_imps_parsed")
+    write_parsed_imps(parsed, path)
+    return spark.read.schema(parsed.schema).parquet(path).where("is_valid").select(*IMP_COLUMNS, "deal_ids")
 
 
 PARSE_IMPS_SQL = """

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlake.functions.json import payload_experiments, payload_request_id, payload_timestamp, payload_variant
+from bidlake.functions.json import payload_experiments, payload_request_id, payload_timestamp, payload_fields
 
 KEYS = ["adserver_request_id", "experiment_label", "experiment_group", "experiment_assignment_timestamp"]
 
@@ -19,7 +19,7 @@ KEYS = ["adserver_request_id", "experiment_label", "experiment_group", "experime
 def assignment_events(raw: DataFrame) -> DataFrame:
     """Experiment candidates of a landing stream (all hours), with the ingest hour."""
     v = raw.where(F.col("event_type") == F.lit("experimental-group")) \
-        .withColumn("_v", payload_variant(F.col("src")))
+        .withColumn("_v", payload_fields(F.col("src")))
     rows = v.select("event_hour", "event_timestamp",
                     payload_timestamp(F.col("_v")).alias("experiment_assignment_timestamp"),
                     payload_request_id(F.col("_v")).alias("adserver_request_id"),
