@@ -48,6 +48,8 @@ class JobSettings:
     dedup_delay_hours: int = 24
     # Share of users kept by the user-id hash sample, in percent.
     uid_sample_percent: int = 10
+    # How far an estimate from sampled users may be off its log, as a share.
+    sample_tolerance: float = 0.25
     # Share of rows whose bounds hold the value over all users.
     confidence: float = 0.95
     # Least share of a DSP's bids, in percent, for a domain to be reported.

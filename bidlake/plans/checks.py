@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlake.config import DEFAULTS, JobSettings
+from bidlake.functions.expressions import hour_start
 from bidlake.operators.joins import align
 from bidlake.operators.quality import duplicate_keys, orphan_keys, quality_report, reconcile
+from bidlake.plans.derived import (
+    beacon_adserver_joined, beacon_metric_fact_build, bid_error_fact, bid_fact_build, uid_sampled_metrics,
+)
 from bidlake.plans.facts import audience_segment_sets, bid_request_fact, impression_request_fact
 from bidlake.refsql import reference_sql
-from bidlake.sources.schemas import DEAL_GRAIN, DIMENSIONS
+from bidlake.sources.schemas import DEAL_GRAIN, DIMENSIONS, SCHEMAS
 from bidlake.sources.tables import read_table
 
 
@@ -98,6 +102,39 @@ def reconcile_request_facts(impressions: DataFrame, imps: DataFrame, segments: D
     return both.select("*", difference.alias("difference"), (difference == 0).alias("passed"))
 
 
+def reconcile_auction_facts(bids: DataFrame, errors: DataFrame, beacons: DataFrame, wins: DataFrame, imps: DataFrame,
+                            impressions: DataFrame, sample_percent: int, tolerance: float) -> DataFrame:
+    """Totals of the bid, bid-error, beacon and sampled-user facts against the logs that they are built from.
+
+    One row per check and hour of its log (00:00 of the day for the sampled users), agreeing hours included.  Only the
+    estimate from sampled users may differ, by ``tolerance`` times the log's count.  Copies in a log count once.
+    """
+    def total(name: str, rows: DataFrame, hour, column: str, count) -> DataFrame:
+        return rows.groupBy(hour.cast("timestamp_ntz").alias("event_hour")).agg(count.alias(column)).withColumn("check_name", F.lit(name))
+
+    seen = beacons.where("event_timestamp is not null").dropDuplicates(["beacon_id"])
+    known = seen.join(wins.where("user_id is not null").select("adserver_request_id"), "adserver_request_id", "left_semi")
+    beacon_fact = beacon_metric_fact_build(beacon_adserver_joined(
+        beacons, impressions, imps, wins.sparkSession.createDataFrame([], SCHEMAS["audience_segments"]), wins, bids))
+    rows, hour, day = F.count("*"), hour_start(F.col("event_timestamp")), F.to_date("event_timestamp")
+    sides = [
+        total("bid_fact_build", bids.dropDuplicates(["seat_bid_id"]), F.col("bid_hour"), "log_count", rows),
+        total("bid_fact_build", bid_fact_build(bids, imps, impressions), F.col("event_hour"), "fact_count", F.sum("bid_count")),
+        total("bid_error_fact", errors.dropDuplicates(["bid_error_id"]), F.col("error_hour"), "log_count", rows),
+        total("bid_error_fact", bid_error_fact(errors), F.col("error_hour"), "fact_count", F.sum("error_count")),
+        total("beacon_metric_fact_build", seen.where("beacon_type = 'rendered'"), hour, "log_count", rows),
+        total("beacon_metric_fact_build", beacon_fact.where("rendered_count > 0"), F.col("event_hour"), "fact_count", F.sum("rendered_count")),
+        total("uid_sampled_metrics", known, day, "log_count", rows),
+        total("uid_sampled_metrics", uid_sampled_metrics(beacons, wins, sample_percent), F.col("event_day"), "fact_count",
+              F.sum("estimated_beacons")),
+    ]
+    both = align(sides, ["check_name", "event_hour"], {"log_count": "bigint", "fact_count": "bigint"})
+    allowed = F.when(F.col("check_name") == "uid_sampled_metrics", F.col("log_count") * tolerance).otherwise(0)
+    difference = F.col("fact_count") - F.col("log_count")
+    return both.select("check_name", "event_hour", "log_count", "fact_count", difference.alias("difference"),
+                       (F.abs(difference) <= allowed).alias("passed"))
+
+
 # Every check: its severity and how it is built from the tables.
 CHECKS = {
     "orphan_dsp_ids": ("fatal", lambda t: orphan_dsp_ids(t["bid_facts"], t["beacon_facts"], t["dsp_dim"])),
@@ -143,6 +180,12 @@ def run_reconcile_request_facts(spark: SparkSession, root: str, settings: JobSet
         "impression_requests", "bid_request_imps", "audience_segments")], settings.rate)
 
 
+def run_reconcile_auction_facts(spark: SparkSession, root: str, settings: JobSettings = DEFAULTS) -> DataFrame:
+    return reconcile_auction_facts(*[read_table(spark, root, n) for n in (
+        "seat_bids", "bid_errors", "beacon_ingest", "auction_wins", "bid_request_imps", "impression_requests")],
+        settings.uid_sample_percent, settings.sample_tolerance)
+
+
 def run_quality_report(spark: SparkSession, root: str, settings: JobSettings = DEFAULTS) -> DataFrame:
     t = _tables(spark, root)
     return quality_report([(name, sev, build(t)) for name, (sev, build) in CHECKS.items()])

@@ -28,12 +28,15 @@ from bidlake.config import DEFAULTS, JobSettings
 from bidlake.functions.expressions import as_datetime, batch_tag, date_lit, ts_lit
 from bidlake.operators.aggregates import high_water_mark
 from bidlake.operators.maintenance import conform, load_window, merge_additive
-from bidlake.plans.deal_performance import deal_performance_window, hourly_deltas
+from bidlake.plans.deal_performance import FLAGS, deal_performance_window, hourly_deltas, rates_by_hour
 from bidlake.session import new_work_dir
 from bidlake.sources.schemas import DEAL_GRAIN, DEAL_MEASURES, DEAL_REQUIRED, SCHEMAS
 from bidlake.sources.sinks import PartitionedTable
 from bidlake.sources.tables import DealSources, read_table
 
+# Measures that one logged request stands for many of.
+REQUEST_COUNTS = ["bid_request_count", *FLAGS.values()]
+
 
 def hourly_load(target: PartitionedTable, src: DealSources, batch_hour, rate: int,
                 before_commit: Callable[[], None] | None = None, deltas: DataFrame | None = None) -> Row:
@@ -71,6 +74,19 @@ def run_hours(target: PartitionedTable, src: DealSources, hours: Iterable, rate:
     return [hourly_load(target, src, h, rate, deltas=deltas) for h in hours]
 
 
+def run_rated_hours(target: PartitionedTable, src: DealSources, hours: list, rates: DataFrame) -> list[Row]:
+    """Load batch hours one after the other, each scaled by the sample rate in force at it.
+
+    ``rates`` holds one row per change of the inverse sample rate.  A load that rebuilds its day scales
+    the whole day with the rate of its own hour.
+    """
+    calendar = target.spark.createDataFrame([(h,) for h in hours], "event_hour timestamp_ntz")
+    in_force = {r.event_hour: r.rate for r in rates_by_hour(calendar, rates).collect()}
+    deltas = stage_hourly_deltas(target.spark, src, hours[0], hours[-1], 1)
+    return [hourly_load(target, src, h, in_force[h], deltas=deltas.withColumns(
+        {c: F.col(c) * F.lit(in_force[h]) for c in REQUEST_COUNTS})) for h in hours]
+
+
 def stage_hourly_deltas(spark: SparkSession, src: DealSources, first, last, rate: int) -> DataFrame:
     """Compute the one-hour deltas of [first, last] once and store them by hour.
 

@@ -7,7 +7,7 @@ import pytest
 
 from bidlake.plans import deal_performance as deals
 from bidlake.plans import experiments, facts
-from bidlake.plans.hourly_load import catch_up, hours_between, run_hours
+from bidlake.plans.hourly_load import catch_up, hours_between, run_hours, run_rated_hours
 from bidlake.session import new_work_dir
 from bidlake.sources.tables import DealSources, read_table
 from tests.util import assert_same_rows, duck
@@ -31,6 +31,17 @@ def test_catch_up_equals_hourly_loads(spark, scale, request):
         catch_up(once, src, last, last, 10)
 
 
+def test_hourly_loads_at_changing_rates(spark, sf001):
+    src = DealSources.read(spark, sf001)
+    hours = hours_between(dt.datetime(2026, 3, 2, 4), dt.datetime(2026, 3, 2, 8))  # two rebuilds, then three new hours
+    rates = [(dt.datetime(2026, 3, 2, 5), 3), (dt.datetime(2026, 3, 2, 7), 20)]
+    rated, plain = stored_deals(spark, sf001), stored_deals(spark, sf001)
+    run_rated_hours(rated, src, hours, spark.createDataFrame(rates, "effective_from timestamp_ntz, inverse_sample_rate long"))
+    for hour, rate in zip(hours, [3, 3, 3, 20, 20], strict=True):
+        run_hours(plain, src, [hour], rate)
+    assert_same_rows(rated.read().collect(), plain.read().collect())
+
+
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 def test_restated_days(spark, scale, request):
     root = request.getfixturevalue(scale)

@@ -36,3 +36,21 @@ def test_orphan_country_codes_are_exact_text(spark):
                                 "country_code string, market_name string, market_tier int")
     got = sorted(r[1] for r in checks.orphan_country_codes(imps, empty, empty, dim).collect())
     assert got == ["", "GB ", "us"] and day
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_auction_facts_agree_with_their_logs(spark, scale, request):
+    root = request.getfixturevalue(scale)
+    rows = checks.run_reconcile_auction_facts(spark, root).collect()
+    logs = {(r[0], r[1]): r[2] for r in duck(root, """
+        WITH b AS (SELECT DISTINCT ON (beacon_id) * FROM beacon_ingest WHERE event_timestamp IS NOT NULL)
+        SELECT 'bid_fact_build', bid_hour, count(DISTINCT seat_bid_id) FROM seat_bids GROUP BY ALL
+        UNION ALL SELECT 'bid_error_fact', error_hour, count(DISTINCT bid_error_id) FROM bid_errors GROUP BY ALL
+        UNION ALL SELECT 'beacon_metric_fact_build', date_trunc('hour', event_timestamp), count(*) FROM b
+                  WHERE beacon_type = 'rendered' GROUP BY ALL
+        UNION ALL SELECT 'uid_sampled_metrics', date_trunc('day', event_timestamp), count(*) FROM b WHERE adserver_request_id IN
+                  (SELECT adserver_request_id FROM auction_wins WHERE user_id IS NOT NULL) GROUP BY ALL""")}
+    assert {(r.check_name, r.event_hour): r.log_count for r in rows} == logs
+    assert all(r.difference == r.fact_count - r.log_count for r in rows)
+    assert all(r.passed and r.difference == 0 for r in rows if r.check_name != "uid_sampled_metrics")
+    assert all(r.passed == (abs(r.difference) <= 0.25 * r.log_count) for r in rows if r.check_name == "uid_sampled_metrics")
