@@ -2,9 +2,9 @@
 
 1. Every text becomes its set of word shingles and a MinHash signature. Texts with
    equal sets form one class, which one member represents from here on.
-2. A signature is a set of (coordinate, value) pairs. Two texts that are similar
-   enough agree on at least `matches` coordinates, so they share a pair within the
-   rarest `coordinates - matches + 1` pairs of each. Only those are posted.
+2. Documents are posted under their coordinates' values, a few coordinates at a time: similar
+   texts agree on some whole group, while unrelated ones that share a common phrase hardly ever do.
+   Candidates then have to agree on at least `matches` of all coordinates.
 3. The documents of a short posting list are compared pair by pair. In a long list, such
    as that of thousands of near copies, each is compared with one member, the hub. What
    is similar to the hub is connected. Any other document can only be similar to one
@@ -162,21 +162,25 @@ def _around_hub(size: int, similarity: float) -> Callable[[Iterator[pa.RecordBat
     return run
 
 
-def _postings(classes: DataFrame, matches: int) -> DataFrame:
-    """(token, id) under the rarest pairs of each signature; pairs that one class alone has are left out.
+def group_size(similarity: float, coordinates: int = COORDINATES, miss: float = MISS) -> int:
+    """The most coordinates per group at which a pair of that similarity agrees on some whole group but for the chance `miss`."""
+    sizes = [n for n in range(1, coordinates + 1) if (1 - similarity**n) ** (coordinates // n) <= miss]
+    return max(sizes, default=1)
 
-    usual tells how common all pairs of the signature are: among near copies, the text
+
+def _postings(classes: DataFrame, size: int) -> DataFrame:
+    """(token, id) under the values of each group of `size` coordinates; groups that one class alone has are left out.
+
+    usual tells how common all groups of the signature are: among near copies, the text
     that the others were made from, or the nearest to it, has most.
     """
-    tokens = classes.select("id", F.posexplode("signature").alias("at", "value")).select(
-        "id", F.expr("shiftleft(cast(at as long), 32) | (cast(value as long) & 4294967295)").alias("token"))
+    groups = F.explode(F.sequence(F.lit(0), F.lit(COORDINATES // size - 1))).alias("group")
+    tokens = classes.select("id", "signature", groups).select(
+        "id", F.xxhash64("group", F.slice("signature", F.col("group") * size + 1, size)).alias("token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
-    # Pairs of one class alone are the rarest of all; they use up its first places.
-    rarest = F.expr(f"slice(sort_array(collect_list(struct(n, token))), 1, "
-                    f"cast(greatest(0, {COORDINATES - matches + 1} - ({COORDINATES} - count(*))) as int))")
-    return (tokens.join(shared, "token").groupBy("id")
-            .agg(rarest.alias("posted"), F.sum(F.log("n")).cast("float").alias("usual"))
-            .select("id", "usual", F.explode("posted.token").alias("token")))
+    posted = tokens.join(shared, "token")
+    usual = posted.groupBy("id").agg(F.sum(F.log("n")).cast("float").alias("usual"))
+    return posted.join(usual, "id").select("id", "usual", "token")
 
 
 def _split_lists(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -221,7 +225,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     same_set = ["n_shingles", "set_a", "set_b"]
     first = usable.groupBy(*same_set).agg(F.min("doc_id").alias("id"))
     classes = written(usable.select(F.col("doc_id").alias("id"), "signature").join(first.select("id"), "id"), "classes")
-    lists = written(_postings(classes, matches).withColumn("role", F.lit(INDEXED | PROBING)), "postings")
+    lists = written(_postings(classes, group_size(similarity)).withColumn("role", F.lit(INDEXED | PROBING)), "postings")
 
     def with_texts(pairs: DataFrame, a: str, b: str) -> DataFrame:
         side = lambda name: docs.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
