@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from bidlake.operators.maintenance import doomed_by_tag, doomed_by_time, retain
 from bidlake.refsql import reference_sql
-from bidlake.sources.sinks import PartitionedTable, rewrite_table
+from bidlake.sources.sinks import PartitionedTable, path_exists, rewrite_table
+
+RETENTION_REPORT = "table_name string, row_count_before long, deleted_row_count long"
 
 
 def adserver_ingest_doomed(run_day, today, days: int = 3) -> Column:
@@ -33,6 +35,10 @@ def bid_request_imps_doomed(run_day, today, days: int = 3) -> Column:
     return doomed_by_time("bid_request_timestamp", run_day, today, days)
 
 
+def seat_bids_doomed(run_day, today, days: int = 3) -> Column:
+    return doomed_by_time("bid_hour", run_day, today, days)
+
+
 def batch_src_types_doomed(run_day, today, days: int = 3) -> Column:
     return doomed_by_tag("etl_batch_tag", run_day, today, days)
 
@@ -52,6 +58,26 @@ def trim_unpartitioned(spark: SparkSession, path: str, schema, doomed: Column) -
     return spark.read.schema(schema).parquet(path)
 
 
+def retention_run(purges: dict[str, tuple[PartitionedTable, Column]], report_path: str, take_over: bool = False) -> DataFrame:
+    """Purge several tables in one run, which can be stopped anywhere and started again with the same arguments.
+
+    ``purges`` gives each table and its doomed rows by name.  Before a table is purged its numbers are written to ``report_path``,
+    a folder of this run's own.  A restart first completes a purge that stopped half-way, keeps the numbers already written and
+    goes on.  ``take_over`` claims the locks of a process that died.  Returns one row per table: rows before, deleted and after.
+    """
+    for name, (table, doomed) in purges.items():
+        part = f"{report_path}/table_name={name}"
+        with table.writer_lock(take_over):
+            if not path_exists(table.spark, f"{part}/_SUCCESS"):
+                table.read().agg(F.count("*").alias("row_count_before"), F.count_if(doomed).alias("deleted_row_count")) \
+                    .write.mode("overwrite").parquet(part)
+            table.purge(doomed)
+    report = table.spark.read.schema(RETENTION_REPORT).option("basePath", report_path).parquet(
+        *[f"{report_path}/table_name={name}" for name in purges])
+    return report.select("table_name", "row_count_before", "deleted_row_count",
+                         (F.col("row_count_before") - F.col("deleted_row_count")).alias("row_count_after"))
+
+
 def reference_sql_for(run_day, today, days: int = 3) -> dict[str, str]:
     from bidlake.operators.maintenance import retention_cutoff
     from bidlake.functions.expressions import as_date
