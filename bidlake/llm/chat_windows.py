@@ -2,7 +2,7 @@
 
 A window holds whole turns. Running sums of turn tokens tell when the next turn no longer
 fits; then a new window begins with the system turn and the latest turns before, up to a
-limit, as history. The loss mask covers every assistant text in one window only: where it
+limit, as history. History gives way to the new turn, oldest first. The loss mask covers every assistant text in one window only: where it
 is repeated as history it is masked. Conversations are read as a sorted stream, so a task
 holds one window at a time, however long the conversation is.
 """
@@ -55,6 +55,10 @@ class _Conversation:
             closed = self.close()
         if not self.windows and not self.fresh and turn.role == "system":
             self.system = [turn]
+        if not self.fresh:
+            used = turn.tokens + sum(t.tokens for t in [*self.system * (self.windows > 0), *self.history])
+            while self.history and used > self.budget:
+                used -= self.history.pop(0).tokens
         self.fresh.append(turn)
         self.total += turn.tokens
         return closed
@@ -113,7 +117,8 @@ def chat_windows(conversations: DataFrame, tokenizer: str | None = None, budget:
     Returns conv_id, window, text, n_repeated (turns at its start that earlier windows hold),
     loss_starts and loss_ends (character spans to learn from) and n_tokens. Turns of equal number
     come by role and text, repeated rows are turns each, and null roles and texts are empty. Nothing
-    is cut: a turn beyond the budget gets a window of its own. Rows without conv_id are one conversation.
+    is cut: a turn that does not fit beside the system turn gets a window of its own, the only kind
+    that exceeds the budget. Rows without conv_id are one conversation.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     id_type = conversations.schema["conv_id"].dataType.simpleString()
