@@ -59,12 +59,16 @@ def _stratum() -> Column:
     return sum(((F.col("n_words") >= edge).cast("int") for edge in LENGTH_BANDS), F.lit(0))
 
 
-def _chance_of_at_most(k: np.ndarray, n: int, p: float) -> np.ndarray:
-    """P(X <= k) for X binomial (n, p), exactly."""
-    i = np.arange(int(k.max()) + 1)
-    log_factorial = np.concatenate([[0.0], np.cumsum(np.log(np.arange(1, n + 1)))])
-    terms = log_factorial[n] - log_factorial[i] - log_factorial[n - i] + i * math.log(p) + (n - i) * math.log1p(-p)
-    return np.minimum(np.cumsum(np.exp(terms)), 1.0)[k]
+def chance_of_at_most(k: int, n: int, p: float) -> float:
+    """P(X <= k) for X binomial (n, p), exact to rounding, in memory that grows with the root of n."""
+    if k < 0 or k >= n:
+        return float(k >= n)
+    if k >= n * p:
+        return 1 - chance_of_at_most(n - k - 1, n, 1 - p)
+    last = math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1) + k * math.log(p) + (n - k) * math.log1p(-p)
+    # Below the mean terms fall off so fast that those left out are less than rounding errors.
+    i = np.arange(k, max(0, k - 12 * math.isqrt(int(n * p) + 1) - 12), -1.0)
+    return math.exp(last) * (1 + float(np.cumprod(i * (1 - p) / ((n - i + 1) * p)).sum()))
 
 
 def choose_cutoff(good: np.ndarray, poor: np.ndarray, risk: float, error: float) -> int | None:
@@ -74,8 +78,7 @@ def choose_cutoff(good: np.ndarray, poor: np.ndarray, risk: float, error: float)
         return None
     above = lambda counts: (counts.sum() - np.cumsum(counts))[:LEVELS][::-1]
     lost, caught = above(good), above(poor)
-    refused = np.flatnonzero(_chance_of_at_most(lost, n_good, risk) > error)
-    tested = refused[0] if len(refused) else LEVELS
+    tested = next((i for i, k in enumerate(lost.tolist()) if chance_of_at_most(k, n_good, risk) > error), LEVELS)
     gain = (caught / n_poor - LOSS_WEIGHT * lost / n_good)[:tested]
     if not len(gain) or gain.max() <= 0:
         return None
