@@ -27,8 +27,7 @@ VOCABULARY = "piece_bpe_32k.model"
 #: Labelled texts that the model learns from, at most about so many.
 SAMPLE = 8_000
 PASSES = 3
-LONGEST_PIECE = 8
-#: Longer runs of letters, as in scripts without spaces, are scored in parts of this length.
+#: Longer runs of letters, as in scripts without spaces, are learned and scored in parts of this length.
 LONGEST_WORD = 32
 SMOOTHING = 0.1
 UNKNOWN_CHARACTER = 1e-7
@@ -43,18 +42,19 @@ class Model:
     languages: list[str]
     keys: np.ndarray
     chances: np.ndarray
+    longest_piece: int
 
 
-def read_pieces(path: str) -> np.ndarray:
-    """Hashes of the vocabulary's pieces of letters, lower-cased, without word marks."""
+def read_pieces(path: str) -> tuple[np.ndarray, int]:
+    """Hashes of the vocabulary's pieces of letters, lower-cased, without word marks, and the longest one's length."""
     pieces = sentencepiece.SentencePieceProcessor(model_file=path)
     texts = {pieces.id_to_piece(i).replace("▁", "").lower() for i in range(pieces.get_piece_size())}
-    texts = [t for t in texts if t.isalpha() and len(t) <= LONGEST_PIECE]
+    texts = [t for t in texts if t.isalpha()]
     keys = np.zeros(len(texts), np.uint64)
     codes = _codes(texts)
     for i in range(codes.shape[1]):
         keys += codes[:, i] * _power(i)
-    return np.unique(w.mix(keys))
+    return np.unique(w.mix(keys)), codes.shape[1]
 
 
 def _power(i: int) -> np.uint64:
@@ -67,11 +67,11 @@ def _codes(texts: list[str]) -> np.ndarray:
     return np.array(texts, dtype=f"<U{longest}").view(np.uint32).reshape(len(texts), longest).astype(np.uint64)
 
 
-def _lattice(codes: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:
+def _lattice(codes: np.ndarray, model: Model) -> list[np.ndarray]:
     """For each piece length and start, the row of that piece in the model's chances."""
     n, length = codes.shape
-    rows, hashes = [], np.zeros((n, length), np.uint64)
-    for size in range(1, min(LONGEST_PIECE, length) + 1):
+    keys, rows, hashes = model.keys, [], np.zeros((n, length), np.uint64)
+    for size in range(1, min(model.longest_piece, length) + 1):
         hashes = hashes[:, :length - size + 1] + codes[:, size - 1:] * _power(size - 1)
         mixed = w.mix(hashes)
         at = np.minimum(np.searchsorted(keys, mixed), len(keys) - 1)
@@ -102,18 +102,20 @@ def _by_length(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
                 yield block, _codes([texts[i] for i in block])
 
 
+def letter_parts(word: str) -> list[str]:
+    """The letters of a word, lower-cased, in parts that the model can take."""
+    letters = "".join(filter(str.isalpha, word.lower()))
+    return [letters[at:at + LONGEST_WORD] for at in range(0, len(letters), LONGEST_WORD)]
+
+
 def score_words(texts: list[str], model: Model) -> np.ndarray:
     """Log probability of each word by language; the last column tells whether it has a letter."""
-    parts, owner = [], []
-    for i, text in enumerate(texts):
-        letters = "".join(filter(str.isalpha, text.lower()))
-        for at in range(0, len(letters), LONGEST_WORD):
-            parts.append(letters[at:at + LONGEST_WORD])
-            owner.append(i)
+    cut = [letter_parts(text) for text in texts]
+    parts, owner = [p for own in cut for p in own], [i for i, own in enumerate(cut) for _ in own]
     scores = np.zeros((len(texts), len(model.languages) + 1), np.float32)
     owners = np.array(owner, np.int64)
     for block, codes in _by_length(parts):
-        chance = _forward(_lattice(codes, model.keys), model.chances)[:, -1]
+        chance = _forward(_lattice(codes, model), model.chances)[:, -1]
         np.add.at(scores[:, :-1], owners[block], np.log(np.maximum(chance, 1e-300)))
     scores[owners, -1] = 1
     return scores
@@ -122,10 +124,12 @@ def score_words(texts: list[str], model: Model) -> np.ndarray:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts: Counter = Counter()
-        for lang, text in zip(*(c.to_pylist() for c in batch.columns[:2]), strict=True):
-            for word in text.lower().split():
-                counts[lang, "".join(filter(str.isalpha, word))[:LONGEST_WORD]] += 1
-        found = [(lang, word, n) for (lang, word), n in counts.items() if word]
+        langs = batch.column(0).to_pylist()
+        for chunk in w.chunks(batch.column(1)):
+            cut = w.words(chunk, w.ALPHABETIC)
+            for text, word in zip(cut.text_of().tolist(), w.spelled(chunk, cut.starts, cut.ends), strict=True):
+                counts.update((langs[chunk.first + text], part) for part in letter_parts(word))
+        found = [(lang, word, n) for (lang, word), n in counts.items()]
         yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in found], pa.string()), pa.array(
             [r[1] for r in found], pa.string()), pa.array([r[2] for r in found], pa.int64())], ["lang", "word", "n"])
 
@@ -140,7 +144,7 @@ def _expect(model: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
             lang = np.array([m.languages.index(x) for x in batch.column(0).to_pylist()], np.int64)
             times = batch.column(2).to_numpy()
             for block, codes in _by_length(batch.column(1).to_pylist()):
-                rows, own = _lattice(codes, m.keys), lang[block]
+                rows, own = _lattice(codes, m), lang[block]
                 here = np.arange(len(block))
                 ahead = _forward(rows, m.chances)[here, :, own]
                 mirrored = [r[:, ::-1] for r in rows]
@@ -164,10 +168,10 @@ def learn(labelled: DataFrame, vocabulary: str, sample: int = SAMPLE) -> Model:
     counted = written(labelled.mapInArrow(_count_words, "lang string, word string, n long")
                       .groupBy("lang", "word").agg(F.sum("n").alias("n")), "language-words")
     languages = [r.lang for r in counted.select("lang").distinct().orderBy("lang").collect()]
-    keys = read_pieces(vocabulary)
+    keys, longest = read_pieces(vocabulary)
     chances = np.full((len(keys) + 2, max(len(languages), 1)), 1 / len(keys))
     chances[-2:] = [[UNKNOWN_CHARACTER], [0]]
-    model = Model(languages, keys, chances)
+    model = Model(languages, keys, chances, longest)
     for _ in range(PASSES if languages else 0):
         cells = (counted.mapInArrow(_expect(spark.sparkContext.broadcast(model)), "cell long, n double")
                  .groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
@@ -225,8 +229,14 @@ def vocabulary_path() -> str:
 
 
 def in_known_language(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """Rows of docs whose text is in one of the languages that column lang names, with all their columns."""
+    """Rows of docs whose text is in one of the languages that column lang names, with all their columns.
+
+    Null texts and texts without a letter go; repeated rows are judged alike. If no row has both a text
+    and a lang, there is nothing to judge by, and all rows stay.
+    """
     model = learn(docs, vocabulary_path())
+    if not model.languages:
+        return docs
     name = "language"
     while name in docs.columns:
         name += "_"
