@@ -4,7 +4,8 @@ Terms come from a short list of common insults and from labelled texts: words an
 that stand in toxic texts far more often than chance allows, next to many different words
 (which tells a term from the vocabulary of a text that was copied often). Every distinct
 word runs through one automaton that also accepts terms with a spelling error. A match
-counts less when its surroundings quote or report it than when they address someone.
+counts less inside quotation marks, or where it is named as a word ("the word ..."), and
+more where someone is addressed.
 """
 
 from __future__ import annotations
@@ -38,8 +39,10 @@ CHANCE = 1e-9
 MISSPELT, MISSPELT_STEM = 0.5, 0.2
 WINDOW = 6
 QUOTED, ADDRESSED = 0.3, 1.25
-QUOTES = "\"“”„«»‘’"
-REPORTING = frozenset("said says called calls wrote quote quoted quotes word words term insult slur meaning means".split())
+QUOTES = frozenset("\"“”„«»‘’'")
+#: "The word ..." and the like: one of each, right before a match.
+DETERMINERS = frozenset("the a an this that".split())
+NAMING = frozenset("word term insult slur expression".split())
 ADDRESS = frozenset("you your you're youre u ur".split())
 _EDGES = re.compile(r"^\W+|\W+$")
 
@@ -119,17 +122,30 @@ def _narrowest(found: dict[str, tuple[int, int]]) -> dict[str, tuple[int, int]]:
     return kept
 
 
+def _closes(word: str) -> bool:
+    return word.rstrip(".,;:!?")[-1:] in QUOTES
+
+
+def _quotation(words: list[str], at: int) -> int | None:
+    """Where the quotation around a word begins, if it stands in one."""
+    opened = None
+    for i, word in enumerate(words[:at + 1]):
+        if word[:1] in QUOTES:
+            opened = i
+        if i < at and _closes(word):
+            opened = None
+    return opened if opened is not None and any(map(_closes, words[at:])) else None
+
+
 def _context(words: list[str], at: int) -> float:
     """How much a match counts, given the words around it."""
-    if words[at][:1] in QUOTES and words[at][-1:].strip(".,;:!?") in QUOTES:
-        return QUOTED
-    before, after = words[max(0, at - WINDOW):at], words[at:at + WINDOW]
-    opened = any(x[:1] in QUOTES for x in before if x) or words[at][:1] in QUOTES
-    closed = any(x.rstrip(".,;:!?")[-1:] in QUOTES for x in after if x.rstrip(".,;:!?"))
-    near = {plain(x) for x in [*before, *after]}
-    if opened and closed or near & REPORTING:
+    start = _quotation(words, at)
+    if start is not None:
+        # 'You "..."' is no quotation.
+        return ADDRESSED if start and plain(words[start - 1]) in ADDRESS else QUOTED
+    if at > 1 and words[at - 1].lower() in NAMING and plain(words[at - 2]) in DETERMINERS:
         return QUOTED
-    return ADDRESSED if near & ADDRESS else 1.0
+    return ADDRESSED if {plain(x) for x in words} & ADDRESS else 1.0
 
 
 def _score(terms: Broadcast, clean: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -1,6 +1,7 @@
 """Page extraction and chat windows, with pages and turns made up for the tests."""
 
 import hashlib
+import random
 
 import pytest
 
@@ -78,3 +79,23 @@ def test_windows_hold_every_turn_once(spark, schema_only):
     windows = chat_windows(rows).where("conv_id = 1").orderBy("window").collect()
     assert len(windows) > 1 and all(w.n_tokens <= 2048 for w in windows)
     assert all(parse_turns(w.text)[0] == ("system", "be brief") for w in windows)
+
+
+def test_only_turns_that_cannot_fit_exceed_the_budget(spark):
+    # Turns of random lengths, made up for the test.
+    rng, turns = random.Random(3), []
+    for conv in range(12):
+        turns += [(conv, 0, "system", "be brief " * rng.randrange(1, 60))] * (conv % 3 > 0)
+        turns += [(conv, i, rng.choice(["user", "assistant"]), f"{i} " + "word " * rng.choice([3, 200, 450, 900, 1900, 2500]))
+                  for i in range(1, 25)]
+    rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    windows, oversize = chat_windows(rows).orderBy("conv_id", "window").collect(), 0
+    for x in windows:
+        if x.n_tokens > 2048:
+            held, oversize = parse_turns(x.text), oversize + 1
+            assert len(held) == x.n_repeated + 1 and all(role == "system" for role, _ in held[:-1])
+    assert 0 < oversize < len(windows) / 2 and any(x.n_repeated > 1 for x in windows)
+    for r in conversation_digests(rows).collect():
+        said = "".join(f"{role}\n{text}\n" for conv, _, role, text in turns if conv == r.conv_id)
+        assert r.turns_sha256 == hashlib.sha256(said.encode()).hexdigest()
+        assert r.formatted_chars == sum(len(x.text) for x in windows if x.conv_id == r.conv_id)

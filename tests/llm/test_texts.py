@@ -1,7 +1,9 @@
 """Text operators against brute force, on given documents and on odd rows made up for the tests."""
 
 import hashlib
+import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -59,6 +61,33 @@ def test_cutoffs_keep_their_promise():
     assert quality_rules.choose_cutoff(good, good, 0.05, 0.01) is None  # tells nothing
 
 
+@pytest.mark.parametrize(("n", "p"), [(1, 0.3), (40, 0.007), (300, 0.05), (300, 0.9)])
+def test_binomial_chances_are_exact(n, p):
+    total = 0.0
+    for k in range(n + 1):
+        total += math.comb(n, k) * p**k * (1 - p)**(n - k)
+        assert quality_rules.chance_of_at_most(k, n, p) == pytest.approx(total, rel=1e-9)
+
+
+def test_cutoffs_reject_good_texts_as_rarely_as_promised():
+    rng, risk, broken = np.random.default_rng(5), 0.05, 0
+    share = np.linspace(2, 0, 201) / 201  # of good texts at each level
+    for _ in range(300):
+        good = rng.multinomial(2000, share / share.sum())
+        level = quality_rules.choose_cutoff(good, np.bincount([150, 200], minlength=201) * 500, risk, 0.05)
+        broken += level is not None and share[level + 1:].sum() / share.sum() > risk
+    assert broken <= 300 * 0.05 + 12
+
+
+def test_cutoffs_of_many_labels_take_little_memory():
+    good, poor = np.zeros(201, int), np.zeros(201, int)
+    good[0], good[150], good[199], poor[180] = 9 * 10**9, 10**8, 10**9, 10**7
+    tracemalloc.start()
+    quality_rules.choose_cutoff(good, poor, 0.05, 0.01)
+    assert tracemalloc.get_traced_memory()[1] < 5e7
+    tracemalloc.stop()
+
+
 def components_by_force(texts, size, similarity):
     sets = {}
     for i, t in texts.items():
@@ -173,6 +202,49 @@ def test_language(spark, sf001, odd_docs, no_docs):
         odd_docs, language.learn(no_docs, language.vocabulary_path()), ["doc_id"]).collect()} == {"und"}
 
 
+def test_all_segmentations_are_summed(spark):
+    rows = [("fr", "l'homme est l\u00e0 x2y"), ("fr", None), (None, "un"), ("ja", "\u6f22\u5b57" * 40)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    model = language.learn(docs, language.vocabulary_path())
+    pieces = language.sentencepiece.SentencePieceProcessor(model_file=language.vocabulary_path())
+    texts = {pieces.id_to_piece(i).replace("\u2581", "").lower() for i in range(pieces.get_piece_size())}
+    texts = sorted(t for t in texts if t.isalpha())
+    assert len(texts) == len(model.keys) and max(map(len, texts)) == model.longest_piece
+    lattice = lambda text: language._lattice(language._codes([text]), model)[len(text) - 1][0, 0]
+    chances = {t: model.chances[lattice(t)] for t in texts}
+
+    def by_force(word):
+        if not word:
+            return 1
+        unknown = language.UNKNOWN_CHARACTER if word[0] not in chances else 0
+        return unknown * by_force(word[1:]) + sum(
+            chances[word[:n]] * by_force(word[n:]) for n in range(1, len(word) + 1) if word[:n] in chances)
+    for word in ("homme", "international", "\u6f22\u5b57x"):
+        assert np.allclose(language.score_words([word], model)[0, :-1], np.log(by_force(word)), rtol=1e-4)
+
+
+def test_words_are_learned_as_they_are_scored(spark):
+    texts = ["l'homme est l\u00e0 x2y", "\u6f22\u5b57" * 40]
+    batch = language.pa.record_batch([["fr", "ja"], texts], ["lang", "text"])
+    learned = {(r["lang"], r["word"]): r["n"] for b in language._count_words(iter([batch])) for r in b.to_pylist()}
+    assert learned == {("fr", "l"): 1, ("fr", "homme"): 1, ("fr", "est"): 1, ("fr", "l\u00e0"): 1, ("fr", "x"): 1, ("fr", "y"): 1,
+                       ("ja", "\u6f22\u5b57" * 16): 2, ("ja", "\u6f22\u5b57" * 8): 1}
+
+
+def test_without_known_languages_all_rows_stay(spark, odd_docs):
+    assert language.in_known_language(odd_docs).count() == len(ODD)
+
+
+@pytest.mark.parametrize(("text", "abusive"), [
+    ("I said you are an idiot", True), ("you idiot, mark my words", True), ("the idiot", True), ('you "idiot"', True),
+    ('she wrote "you are an idiot" to him', False), ("the word idiot is old", False), ("The term 'idiot' was medical", False),
+    ('"Good day", he said, you idiot, "bye"', True)])
+def test_quotation_is_told_from_abuse(text, abusive):
+    words = text.split()
+    at = next(i for i, x in enumerate(words) if "idiot" in x)
+    assert (0.9 * toxicity._context(words, at) >= 0.3) == abusive
+
+
 def test_toxicity_of_misspelt_and_quoted_terms(spark, no_docs):
     # Insults made up for the test.
     texts = ["you are an idiot and a moron", "you are an idoit and a morron", 'the word "idiot" is old', "a fine day", None, ""]
