@@ -6,9 +6,11 @@ import html
 import re
 from dataclasses import dataclass
 
-RAW = "script|style|noscript|template|textarea|title|svg|math|iframe|object|select|button"
+#: Elements without readable text; annotations repeat a formula in another notation.
+RAW = "script|style|noscript|template|textarea|title|svg|annotation|annotation-xml|iframe|object|select|button"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)|"
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|annotation)(?=[\s/])[^>]*+(?<=/)>|"
+    rf"<(?P<raw>{RAW})(?=[\s/>])[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)|"
     r"<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<attributes>(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*+>", re.S | re.I)
 _NAMES = re.compile(r"""\b(class|id|role)\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]++)""", re.I)
 
@@ -31,7 +33,8 @@ _NEUTRAL = re.compile(r"\b(?:(?:has|no|with|without)[-_][\w-]+|elementor-widget(
 LISTS = frozenset("comment comments respond disqus related recommended".split())
 OWN_TEXT = LISTS | frozenset("ad ads adbox adslot advert adverts advertisement advertising sponsor sponsored cookie cookies consent".split())
 #: A container named like furniture, but without an article element, is none if it has so many
-#: characters outside links, and so many times those outside furniture.
+#: characters outside links, and so many times those outside furniture. A shorter one is none
+#: if it has so many times the characters of all the rest of the page.
 LEAST_TEXT, LEAST_TIMES = 250, 4
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
 
@@ -56,13 +59,16 @@ class _Named:
     main: bool = False
     kept: bool = False
 
-    def is_content(self, outside: int, article_outside: bool) -> bool:
+    def is_content(self, outside: int, everything: int, article_outside: bool) -> bool:
         """Whether what it holds says more than its names."""
         if self.main or article_outside:
             return self.main
         if self.article and not self.names & LISTS:
             return self.text > outside
-        return not self.names & OWN_TEXT and self.text >= max(LEAST_TEXT, LEAST_TIMES * outside)
+        if self.names & OWN_TEXT:
+            return False
+        return self.text >= max(LEAST_TEXT, LEAST_TIMES * outside) or (
+            not self.names & FURNITURE and self.text > LEAST_TIMES * (everything - self.text))
 
 
 def _label(tag: str, attributes: str, inside_article: bool) -> tuple[str, bool, set[str]]:
@@ -76,15 +82,16 @@ def _label(tag: str, attributes: str, inside_article: bool) -> tuple[str, bool,
 
 def _without_furniture(found: list[tuple[Block, _Named | None]], named: list[_Named], article_outside: bool) -> list[Block]:
     """Blocks that stand in no container named like furniture, unless it holds the page's content."""
-    outside = 0
+    outside = everything = 0
     for block, around in found:
         unlinked = len(block.text) - block.linked
+        everything += unlinked
         outside += unlinked * (around is None)
         while around:
             around.text += unlinked
             around = None if around.names & OWN_TEXT else around.around
     for x in named:
-        x.kept = (x.around is None or x.around.kept) and x.is_content(outside, article_outside)
+        x.kept = (x.around is None or x.around.kept) and x.is_content(outside, everything, article_outside)
     return [block for block, around in found if around is None or around.kept]
 
 

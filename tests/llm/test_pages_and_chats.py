@@ -52,6 +52,17 @@ def test_names_alone_do_not_rule_out_the_article(page):
     assert [b.text for b in blocks(f"<body>{page.format(LONG)}<footer>Imprint</footer></body>")] == [LONG.strip()]
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<p>One <svg/>two</p><p>three</p>", "One two\nthree"),
+    ("<p>One <svg class='x' />two <svg><path/>no</svg>three</p>", "One two three"),
+    ("<p>One <svg-icon>two</svg-icon></p><title-bar>three</title-bar>", "One two\nthree"),
+    ("<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation encoding='tex'>x=2</annotation></math> holds</p>", "So x=2 holds"),
+    ("<div class='widget'><p>A short article.</p></div><footer>Imprint</footer>", "A short article."),
+    ("<div class='footer'>Imprint</div>", "")])
+def test_no_text_is_lost_around_other_elements(page, text):
+    assert "\n".join(b.text for b in blocks(f"<body>{page}</body>")) == text
+
+
 def test_named_furniture_stays_out_beside_a_short_article():
     page = f"<article>Short.</article><div class='sidebar'>{LONG}</div><div id='comments'><article>{LONG}</article></div>"
     assert [b.text for b in blocks(page)] == ["Short."]
