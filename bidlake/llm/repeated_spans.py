@@ -3,8 +3,7 @@
 A passage goes if it also stands earlier: in a document with a smaller id, or further up.
 Two kinds are looked for, and hashes of them are joined over all documents:
 
-* Runs of SPAN sentences, or of more until they have LEAST_WORDS words. Long sentences are
-  cut into parts.
+* Runs of SPAN sentences, however short. Long sentences are cut into parts.
 * Any PASSAGE words in a row, wherever they begin. To hash them only where a repeat is
   possible, every text first gives some runs of ANCHOR words, chosen by their hashes: two
   texts with PASSAGE words in common have chosen a run in common among these.
@@ -25,8 +24,6 @@ from bidlake.llm.storage import written
 SPAN = 3
 #: Longer sentences count as several.
 LONGEST_PART = 16
-#: Shorter runs, such as three short exclamations, are nobody's text in particular.
-LEAST_WORDS = 20
 PASSAGE = 51
 #: A passage holds ANCHORS runs of ANCHOR words, and the least of their hashes is chosen.
 ANCHORS = 32
@@ -53,10 +50,16 @@ def runs(found: w.Words, firsts: np.ndarray, bounds: np.ndarray) -> tuple[np.nda
     """The word after the run that begins at each sentence, and whether the text ends too soon for one."""
     last = np.repeat(bounds[1:], np.diff(bounds))
     edges = np.append(firsts, len(found.hashes))
-    stops = np.maximum(np.arange(len(firsts)) + SPAN, np.searchsorted(edges, firsts + LEAST_WORDS))
+    stops = np.arange(len(firsts)) + SPAN
     return edges[np.minimum(stops, last)], stops > last
 
 
+def repeated_inside(hashes: np.ndarray, short: np.ndarray) -> np.ndarray:
+    """Which runs of one text stand further up too. A run that overlaps its first place is no copy of it."""
+    _, first, kind = np.unique(hashes, return_index=True, return_inverse=True)
+    return np.flatnonzero((np.arange(len(hashes)) - first[kind] >= SPAN) & ~short)
+
+
 def _slid(values: np.ndarray, best: np.ufunc) -> np.ndarray:
     """The best of every ANCHORS values in a row."""
     step = 1
@@ -126,18 +129,19 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         removed = np.zeros(len(batch), np.int64)
         for chunk in w.chunks(batch.column(1)):
             here = slice(chunk.first, chunk.first + len(chunk.offsets) - 1)
-            if all(x is None for own in listed for x in own[here]):
-                continue
             found, firsts, bounds = sentences(chunk)
-            ends, _ = runs(found, firsts, bounds)
+            ends, short = runs(found, firsts, bounds)
+            hashes = w.run_hashes(found, firsts, ends)
             for i, (at_sentences, at_words) in enumerate(zip(listed[0][here], listed[1][here], strict=True)):
                 begin, n = found.bounds[i], found.bounds[i + 1] - found.bounds[i]
                 marks = np.zeros(n + 1, np.int64)
+                here_only = slice(bounds[i], bounds[i + 1])
+                own = repeated_inside(hashes[here_only], short[here_only]) + bounds[i]
                 if at_sentences is not None:
-                    own = at_sentences.to_numpy() + bounds[i]
-                    own = own[own < bounds[i + 1]]
-                    np.add.at(marks, firsts[own] - begin, 1)
-                    np.add.at(marks, ends[own] - begin, -1)
+                    own = np.concatenate([own, at_sentences.to_numpy() + bounds[i]])
+                own = own[own < bounds[i + 1]]
+                np.add.at(marks, firsts[own] - begin, 1)
+                np.add.at(marks, ends[own] - begin, -1)
                 if at_words is not None:
                     own = at_words.to_numpy()
                     own = own[own + PASSAGE <= n]
@@ -161,17 +165,17 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, text and n_removed, the words taken out. A text may end up empty. Null and
     empty texts stay as they are, as do rows without an id. Ids should differ: of rows that
-    share one, each counts as the first to hold its text.
+    share one, each counts as the first to hold its text. What a text repeats itself goes too.
     """
     docs = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     hashed = written(docs.where("doc_id is not null").mapInArrow(_spans, f"doc_id {id_type}, spans array<long>"), "spans")
     spans = hashed.select("doc_id", F.posexplode("spans").alias("at", "span")).where("span is not null")
-    first = F.min(F.struct("doc_id", "at")).alias("first")
-    known = spans.groupBy("span").agg(F.count("*").alias("n"), first).where("n > 1").select("span", "first")
-    # Anchors count in their first place too, since passages have to be compared with it.
+    known = spans.groupBy("span").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1").drop("n")
+    # Anchors count in their first place too, since passages have to be compared with it. Runs that
+    # a text repeats itself are found when it is cut.
     shared = written(spans.join(known, "span").withColumn("anchor", F.expr("span & 1 = 1"))
-                     .where("anchor or struct(doc_id, at) <> first").groupBy("doc_id")
+                     .where("anchor or doc_id > first").groupBy("doc_id")
                      .agg(F.collect_list("at").alias("shared"), F.max("anchor").alias("anchored")), "shared")
     passages = docs.join(shared.where("anchored"), "doc_id").select("doc_id", "text", "shared").mapInArrow(
         _passages, f"doc_id {id_type}, at int, span long")

@@ -153,6 +153,26 @@ def test_repeated_spans(spark, no_docs):
     assert repeated_spans.remove_repeated_spans(no_docs).count() == 0
 
 
+def test_repeated_runs_equal_a_plain_search(spark):
+    # Short sentences made up for the test, with runs that documents share or repeat.
+    rng, texts = np.random.default_rng(2), []
+    for _ in range(150):
+        texts.append([f"s{i} go on." for i in rng.integers(0, 40, rng.integers(0, 6))])
+        if len(texts) > 9 and rng.random() < 0.5:
+            texts[-1] += texts[rng.integers(len(texts) - 1)][:6]
+    texts += [["Yes.", "No.", "Oh.", "Ok."]] * 3
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.text.strip() for r in repeated_spans.remove_repeated_spans(docs.repartition(5)).collect()}
+    first, expected = {}, {}
+    for i, text in enumerate(texts):
+        gone = set()
+        for k in range(len(text) - 2):
+            doc, at = first.setdefault(tuple(text[k:k + 3]), (i, k))
+            gone.update(range(k, k + 3) if doc < i or k - at >= 3 else ())
+        expected[i] = " ".join(x for k, x in enumerate(text) if k not in gone)
+    assert got == expected and sum(got[i] != " ".join(t) for i, t in enumerate(texts)) > 20
+
+
 def test_repeated_passages_wherever_they_begin(spark):
     # Passages made up for the test: without full stops, of short sentences, and one word too short.
     plain, short = [f"p{i}" for i in range(70)], [f"s{i}!!" for i in range(51)]
