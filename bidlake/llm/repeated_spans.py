@@ -169,7 +169,8 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    hashed = written(docs.where("doc_id is not null").mapInArrow(_spans, f"doc_id {id_type}, spans array<long>"), "spans")
+    known_ids = docs.where("doc_id is not null")
+    hashed = written(known_ids.mapInArrow(_spans, f"doc_id {id_type}, spans array<long>"), "spans")
     spans = hashed.select("doc_id", F.posexplode("spans").alias("at", "span")).where("span is not null")
     known = spans.groupBy("span").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1").drop("n")
     # Anchors count in their first place too, since passages have to be compared with it. Runs that
@@ -177,13 +178,16 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     shared = written(spans.join(known, "span").withColumn("anchor", F.expr("span & 1 = 1"))
                      .where("anchor or doc_id > first").groupBy("doc_id")
                      .agg(F.collect_list("at").alias("shared"), F.max("anchor").alias("anchored")), "shared")
-    passages = docs.join(shared.where("anchored"), "doc_id").select("doc_id", "text", "shared").mapInArrow(
+    passages = known_ids.join(shared.where("anchored"), "doc_id").select("doc_id", "text", "shared").mapInArrow(
         _passages, f"doc_id {id_type}, at int, span long")
     # Rank, not row number: rows that share an id and a place are all the first.
     repeated = (passages.withColumn("place", F.rank().over(Window.partitionBy("span").orderBy("doc_id", "at")))
                 .where("place > 1").groupBy("doc_id").agg(F.collect_list("at").alias("passages")))
     places = shared.join(repeated, "doc_id", "left").select("doc_id", "shared", "passages")
-    return docs.join(places, "doc_id", "left").select("doc_id", "text", "shared", "passages").mapInArrow(
+    # Both joins take the same rows of docs, so that Spark shuffles the texts once.
+    without_id = docs.where("doc_id is null").withColumns({c: F.lit(None).cast("array<int>") for c in ("shared", "passages")})
+    placed = known_ids.join(places, "doc_id", "left").select("doc_id", "text", "shared", "passages")
+    return placed.unionAll(without_id).mapInArrow(
         _cut, f"doc_id {id_type}, text string, n_removed long")
 
 

@@ -147,9 +147,9 @@ def test_repeated_spans(spark, no_docs):
     passage = "The first sentence has seven words here. Then comes another one of eight words. " \
               "A third closes it with a few more words."
     texts = [f"Own start of this text. {passage} Own end.", f"Other. {passage}\nTail stays.", passage, None, "", "Hm. Hm. Hm. Hm."]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs = spark.createDataFrame([*enumerate(texts), (None, passage)], "doc_id long, text string")
     got = {r.doc_id: r.text for r in repeated_spans.remove_repeated_spans(docs).collect()}
-    assert got == {0: texts[0], 1: "Other. Tail stays.", 2: "", 3: None, 4: "", 5: texts[5]}
+    assert got == {0: texts[0], 1: "Other. Tail stays.", 2: "", 3: None, 4: "", 5: texts[5], None: passage}
     assert repeated_spans.remove_repeated_spans(no_docs).count() == 0
 
 
