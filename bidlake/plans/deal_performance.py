@@ -41,6 +41,7 @@ from bidlake.operators.aggregates import collapse_flags, scaled_counts
 from bidlake.operators.maintenance import conform
 from bidlake.refsql import reference_sql
 from bidlake.session import new_work_dir
+from bidlake.sources.batches import AdditiveTable
 from bidlake.sources.schemas import (
     BID_AMOUNT, DEAL_GRAIN, DEAL_REQUIRED, DIMENSIONS, REVENUE, SCHEMAS,
 )
@@ -199,9 +200,9 @@ def deal_performance_all_days(src: DealSources, rates: DataFrame) -> DataFrame:
         F.col("event_day").cast("string").alias("etl_batch_tag"), *DEAL_GRAIN, *MEASURE_TYPES)
 
 
-def deal_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The deal aggregate stored at ``path``, partitioned by day."""
-    return PartitionedTable(spark, path, "event_day", SCHEMAS["deal_performance"])
+def deal_table(spark: SparkSession, path: str) -> AdditiveTable:
+    """The deal aggregate stored at ``path``, partitioned by day; hourly loads add batches to it."""
+    return AdditiveTable(spark, path, "event_day", SCHEMAS["deal_performance"], DEAL_GRAIN, list(MEASURE_TYPES))
 
 
 def replace_batch(target: PartitionedTable, rows: DataFrame, tag: str) -> int | None:

@@ -5,9 +5,10 @@ rebuilds the day when the hour was already loaded or arrives late (rebuild),
 as decided by ``operators.maintenance.load_window`` from the target's own
 high-water mark.  Only ``b``'s day is written:
 
-* forward -- the day's old rows and the new hour are merged grain by grain
-  (NULL-safe) and the day partition is replaced in one dynamic-overwrite job;
-  at scale this reads one hour of input and one day of the aggregate;
+* forward -- the new hour is added to the day as a batch of its own, in one step.
+  Readers merge it with the day's other rows grain by grain (NULL-safe).  So a load
+  costs what its hour holds, however much the day holds already.  The load of the
+  day's last hour then stores the merged day;
 * rebuild -- the range from midnight is recomputed, staged, and swapped in
   for the day (an empty result clears the day).
 
@@ -30,15 +31,16 @@ from bidlake.operators.aggregates import high_water_mark
 from bidlake.operators.maintenance import conform, load_window, merge_additive
 from bidlake.plans.deal_performance import FLAGS, deal_performance_window, hourly_deltas, rates_by_hour
 from bidlake.session import new_work_dir
+from bidlake.sources.batches import AdditiveTable
 from bidlake.sources.schemas import DEAL_GRAIN, DEAL_MEASURES, DEAL_REQUIRED, SCHEMAS
-from bidlake.sources.sinks import PartitionedTable
 from bidlake.sources.tables import DealSources, read_table
 
 # Measures that one logged request stands for many of.
 REQUEST_COUNTS = ["bid_request_count", *FLAGS.values()]
+LAST_HOUR = 23
 
 
-def hourly_load(target: PartitionedTable, src: DealSources, batch_hour, rate: int,
+def hourly_load(target: AdditiveTable, src: DealSources, batch_hour, rate: int,
                 before_commit: Callable[[], None] | None = None, deltas: DataFrame | None = None) -> Row:
     """Apply batch hour ``batch_hour`` to the aggregate; returns the load window row.
 
@@ -50,8 +52,7 @@ def hourly_load(target: PartitionedTable, src: DealSources, batch_hour, rate: in
     b = as_datetime(batch_hour)
     day = b.date()
     with target.writer_lock():
-        current = target.read()
-        window = load_window(current, b).first()
+        window = load_window(target.tags(), b).first()
         if window.mode == "forward" and deltas is not None:
             delta = deltas.where(F.col("event_hour") == ts_lit(b)).select(
                 F.lit(window.output_tag).alias("etl_batch_tag"), *DEAL_GRAIN, *DEAL_MEASURES)
@@ -60,21 +61,21 @@ def hourly_load(target: PartitionedTable, src: DealSources, batch_hour, rate: in
         delta = conform(delta.where(F.col("event_day") == date_lit(day)), SCHEMAS["deal_performance"],
                         DEAL_REQUIRED, "deal_performance")
         if window.mode == "forward":
-            old = current.where(F.col("event_day") == date_lit(day))
-            target.replace_partitions(
-                merge_additive(old, delta, DEAL_GRAIN, DEAL_MEASURES, window.output_tag), [day], before_commit)
+            target.add_batch(delta, day, before_commit)
+            if b.hour == LAST_HOUR:
+                target.fold(day)
         else:
             target.replace_partitions(delta, [day], before_commit)
     return window
 
 
-def run_hours(target: PartitionedTable, src: DealSources, hours: Iterable, rate: int,
+def run_hours(target: AdditiveTable, src: DealSources, hours: Iterable, rate: int,
               deltas: DataFrame | None = None) -> list[Row]:
     """Load batch hours one after the other, each committed before the next."""
     return [hourly_load(target, src, h, rate, deltas=deltas) for h in hours]
 
 
-def run_rated_hours(target: PartitionedTable, src: DealSources, hours: list, rates: DataFrame) -> list[Row]:
+def run_rated_hours(target: AdditiveTable, src: DealSources, hours: list, rates: DataFrame) -> list[Row]:
     """Load batch hours one after the other, each scaled by the sample rate in force at it.
 
     ``rates`` holds one row per change of the inverse sample rate.  A load that rebuilds its day scales
@@ -98,7 +99,7 @@ def stage_hourly_deltas(spark: SparkSession, src: DealSources, first, last, rate
     return spark.read.parquet(path)
 
 
-def catch_up(target: PartitionedTable, src: DealSources, first, last, rate: int) -> list[dt.date]:
+def catch_up(target: AdditiveTable, src: DealSources, first, last, rate: int) -> list[dt.date]:
     """Apply the missed forward hours [first, last] in one pass; returns the days written.
 
     The result equals ``hourly_load`` for each of these hours in order, but every
@@ -109,7 +110,7 @@ def catch_up(target: PartitionedTable, src: DealSources, first, last, rate: int)
     first, last = as_datetime(first), as_datetime(last)
     with target.writer_lock():
         current = target.read()
-        mark = high_water_mark(current).first()[0]
+        mark = high_water_mark(target.tags()).first()[0]
         if mark is None or first <= mark:
             raise ValueError(f"a catch-up from {first} needs an aggregate loaded up to an earlier hour, not {mark}")
         own_day = stage_hourly_deltas(target.spark, src, first, last, rate).where(

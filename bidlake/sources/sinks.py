@@ -60,6 +60,17 @@ def _escape_path(text: str) -> str:
     return "".join(f"%{ord(c):02X}" if c in _PATH_SPECIAL or ord(c) < 32 else c for c in text)
 
 
+def partition_folder(column: str, value) -> str:
+    """Name of the folder that holds partition ``value``."""
+    if isinstance(value, dt.datetime):
+        text = value.isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = value.isoformat()
+    else:
+        text = str(value)
+    return f"{column}={_escape_path(text)}"
+
+
 def _sql_literal(value, dtype: T.DataType) -> str:
     if value is None:
         raise ValueError("a partition value cannot be NULL")
@@ -126,7 +137,7 @@ class PartitionedTable:
     def _pending(self) -> dict | None:
         """The staged copy and the partitions of a swap that has not been completed."""
         fs, path = _fs(self.spark, f"{self.path}_swap.json")
-        if not fs.exists(path):
+        if not fs.exists(path) or fs.getFileStatus(path).getLen() <= len("{}"):
             return None
         text = "\n".join(r[0] for r in self.spark.read.text(str(path)).collect())
         found = json.loads(text or "{}")
@@ -138,8 +149,11 @@ class PartitionedTable:
 
     def _swap(self, staged: DataFrame, partitions: list, filled: list) -> None:
         if filled:
-            self.overwrite_partitions(staged)
+            self.overwrite_partitions(staged, rebalance=len(filled) > 1)
         self.clear_partitions([v for v in partitions if v not in filled and self.partition_exists(v)])
+        self._close_swap(partitions)
+
+    def _close_swap(self, partitions: list) -> None:
         self._record()
 
     def recover(self) -> bool:
@@ -153,13 +167,11 @@ class PartitionedTable:
         return True
 
     def partition_exists(self, value) -> bool:
-        if isinstance(value, dt.datetime):
-            text = value.isoformat(sep=" ")
-        elif isinstance(value, dt.date):
-            text = value.isoformat()
-        else:
-            text = str(value)
-        return path_exists(self.spark, f"{self.path}/{self.partition_col}={_escape_path(text)}")
+        return path_exists(self.spark, f"{self.path}/{partition_folder(self.partition_col, value)}")
+
+    def has_batches(self) -> bool:
+        """Whether rows of the table lie outside its folder, to be added by readers."""
+        return False
 
     # -- writing ---------------------------------------------------------
     def _for_write(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
@@ -241,7 +253,7 @@ class PartitionedTable:
         the rows were written directly).
         """
         present = [v for v in values if self.partition_exists(v)]
-        if not present and before_commit is None:
+        if not present and before_commit is None and not self.has_batches():
             # Nothing to clear: one write, through the cheaper append
             # protocol when the table does not exist yet.
             if self.exists():
