@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidlake.plans.deal_performance import deal_table
-from bidlake.plans.hourly_load import hourly_load
+from bidlake.plans.hourly_load import hourly_load, run_rated_hours
 from bidlake.session import new_work_dir
 from bidlake.sources.schemas import SCHEMAS
 from bidlake.sources.tables import DealSources
@@ -71,3 +71,11 @@ def test_a_swap_stopped_before_its_batches_are_cleared_counts_none_twice(spark,
 def test_replacing_a_day_takes_its_batches_away(spark, table):
     table.replace_partitions(table.read().where(F.lit(False)), [DAY])
     assert held(table) == [] and not table.has_batches()
+
+
+def test_hours_at_changing_rates_leave_the_stored_day_alone(spark, table):
+    files = set(spark.read.parquet(table.path).inputFiles())
+    rates = spark.createDataFrame([(dt.datetime(2024, 4, 1, 5), 3)], "effective_from timestamp_ntz, inverse_sample_rate long")
+    run_rated_hours(table, sources(spark), [dt.datetime(2024, 4, 1, h) for h in (4, 5)], rates)
+    assert set(spark.read.parquet(table.path).inputFiles()) == files
+    assert held(table) == [("d1", 6, "05"), ("d2", 1, "02")]
