@@ -79,3 +79,12 @@ def test_hours_at_changing_rates_leave_the_stored_day_alone(spark, table):
     run_rated_hours(table, sources(spark), [dt.datetime(2024, 4, 1, h) for h in (4, 5)], rates)
     assert set(spark.read.parquet(table.path).inputFiles()) == files
     assert held(table) == [("d1", 6, "05"), ("d2", 1, "02")]
+
+
+def test_hours_after_a_restart_leave_the_rebuilt_day_alone(spark, table):
+    hourly_load(table, sources(spark), dt.datetime(2024, 4, 1, 3), 1)
+    assert not table.has_batches()
+    files = set(spark.read.parquet(table.path).inputFiles())
+    hourly_load(table, sources(spark), dt.datetime(2024, 4, 1, 4), 1)
+    assert set(spark.read.parquet(table.path).inputFiles()) == files
+    assert held(table) == [("d1", 5, "04"), ("d2", 1, "03")]
