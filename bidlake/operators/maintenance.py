@@ -46,6 +46,23 @@ def _q(name: str) -> str:
     return f"`{name}`"
 
 
+def _sum_or_null(measure: str, kind: str) -> str:
+    """SQL text of a measure's sum, which is NULL if any of its values is."""
+    return f"CAST(CASE WHEN max(CAST({_q(measure)} IS NULL AS INT)) = 1 THEN NULL ELSE sum({_q(measure)}) END AS {kind})"
+
+
+def add_up(deltas: DataFrame, keys: list[str], measures: list[str], tags: list[str], tag_col: str = "etl_batch_tag") -> DataFrame:
+    """``merge_additive`` of ``deltas`` into nothing; ``tags`` lists all their tags.
+
+    A tag counts by its place in the sorted list.  With numbers alone to aggregate, Spark needs no sorting.
+    """
+    types = {f.name: f.dataType.simpleString() for f in deltas.schema.fields}
+    ordered = F.array(*[F.lit(t) for t in sorted(tags)])
+    summed = deltas.groupBy(*keys).agg(F.max(F.array_position(ordered, F.col(tag_col))).cast("int").alias("_place"),
+                                       *[F.expr(_sum_or_null(m, types[m])).alias(m) for m in measures])
+    return summed.withColumn(tag_col, F.element_at(ordered, F.col("_place"))).select(*deltas.columns)
+
+
 def merge_additive(old: DataFrame, delta: DataFrame, keys: list[str], measures: list[str],
                    tag: str | None = None, tag_col: str = "etl_batch_tag") -> DataFrame:
     """Upsert ``delta`` into ``old`` by adding measures.
@@ -72,8 +89,7 @@ def merge_additive(old: DataFrame, delta: DataFrame, keys: list[str], measures:
         new_tag = f"max(CASE WHEN _from_delta THEN {_q(tag_col)} END)"
     else:
         new_tag = "'" + tag.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    aggs = {m: f"CAST(CASE WHEN max(CAST({_q(m)} IS NULL AS INT)) = 1 THEN NULL ELSE sum({_q(m)}) END "
-               f"AS {types[m]})" for m in measures}
+    aggs = {m: _sum_or_null(m, types[m]) for m in measures}
     aggs[tag_col] = f"CASE WHEN max(_touched) THEN {new_tag} ELSE max({_q(tag_col)}) END"
     merged = both.groupBy(*keys, "_own_group").agg(*[F.expr(f"{e} AS {_q(c)}") for c, e in aggs.items()])
     return merged.selectExpr(*cols)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bidlake.config import DEFAULTS, JobSettings
-from bidlake.functions.expressions import as_datetime, batch_tag, date_lit, ts_lit
+from bidlake.functions.expressions import as_datetime, batch_tag, date_lit
 from bidlake.operators.aggregates import high_water_mark
 from bidlake.operators.maintenance import conform, load_window, merge_additive
 from bidlake.plans.deal_performance import FLAGS, deal_performance_window, hourly_deltas, rates_by_hour
@@ -41,38 +41,39 @@ LAST_HOUR = 23
 
 
 def hourly_load(target: AdditiveTable, src: DealSources, batch_hour, rate: int,
-                before_commit: Callable[[], None] | None = None, deltas: DataFrame | None = None) -> Row:
+                before_commit: Callable[[], None] | None = None, prepared: str | None = None) -> Row:
     """Apply batch hour ``batch_hour`` to the aggregate; returns the load window row.
 
     Rows of the new range that fall on another day than the batch hour's are
-    not written: a load changes only its own day.  ``deltas`` may hold the
-    precomputed one-hour results (``hourly_deltas``) that a forward load
-    then reads instead of recomputing its hour.
+    not written: a load changes only its own day.  ``prepared`` may name the
+    folder of ``prepare_hours``, from which a forward load then takes its
+    batch instead of computing its hour.
     """
     b = as_datetime(batch_hour)
     day = b.date()
     with target.writer_lock():
         window = load_window(target.tags(), b).first()
-        if window.mode == "forward" and deltas is not None:
-            delta = deltas.where(F.col("event_hour") == ts_lit(b)).select(
-                F.lit(window.output_tag).alias("etl_batch_tag"), *DEAL_GRAIN, *DEAL_MEASURES)
+        if window.mode == "forward" and prepared is not None:
+            if before_commit is not None:
+                before_commit()
+            target.publish(prepared, day, window.output_tag)
         else:
             delta = deal_performance_window(src, window.start_hour, window.end_hour, rate, window.output_tag)
-        delta = conform(delta.where(F.col("event_day") == date_lit(day)), SCHEMAS["deal_performance"],
-                        DEAL_REQUIRED, "deal_performance")
-        if window.mode == "forward":
-            target.add_batch(delta, day, before_commit)
-            if b.hour == LAST_HOUR:
-                target.fold(day)
-        else:
-            target.replace_partitions(delta, [day], before_commit)
+            delta = conform(delta.where(F.col("event_day") == date_lit(day)), SCHEMAS["deal_performance"],
+                            DEAL_REQUIRED, "deal_performance")
+            if window.mode == "forward":
+                target.add_batch(delta, day, before_commit)
+            else:
+                target.replace_partitions(delta, [day], before_commit)
+        if window.mode == "forward" and b.hour == LAST_HOUR:
+            target.fold(day)
     return window
 
 
 def run_hours(target: AdditiveTable, src: DealSources, hours: Iterable, rate: int,
-              deltas: DataFrame | None = None) -> list[Row]:
+              prepared: str | None = None) -> list[Row]:
     """Load batch hours one after the other, each committed before the next."""
-    return [hourly_load(target, src, h, rate, deltas=deltas) for h in hours]
+    return [hourly_load(target, src, h, rate, prepared=prepared) for h in hours]
 
 
 def run_rated_hours(target: AdditiveTable, src: DealSources, hours: list, rates: DataFrame) -> list[Row]:
@@ -82,10 +83,24 @@ def run_rated_hours(target: AdditiveTable, src: DealSources, hours: list, rates:
     the whole day with the rate of its own hour.
     """
     calendar = target.spark.createDataFrame([(h,) for h in hours], "event_hour timestamp_ntz")
-    in_force = {r.event_hour: r.rate for r in rates_by_hour(calendar, rates).collect()}
-    deltas = stage_hourly_deltas(target.spark, src, hours[0], hours[-1], 1)
-    return [hourly_load(target, src, h, in_force[h], deltas=deltas.withColumns(
-        {c: F.col(c) * F.lit(in_force[h]) for c in REQUEST_COUNTS})) for h in hours]
+    by_hour = rates_by_hour(calendar, rates)
+    in_force = {r.event_hour: r.rate for r in by_hour.collect()}
+    deltas = hourly_deltas(src, hours[0], hours[-1], 1).join(F.broadcast(by_hour), "event_hour", "left") \
+        .withColumns({c: F.col(c) * F.col("rate") for c in REQUEST_COUNTS})
+    prepared = target.prepare_batches(_own_day_batches(deltas))
+    return [hourly_load(target, src, h, in_force[h], prepared=prepared) for h in hours]
+
+
+def prepare_hours(target: AdditiveTable, src: DealSources, first, last, rate: int) -> str:
+    """Compute the batches of the hours [first, last] in one pass; each forward load then only publishes its own."""
+    return target.prepare_batches(_own_day_batches(hourly_deltas(src, first, last, rate)))
+
+
+def _own_day_batches(deltas: DataFrame) -> DataFrame:
+    """Rows of one-hour results that fall on the day of their hour, each tagged with its hour."""
+    own_day = deltas.where(F.col("event_day") == F.to_date("event_hour"))
+    return conform(own_day.withColumn("etl_batch_tag", batch_tag(F.col("event_hour"))), SCHEMAS["deal_performance"],
+                   DEAL_REQUIRED, "deal_performance")
 
 
 def stage_hourly_deltas(spark: SparkSession, src: DealSources, first, last, rate: int) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bidlake.operators.maintenance import merge_additive
-from bidlake.sources.sinks import PartitionedTable, _fs, partition_folder, remove_own_path
+from bidlake.operators.maintenance import add_up, merge_additive
+from bidlake.session import new_work_dir
+from bidlake.sources.sinks import PartitionedTable, _fs, partition_folder, path_exists, remove_own_path
 
 
 class AdditiveTable(PartitionedTable):
@@ -53,14 +54,51 @@ class AdditiveTable(PartitionedTable):
         stored, folders = super().read(), self._open_folders()
         if not folders:
             return stored
-        is_open = F.coalesce(F.col(self.partition_col).isin([F.lit(v).cast(self._pdtype) for v in folders]), F.lit(False))
-        return stored.where(~is_open).unionByName(
-            merge_additive(stored.where(is_open), self._batches(folders), self.keys, self.measures, tag_col=self.tag_col))
+        # Partitions that hold batches alone need no comparison with stored rows.
+        held = {v: f for v, f in folders.items() if super(AdditiveTable, self).partition_exists(v)}
+        fresh = {v: f for v, f in folders.items() if v not in held}
+        found = stored
+        if held:
+            is_open = F.coalesce(F.col(self.partition_col).isin([F.lit(v).cast(self._pdtype) for v in held]), F.lit(False))
+            found = stored.where(~is_open).unionByName(
+                merge_additive(stored.where(is_open), self._batches(held), self.keys, self.measures, tag_col=self.tag_col))
+        if fresh:
+            found = found.unionByName(add_up(self._batches(fresh), self.keys, self.measures, self._batch_tags(fresh), self.tag_col))
+        return found
+
+    def _batch_tags(self, folders: dict[str, str]) -> list[str]:
+        names = {f.getPath().getName() for folder in folders.values() for f in _fs(self.spark, folder)[0].listStatus(_fs(self.spark, folder)[1])}
+        return sorted(unquote(n.partition("=")[2]) for n in names if n.startswith(f"{self.tag_col}="))
 
     def tags(self) -> DataFrame:
-        """The tags of all rows, without adding batches up."""
+        """Each tag of the table's rows once, without adding batches up."""
         stored, folders = super().read().select(self.tag_col), self._open_folders()
-        return stored.union(self._batches(folders).select(self.tag_col)) if folders else stored
+        return (stored.union(self._batches(folders).select(self.tag_col)) if folders else stored).distinct()
+
+    def prepare_batches(self, rows: DataFrame) -> str:
+        """Write the batches of many partitions and tags at once, unseen by readers; returns their folder for ``publish``."""
+        folder = new_work_dir(self.spark, "prepared_batches")
+        (rows.select(*[f.name for f in self.schema.fields]).hint("rebalance", self.partition_col, self.tag_col)
+         .write.partitionBy(self.partition_col, self.tag_col).parquet(folder))
+        return folder
+
+    def publish(self, prepared: str, value, tag: str) -> None:
+        """Make the prepared batch of ``value`` and ``tag`` part of the table by moving its folder, in one step.
+
+        A tag without prepared rows adds nothing.  A batch of the same tag is replaced.
+        """
+        place = f"{partition_folder(self.partition_col, value)}/{partition_folder(self.tag_col, tag)}"
+        fs, source = _fs(self.spark, f"{prepared}/{place}")
+        if not fs.exists(source):
+            return
+        if path_exists(self.spark, f"{self._batch_root}/{place}"):
+            rows = self.spark.read.schema(self.schema).option("basePath", prepared).parquet(str(source))
+            self.add_batch(rows.select(*[f.name for f in self.schema.fields]), value)
+            return
+        goal = _fs(self.spark, f"{self._batch_root}/{place}")[1]
+        fs.mkdirs(goal.getParent())
+        if not fs.rename(source, goal):
+            raise OSError(f"could not move {source} to {goal}")
 
     def add_batch(self, rows: DataFrame, value, before_commit=None) -> None:
         """Add ``rows``, which all lie in partition ``value`` and have one tag; a batch of the same tag is replaced.

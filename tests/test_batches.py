@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidlake.plans.deal_performance import deal_table
-from bidlake.plans.hourly_load import hourly_load, run_rated_hours
+from bidlake.plans.hourly_load import hourly_load, prepare_hours, run_hours, run_rated_hours
 from bidlake.session import new_work_dir
 from bidlake.sources.schemas import SCHEMAS
 from bidlake.sources.tables import DealSources
@@ -88,3 +88,44 @@ def test_hours_after_a_restart_leave_the_rebuilt_day_alone(spark, table):
     hourly_load(table, sources(spark), dt.datetime(2024, 4, 1, 4), 1)
     assert set(spark.read.parquet(table.path).inputFiles()) == files
     assert held(table) == [("d1", 5, "04"), ("d2", 1, "03")]
+
+
+def test_prepared_hours_are_published_as_they_were_written(spark, table):
+    hours = [dt.datetime(2024, 4, 1, h) for h in (4, 5)]
+    prepared = prepare_hours(table, sources(spark), hours[0], hours[-1], 1)
+    names = {f.rpartition("/")[2] for f in spark.read.parquet(prepared).inputFiles()}
+    run_hours(table, sources(spark), hours, 1, prepared)
+    assert names and names <= {f.rpartition("/")[2] for f in table.read().inputFiles()}
+    assert held(table) == [("d1", 6, "05"), ("d2", 1, "02")]
+
+
+def test_a_prepared_hour_replaces_a_batch_of_its_tag(spark, table):
+    prepared = prepare_hours(table, sources(spark), dt.datetime(2024, 4, 1, 3), dt.datetime(2024, 4, 1, 3), 1)
+    before = held(table)
+    table.publish(prepared, DAY, "2024-04-01T03:00:00")
+    table.publish(prepared, DAY, "2024-04-01T09:00:00")
+    assert held(table) == before
+
+
+def test_a_stopped_load_publishes_nothing(spark, table):
+    def stop():
+        raise KeyboardInterrupt
+    hour, before = dt.datetime(2024, 4, 1, 4), held(table)
+    prepared = prepare_hours(table, sources(spark), hour, hour, 1)
+    with pytest.raises(KeyboardInterrupt):
+        hourly_load(table, sources(spark), hour, 1, before_commit=stop, prepared=prepared)
+    assert held(table) == before
+    hourly_load(table, sources(spark), hour, 1, prepared=prepared)
+    assert held(table) == [("d1", 5, "04"), ("d2", 1, "02")]
+
+
+def test_a_day_of_batches_alone_is_summed_without_a_window(spark):
+    target = deal_table(spark, new_work_dir(spark, "t_batches"))
+    hourly_load(target, sources(spark), dt.datetime(2024, 3, 31), 1)
+    target.add_batch(target.read().where(F.lit(False)), DAY)
+    for h in (1, 2):
+        rows = [(f"2024-04-01T0{h}:00:00", DAY, "s", "d", "p", None, "m", "b", 1, None if h == 1 else 2, 0, 0, h, None, 0, 0, None)]
+        target.add_batch(spark.createDataFrame(rows, SCHEMAS["deal_performance"]), DAY)
+    row = target.read().where(F.col("event_day") == F.lit(DAY)).first()
+    assert (row.etl_batch_tag, row.country_code, row.bid_count, row.native_bid_request_count) == ("2024-04-01T02:00:00", None, 3, None)
+    assert "Window" not in target.read()._jdf.queryExecution().toString()
