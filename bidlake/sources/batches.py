@@ -67,13 +67,17 @@ class AdditiveTable(PartitionedTable):
         return found
 
     def _batch_tags(self, folders: dict[str, str]) -> list[str]:
-        names = {f.getPath().getName() for folder in folders.values() for f in _fs(self.spark, folder)[0].listStatus(_fs(self.spark, folder)[1])}
+        fs, _ = _fs(self.spark, self._batch_root)
+        names = {f.getPath().getName() for folder in folders.values() for f in fs.listStatus(_fs(self.spark, folder)[1])}
         return sorted(unquote(n.partition("=")[2]) for n in names if n.startswith(f"{self.tag_col}="))
 
     def tags(self) -> DataFrame:
-        """Each tag of the table's rows once, without adding batches up."""
-        stored, folders = super().read().select(self.tag_col), self._open_folders()
-        return (stored.union(self._batches(folders).select(self.tag_col)) if folders else stored).distinct()
+        """The tags of the table's rows; those of open batches are taken from the names of their folders."""
+        stored, folders = super().read().select(self.tag_col).distinct(), self._open_folders()
+        if not folders:
+            return stored
+        named = F.array(*[F.lit(t) for t in self._batch_tags(folders)])
+        return stored.union(self.spark.range(1).select(F.explode(named)))
 
     def prepare_batches(self, rows: DataFrame) -> str:
         """Write the batches of many partitions and tags at once, unseen by readers; returns their folder for ``publish``."""

@@ -129,3 +129,8 @@ def test_a_day_of_batches_alone_is_summed_without_a_window(spark):
     row = target.read().where(F.col("event_day") == F.lit(DAY)).first()
     assert (row.etl_batch_tag, row.country_code, row.bid_count, row.native_bid_request_count) == ("2024-04-01T02:00:00", None, 3, None)
     assert "Window" not in target.read()._jdf.queryExecution().toString()
+
+
+def test_the_mark_is_found_without_reading_batches(spark, table):
+    assert {r[0][11:13] for r in table.tags().collect()} == {"00", "01", "02", "03"}
+    assert not [f for f in table.tags().inputFiles() if f"{table.path}_batches" in f]
