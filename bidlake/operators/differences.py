@@ -51,7 +51,8 @@ def table_differences(before: DataFrame, after: DataFrame, partition: str, part:
     parts = unequal_parts(before, after, [partition, part], columns)
     sides = _within(before.withColumn("_side", F.lit(-1)).unionByName(after.withColumn("_side", F.lit(1))), parts)
 
-    kinds = sides.groupBy(*columns).agg(
+    # Dealt out by grain, the rows serve both groupings without another shuffle.
+    kinds = sides.repartition(*grain).groupBy(*columns).agg(
         F.sum("_side").alias("_net"), F.count_if(F.col("_side") < 0).alias("_old"), F.count_if(F.col("_side") > 0).alias("_new"))
 
     def moved(measure: str) -> Column:

@@ -63,7 +63,7 @@ OUTPUT_COLUMNS = ["etl_batch_tag", *DEAL_GRAIN, *MEASURE_TYPES]
 
 
 def deal_request_counts(imps: DataFrame, impressions: DataFrame, start, end,
-                        lookback_hours: int = 0, rate: int = 1, each_hour: bool = False) -> DataFrame:
+                        lookback_hours: int = 0, rate: int = 1, each_hour: bool = False, summed: bool = True) -> DataFrame:
     """Sampled bid-request counts per hour, source, deal and dimensions.
 
     Imps of hours [start, end] pair with every impression row of their
@@ -76,6 +76,8 @@ def deal_request_counts(imps: DataFrame, impressions: DataFrame, start, end,
     With ``each_hour`` every hour of the range is counted as a one-hour
     range of its own: imps pair only with impressions of their own hour (the
     join key is the request id and the hour), in one pass over the range.
+
+    Without ``summed`` each request keeps a row of its own, for a caller that adds them up with other measures.
     """
     start, end = as_datetime(start), as_datetime(end)
     requests = imps.where(hour_range("bid_request_hour", start, end)).select(
@@ -89,10 +91,10 @@ def deal_request_counts(imps: DataFrame, impressions: DataFrame, start, end,
         pairs = requests.join(lookup, ["adserver_request_id", "bid_request_hour"], "left")
     else:
         pairs = requests.join(lookup.select("adserver_request_id", *DIMENSIONS), "adserver_request_id", "left")
-    return _count_pairs(pairs, rate)
+    return _count_pairs(pairs, rate, summed)
 
 
-def _count_pairs(pairs: DataFrame, rate: int) -> DataFrame:
+def _count_pairs(pairs: DataFrame, rate: int, summed: bool = True) -> DataFrame:
     """Request counts of imps that have been paired with their impression dimensions."""
     rows = pairs.select(
         F.col("bid_request_hour").alias("event_hour"),
@@ -104,7 +106,10 @@ def _count_pairs(pairs: DataFrame, rate: int) -> DataFrame:
     rows = fill_unknown(rows.withColumn("deal_id", with_no_deal(F.col("deal_id"))), UNKNOWN_DIMENSIONS)
     grain = ["event_hour", "event_day", "source_id", "deal_id", *DIMENSIONS]
     per_request = collapse_flags(rows, [*grain[:2], "adserver_request_id", *grain[2:]], list(FLAGS))
-    return scaled_counts(per_request, grain, FLAGS, rate, "bid_request_count")
+    if summed:
+        return scaled_counts(per_request, grain, FLAGS, rate, "bid_request_count")
+    r = F.lit(int(rate)).cast("bigint")
+    return per_request.select(*grain, r.alias("bid_request_count"), *[F.when(F.col(f) == 1, r).alias(n) for f, n in FLAGS.items()])
 
 
 def _finish(aligned: DataFrame, tag: str) -> DataFrame:
@@ -121,7 +126,7 @@ def deal_performance_window(src: DealSources, start, end, rate: int, tag: str,
     rows for both days.  Fact dimensions are used as they are (NULL groups
     with NULL).  Every row carries ``tag``; absent measures are 0.
     """
-    requests = deal_request_counts(src.imps, src.impressions, start, end, lookback_hours, rate)
+    requests = deal_request_counts(src.imps, src.impressions, start, end, lookback_hours, rate, summed=False)
     bids = src.bids.where(hour_range("event_hour", start, end)).select(
         *DEAL_GRAIN, "bid_count", "bid_amount_usd")
     beacons = src.beacons.where(hour_range("event_hour", start, end)).select(
@@ -137,7 +142,7 @@ def hourly_deltas(src: DealSources, first, last, rate: int) -> DataFrame:
     tag.  A catch-up of many forward hours computes its inputs once this way
     instead of once per hour.
     """
-    requests = deal_request_counts(src.imps, src.impressions, first, last, 0, rate, each_hour=True)
+    requests = deal_request_counts(src.imps, src.impressions, first, last, 0, rate, each_hour=True, summed=False)
     bids = src.bids.where(hour_range("event_hour", first, last)).select(
         "event_hour", *DEAL_GRAIN, "bid_count", "bid_amount_usd")
     beacons = src.beacons.where(hour_range("event_hour", first, last)).select(
@@ -155,7 +160,7 @@ def deal_performance_daily(src: DealSources, day, rate: int) -> DataFrame:
     d = as_date(day)
     midnight = as_datetime(d)
     requests = deal_request_counts(src.imps, src.impressions, midnight,
-                                   midnight + dt.timedelta(hours=23), 1, rate)
+                                   midnight + dt.timedelta(hours=23), 1, rate, summed=False)
     bids = src.bids.where(F.col("event_day") == date_lit(d)).select(*DEAL_GRAIN, "bid_count", "bid_amount_usd")
     beacons = src.beacons.where(F.col("event_day") == date_lit(d)).select(
         *DEAL_GRAIN, "impression_rendered_count", "server_impression_count", "exchange_gross_revenue_usd")

@@ -118,7 +118,8 @@ def catch_up(target: AdditiveTable, src: DealSources, first, last, rate: int) ->
     """Apply the missed forward hours [first, last] in one pass; returns the days written.
 
     The result equals ``hourly_load`` for each of these hours in order, but every
-    touched day is merged and swapped in once instead of once per hour.  All
+    touched day is merged and swapped in once instead of once per hour, the
+    earliest first; after a stop, go on from the hour behind the mark.  All
     hours must lie after the aggregate's high-water mark, since an older hour
     needs a rebuild of its day.
     """
@@ -128,14 +129,12 @@ def catch_up(target: AdditiveTable, src: DealSources, first, last, rate: int) ->
         mark = high_water_mark(target.tags()).first()[0]
         if mark is None or first <= mark:
             raise ValueError(f"a catch-up from {first} needs an aggregate loaded up to an earlier hour, not {mark}")
-        own_day = stage_hourly_deltas(target.spark, src, first, last, rate).where(
-            F.col("event_day") == F.to_date("event_hour"))
-        days = sorted(r[0] for r in own_day.select("event_day").distinct().collect())
-        if days:
-            delta = conform(own_day.withColumn("etl_batch_tag", batch_tag(F.col("event_hour"))),
-                            SCHEMAS["deal_performance"], DEAL_REQUIRED, "deal_performance")
-            old = current.where(F.col("event_day").isin(days))
-            target.replace_partitions(merge_additive(old, delta, DEAL_GRAIN, DEAL_MEASURES), days)
+        deltas = stage_hourly_deltas(target.spark, src, first, last, rate)
+        days = sorted(r[0] for r in deltas.where(F.col("event_day") == F.to_date("event_hour")).select("event_day").distinct().collect())
+        for day in days:
+            delta = _own_day_batches(deltas.where(F.to_date("event_hour") == date_lit(day)))
+            old = current.where(F.col("event_day") == date_lit(day))
+            target.replace_partitions(merge_additive(old, delta, DEAL_GRAIN, DEAL_MEASURES), [day])
     return days
 
 

@@ -257,7 +257,7 @@ class PartitionedTable:
             # Nothing to clear: one write, through the cheaper append
             # protocol when the table does not exist yet.
             if self.exists():
-                self.overwrite_partitions(rows)
+                self.overwrite_partitions(rows, rebalance=len(values) != 1)
             else:
                 self.append(rows)
             return None

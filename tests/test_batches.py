@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from bidlake.plans.deal_performance import deal_table
+from bidlake.plans.deal_performance import deal_table, hourly_deltas
 from bidlake.plans.hourly_load import hourly_load, prepare_hours, run_hours, run_rated_hours
 from bidlake.session import new_work_dir
 from bidlake.sources.schemas import SCHEMAS
@@ -134,3 +134,9 @@ def test_a_day_of_batches_alone_is_summed_without_a_window(spark):
 def test_the_mark_is_found_without_reading_batches(spark, table):
     assert {r[0][11:13] for r in table.tags().collect()} == {"00", "01", "02", "03"}
     assert not [f for f in table.tags().inputFiles() if f"{table.path}_batches" in f]
+
+
+def test_hourly_results_are_dealt_out_by_grain_once(spark):
+    src = sources(spark)
+    plan = hourly_deltas(src, dt.datetime(2024, 4, 1), dt.datetime(2024, 4, 1, 23), 1)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(event_hour") == 1
