@@ -184,14 +184,23 @@ def _postings(classes: DataFrame, size: int) -> DataFrame:
 
 
 def _split_lists(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows of short and of long lists. Long ones come with their hub."""
+    """Rows of short lists, and each document of a long list with that list's hub.
+
+    Near copies that lack the same shingle of their original have long lists without it, whose own
+    members all differ from one another. So every document proposes the most usual one of all its
+    long lists, and a list takes as its hub what most of its documents propose, a member or not.
+    """
     has = lambda bit: F.count_if(F.col("role").bitwiseAND(bit) > 0)
     sizes = lists.groupBy("token").agg(
         F.count("*").alias("n"), (has(INDEXED) * has(PROBING)).alias("pairs"),
-        F.max(F.struct("usual", "id")).getField("id").alias("hub")).where("pairs > 0 and n > 1")
+        F.max(F.struct("usual", "id")).alias("top")).where("pairs > 0 and n > 1")
     rows = lists.join(sizes, "token")
     short = F.col("pairs") <= F.col("n") * PAIRS_PER_DOCUMENT
-    return rows.where(short).select(*lists.columns), rows.where(~short).select("hub", "id").where("hub <> id")
+    long = written(rows.where(~short).select("token", "id", "top"), "long_lists")
+    proposed = long.groupBy("id").agg(F.max("top").getField("id").alias("hub"))
+    votes = long.join(proposed, "id").groupBy("token", "hub").agg(F.count("*").alias("votes"))
+    hubs = votes.groupBy("token").agg(F.max(F.struct("votes", "hub")).getField("hub").alias("hub"))
+    return rows.where(short).select(*lists.columns), long.join(hubs, "token").select("hub", "id").where("hub <> id").distinct()
 
 
 def _pairs(short: DataFrame) -> DataFrame:
@@ -227,8 +236,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     classes = written(usable.select(F.col("doc_id").alias("id"), "signature").join(first.select("id"), "id"), "classes")
     lists = written(_postings(classes, group_size(similarity)).withColumn("role", F.lit(INDEXED | PROBING)), "postings")
 
+    # Most documents share no list. The texts of the others are joined many times, so they are set apart once.
+    texts = written(docs.join(lists.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
+
     def with_texts(pairs: DataFrame, a: str, b: str) -> DataFrame:
-        side = lambda name: docs.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
+        side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
         return pairs.join(side(b), b).join(side(a), a).select(a, b, f"text_{a}", f"text_{b}")
 
     links, pairs = [], []
@@ -238,7 +250,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
             pairs.append(_pairs(lists))
             break
         pairs.append(_pairs(short))
-        around = written(with_texts(long.distinct(), "hub", "id").mapInArrow(
+        around = written(with_texts(long, "hub", "id").mapInArrow(
             _around_hub(shingle_words, similarity),
             f"hub {id_type}, id {id_type}, linked boolean, n_indexed int, n_probing int, differ array<long>"), "hubs")
         if around.isEmpty():

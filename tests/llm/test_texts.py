@@ -103,6 +103,16 @@ def components_by_force(texts, size, similarity):
     return {i: (len(sets[i]), root[i], root[i] == i) for i in texts}
 
 
+def test_long_lists_of_one_group_share_a_hub(spark):
+    both = near_duplicates.INDEXED | near_duplicates.PROBING
+    rows = [(i, 9.0 if i == 0 else 1.0, 1, both) for i in range(41)]  # an original and its near copies
+    rows += [(i, 1.0, 2, both) for i in range(1, 21)]  # copies that lack the same part of it
+    rows += [(i, 1.0, 3, both) for i in (50, 51)]
+    short, long = near_duplicates._split_lists(spark.createDataFrame(rows, "id long, usual float, token long, role int"))
+    assert sorted(map(tuple, long.collect())) == [(0, i) for i in range(1, 41)]
+    assert sorted(r.id for r in short.collect()) == [50, 51]
+
+
 def test_near_duplicates_with_a_large_group(spark, odd_docs, no_docs):
     texts = dict(enumerate(ODD))
     base = [f"w{i}" for i in range(80)]
