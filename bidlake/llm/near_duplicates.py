@@ -6,7 +6,7 @@
    texts agree on some whole group, while unrelated ones that share a common phrase hardly ever do.
    Candidates then have to agree on at least `matches` of all coordinates.
 3. The documents of a short posting list are compared pair by pair. In a long list, such
-   as that of thousands of near copies, each is compared with one member, the hub. What
+   as that of thousands of near copies, each is compared with one document, the hub. What
    is similar to the hub is connected. Any other document can only be similar to one
    that differs from the hub in some of the same shingles, so documents are posted again
    under the shingles in which they differ. That finds every pair without trying all.
