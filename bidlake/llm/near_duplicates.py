@@ -9,7 +9,7 @@
    as that of thousands of near copies, each is compared with one document, the hub. What
    is similar to the hub is connected. Any other document can only be similar to one
    that differs from the hub in some of the same shingles, so documents are posted again
-   under the shingles in which they differ. That finds every pair without trying all.
+   under the rarest shingles in which they differ. That finds every pair without trying all.
 4. Links are confirmed on the full sets, and connected components name the groups.
 """
 
@@ -21,7 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidlake.llm import words as w
@@ -135,9 +135,9 @@ def _around_hub(size: int, similarity: float) -> Callable[[Iterator[pa.RecordBat
     Let D(x) be the difference of x and the hub, and x similar to y though y is not similar
     to the hub. With c = (1 - similarity) / (1 + similarity), the sizes then force D(x) and
     D(y) to share more than (|D(x)| + c * (|hub| - |x|)) / 2 shingles, and for either text t at
-    least |D(t)| - |t| * (1 - similarity) / similarity. All texts order their differences alike, first
-    those that the hub lacks, as they are rarer. So a shared shingle must stand among the first
-    |D| - least + 1 of each: n_indexed of x, n_probing of y, which is 0 if y is similar to the hub.
+    least |D(t)| - |t| * (1 - similarity) / similarity. If all texts order their differences alike,
+    a shared shingle must stand among the first |D| - least + 1 of each: n_indexed of x, n_probing
+    of y, which is 0 if y is similar to the hub. differ is D, or empty if neither number needs it.
     """
     tenths = round(10_000 * similarity)
     below, above = 10_000 - tenths, 10_000 + tenths
@@ -146,14 +146,14 @@ def _around_hub(size: int, similarity: float) -> Callable[[Iterator[pa.RecordBat
         for batch in batches:
             linked, lists, indexed, probing = [], [], [], []
             for hub, own in _two_sets(batch, size):
-                added, missing = np.setdiff1d(own, hub, True), np.setdiff1d(hub, own, True)
-                differ = len(added) + len(missing)
-                linked.append(_similar(len(hub), len(own), len(own) - len(added), similarity))
+                shingles = np.setxor1d(own, hub, True)
+                differ = len(shingles)
+                linked.append(_similar(len(hub), len(own), (len(hub) + len(own) - differ) // 2, similarity))
                 least = (differ * above + below * (len(hub) - len(own))) // (2 * above) + 1
                 reach = min(differ, below * len(own) // tenths + 1)
                 indexed.append(max(0, min(reach, differ - least + 1)))
                 probing.append(0 if linked[-1] else reach)
-                lists.append(np.concatenate([added, ~missing])[:max(indexed[-1], probing[-1])])
+                lists.append(shingles if indexed[-1] or probing[-1] else shingles[:0])
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
             values = pa.array(w.signed(np.concatenate([*lists, np.zeros(0, np.uint64)])))
             yield pa.RecordBatch.from_arrays(
@@ -183,6 +183,21 @@ def _postings(classes: DataFrame, size: int) -> DataFrame:
     return posted.join(usual, "id").select("id", "usual", "token")
 
 
+def _differences(around: DataFrame) -> DataFrame:
+    """(token, id, role) under the first shingles in which documents differ from their hub.
+
+    The order begins with what fewest documents of the hub share. A hub's own changes, in which all others
+    differ from it, thus come last and make no lists. A shingle that one document alone has takes a place too.
+    """
+    rows = around.select("hub", "id", "n_indexed", "n_probing", F.size("differ").alias("n_differ"),
+                         F.explode("differ").alias("shingle")).withColumn("token", F.xxhash64("hub", "shingle"))
+    shared = rows.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
+    from_last = F.row_number().over(Window.partitionBy("hub", "id").orderBy(F.desc("n"), F.desc("token")))
+    at = F.col("n_differ") - from_last
+    role = (at < F.col("n_indexed")).cast("int") * INDEXED + (at < F.col("n_probing")).cast("int") * PROBING
+    return rows.join(shared, "token").select("token", "id", role.alias("role")).where("role > 0")
+
+
 def _split_lists(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows of short lists, and each document of a long list with that list's hub.
 
@@ -204,10 +219,16 @@ def _split_lists(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _pairs(short: DataFrame) -> DataFrame:
-    """Pairs of an indexed and a probing document under one token."""
-    a = short.where(F.col("role").bitwiseAND(INDEXED) > 0).select("token", F.col("id").alias("x"))
-    b = short.where(F.col("role").bitwiseAND(PROBING) > 0).select("token", F.col("id").alias("y"))
-    return a.join(b, "token").where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    """Pairs of an indexed and a probing document under one token.
+
+    Who is indexed and probes somewhere is not similar to the hub. Two such documents share a
+    shingle for which both are indexed, so they meet only there, and once.
+    """
+    has = lambda bit: F.col("role").bitwiseAND(bit) > 0
+    a = short.where(has(INDEXED)).select("token", F.col("id").alias("x"), has(PROBING).alias("x_both"))
+    b = short.where(has(PROBING)).select("token", F.col("id").alias("y"), has(INDEXED).alias("y_both"))
+    once = a.join(b, "token").where("if(x_both, y_both and x < y, x <> y)")
+    return once.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
 def _agreeing(pairs: DataFrame, classes: DataFrame, matches: int) -> DataFrame:
@@ -256,12 +277,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
         if around.isEmpty():
             break
         links.append(around.where("linked").select(F.col("hub").alias("a"), F.col("id").alias("b")))
-        role = (F.col("at") < F.col("n_indexed")).cast("int") * INDEXED + (F.col("at") < F.col("n_probing")).cast("int") * PROBING
         usual = lists.select("id", "usual").distinct()
-        lists = written(
-            around.join(usual, "id").select("*", F.posexplode("differ").alias("at", "shingle"))
-            .select(F.xxhash64("hub", "shingle").alias("token"), "id", "usual", role.alias("role")).where("role > 0"),
-            "postings")
+        lists = written(_differences(around).join(usual, "id").select("id", "usual", "token", "role"), "postings")
     candidates = written(_agreeing(reduce(DataFrame.union, pairs).distinct(), classes, matches), "pairs")
     links.append(with_texts(candidates, "a", "b").mapInArrow(
         _confirm(shingle_words, similarity), f"a {id_type}, b {id_type}"))

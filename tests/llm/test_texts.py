@@ -127,6 +127,21 @@ def test_near_duplicates_with_a_large_group(spark, odd_docs, no_docs):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def test_copies_unlike_their_original_are_hardly_compared(spark, monkeypatch):
+    rng, texts = np.random.default_rng(3), {}
+    for i in range(240):  # made-up copies, each with 1 to 15 words taken out or replaced
+        own = [f"w{k}" for k in range(150)]
+        for k in rng.choice(150, rng.integers(1, 16), replace=False):
+            own[k] = "" if rng.random() < 0.3 else f"new{i}-{k}"
+        texts[i] = " ".join(own)
+    pairs, compare = [], near_duplicates._pairs
+    monkeypatch.setattr(near_duplicates, "_pairs", lambda lists: pairs.append(compare(lists)) or pairs[-1])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: tuple(r)[1:] for r in near_duplicates.near_duplicates(docs, 3, 0.85).collect()}
+    assert got == components_by_force(texts, 3, 0.85)
+    assert sum(p.count() for p in pairs[1:]) < 12 * len(texts)
+
+
 @pytest.mark.parametrize("block_chars", [2_000_000, 200])
 def test_contamination(spark, odd_docs, no_docs, block_chars):
     items = [(1, PROSE[:200]), (1, PROSE[:200]), (2, "Same text HERE"), (None, "漢字 かな"), (3, None), (4, "... ---")]
